@@ -9,6 +9,11 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division. Unlike `/`, it stays exact beyond the precision of a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def riding_seconds() -> Column:
     """Total duration as a double, for means built up in steps: no junk value can overflow it."""
     return F.sum(F.col("travel_seconds").cast("double"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.domains import ROUTE
 from spokewise.functions.codes import is_round_trip
-from spokewise.operators.counts import count_trips, first_places, total_within
+from spokewise.operators.counts import add_up, count_trips, first_places, total_within
 from spokewise.storage.scratch import materialize, materialize_counting
 
 
@@ -27,7 +27,7 @@ def station_communities(trips: DataFrame) -> DataFrame:
         merges = materialize(_merges(choices, total))
         stations = _renamed(stations, "community", merges)
         merged = _renamed(_renamed(links, "community", merges), "neighbour", merges)
-        links = materialize(merged.groupBy("community", "neighbour").agg(F.sum("trips").alias("trips")))
+        links = materialize(add_up(merged, "community", "neighbour"))
     lowest_id = F.min("station").over(Window.partitionBy("community"))
     return stations.select("station", lowest_id.alias("community"), "link_trips")
 
@@ -64,7 +64,7 @@ def _merges(choices: DataFrame, total: float) -> DataFrame:
     Two that choose each other merge. Those that choose one of the two follow, keenest first, if
     that link alone is worth more than the volume ahead of them in the queue costs.
     """
-    answers = choices.select(F.col("community").alias("neighbour"), F.col("neighbour").alias("mate"))
+    answers = choices.selectExpr("community AS neighbour", "neighbour AS mate")
     pairs = answers.intersect(answers.select("mate", "neighbour"))
     applicants = choices.join(pairs, "neighbour").withColumn("into", F.least("neighbour", "mate"))
     is_founder = F.col("community") == F.col("mate")

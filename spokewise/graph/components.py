@@ -31,15 +31,16 @@ def station_components(trips: DataFrame) -> DataFrame:
         links, remaining = materialize_counting(alike.select("station", "target"))
         if not remaining:
             break
-    members = reduce(DataFrame.union, settled).select("station", F.col("upstream").alias("component"))
+    members = reduce(DataFrame.union, settled).withColumnRenamed("upstream", "component")
     sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
     return members.join(sizes, "component").select("station", "component", "component_size")
 
 
 def _lowest_ids_in_reach(links: DataFrame) -> DataFrame:
     """Per station, the lowest id that leads to it and the lowest that it leads to."""
-    against = links.select(F.col("target").alias("station"), F.col("station").alias("target"))
-    both_ways = links.withColumn("along", F.lit(True)).union(against.withColumn("along", F.lit(False)))
+    both_ways = links.selectExpr(
+        "stack(2, station, target, true, target, station, false) AS (station, target, along)"
+    )
     upstream = F.min(F.when(F.col("along"), F.col("upstream")))
     downstream = F.min(F.when(~F.col("along"), F.col("downstream")))
     updates = [

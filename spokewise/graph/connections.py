@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from spokewise.domains import ROUTE
 from spokewise.functions.codes import is_round_trip
+from spokewise.functions.measures import quotient
 from spokewise.operators.durations import route_medians
-from spokewise.storage.scratch import materialize_counting
+from spokewise.storage.scratch import materialize, materialize_counting
 
 
 def fastest_connections(trips: DataFrame, min_seconds: int = 60, min_trips: int = 3) -> DataFrame:
@@ -19,30 +20,30 @@ def fastest_connections(trips: DataFrame, min_seconds: int = 60, min_trips: int
     if min_seconds < 0:
         raise ValueError("A leg cannot take negative time")
     rides = trips.where((F.col("travel_seconds") >= min_seconds) & ~is_round_trip())
-    medians, improvements = materialize_counting(route_medians(rides, min_trips))
+    medians = materialize(route_medians(rides, min_trips))
+    legs, slowest = medians.agg(F.count("*"), F.max("median_seconds")).first()
     # Time and legs are packed into one number, so that the best chain is a plain hash aggregate.
-    base = improvements + 1
-    cost = F.col("cost")
-    best = medians.select(
-        *ROUTE, (F.col("median_seconds") * base + 1).alias("cost"), F.lit(True).alias("improved")
-    )
+    base, cost = legs + 1, F.col("cost")
+    number_type = "bigint" if ((slowest or 0) + 1) * base**2 < 2**63 else "decimal(38, 0)"
+    packed = F.col("median_seconds").cast(number_type) * base + 1
+    best = medians.select(*ROUTE, packed.alias("cost"), F.lit(True).alias("improved"))
+    improved = ~F.min(cost).eqNullSafe(F.min("held"))
+    contest = [F.min(cost).alias("cost"), improved.alias("improved")]
+    improvements = legs
     while improvements:
         longer = _extend(best.where("improved"), best.where(cost % base == 1))
-        known = best.select(*ROUTE, cost, cost.alias("known"))
-        contest = known.unionByName(longer, allowMissingColumns=True).groupBy(*ROUTE)
-        improved = ~F.min(cost).eqNullSafe(F.min("known"))
-        best, improvements = materialize_counting(
-            contest.agg(F.min(cost).alias("cost"), improved.alias("improved")), "improved"
-        )
-    seconds = F.call_function("div", cost, F.lit(base))
-    return best.select(*ROUTE, seconds.alias("best_seconds"), (cost % base).cast("int").alias("legs"))
+        holders = best.select(*ROUTE, cost, cost.alias("held"))
+        rivals = holders.unionByName(longer, allowMissingColumns=True).groupBy(*ROUTE)
+        best, improvements = materialize_counting(rivals.agg(*contest), "improved")
+    unpacked = quotient(cost, base).alias("best_seconds"), (cost % base).cast("int").alias("legs")
+    return best.select(*ROUTE, *unpacked)
 
 
 def _extend(chains: DataFrame, legs: DataFrame) -> DataFrame:
     # The join multiplies rows far beyond what the size of its input suggests. Spreading the origins
     # over all cores also lets each task discard its losing candidates before the shuffle.
-    spread = chains.repartition(chains.sparkSession.sparkContext.defaultParallelism, "start_station")
-    heads = spread.select("start_station", F.col("end_station").alias("via"), "cost")
-    tails = legs.select(F.col("start_station").alias("via"), "end_station", F.col("cost").alias("leg"))
+    cores = chains.sparkSession.sparkContext.defaultParallelism
+    heads = chains.repartition(cores, "start_station").withColumnRenamed("end_station", "via")
+    tails = legs.withColumnsRenamed({"start_station": "via", "cost": "leg_cost"})
     longer = heads.join(tails, "via").where(~is_round_trip())
-    return longer.select(*ROUTE, (F.col("cost") + F.col("leg")).alias("cost"))
+    return longer.select(*ROUTE, (F.col("cost") + F.col("leg_cost")).alias("cost"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.domains import ROUTE
-from spokewise.operators.counts import count_trips
+from spokewise.operators.counts import add_up, count_trips
 
 
 def station_links(trips: DataFrame) -> DataFrame:
@@ -23,12 +23,12 @@ def station_links(trips: DataFrame) -> DataFrame:
         )
     ]
     listed = count_trips(trips, *ROUTE).select(F.inline(F.array(*links)))
-    return listed.groupBy("station", "target").agg(F.sum("trips").alias("trips"))
+    return add_up(listed, "station", "target")
 
 
 def own(name: str) -> Column:
     """In an aggregate by `target`: the value that came along the target's link to itself."""
-    return F.max(F.when(F.col("station") == F.col("target"), F.col(name)))
+    return F.expr(f"max({name}) FILTER (WHERE station = target)")
 
 
 def stations_of(links: DataFrame) -> DataFrame:

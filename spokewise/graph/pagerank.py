@@ -40,12 +40,12 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float =
 
 def _iterate(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """`station` and its score at the start and after each step of a cycle."""
-    history = scores.withColumnRenamed("score", "x0")
-    for step in range(1, _STEPS_PER_CYCLE + 1):
-        inflow = F.sum(F.col("flow") * F.col(f"x{step - 1}"))
-        earlier = [own(f"x{past}").alias(f"x{past}") for past in range(step)]
+    history, earlier = scores.withColumnRenamed("score", "x0"), []
+    for step in range(_STEPS_PER_CYCLE):
+        earlier.append(own(f"x{step}").alias(f"x{step}"))
+        score = 1 - damping + F.sum(F.col("flow") * F.col(f"x{step}"))
         arrivals = history.join(links, "station").groupBy("target")
-        history = arrivals.agg(*earlier, (1 - damping + inflow).alias(f"x{step}"))
+        history = arrivals.agg(*earlier, score.alias(f"x{step + 1}"))
         history = history.withColumnRenamed("target", "station")
     return history
 

@@ -14,8 +14,11 @@ from spokewise.storage.scratch import materialize
 _PRIOR_SPREAD = 0.5
 _PRIOR_TRIPS = 5
 
-# With no plausible trip to learn from, a ride is expected to take about e^6.4 = 600 seconds.
-_FALLBACK_LOG_SECONDS = 6.4
+# What a ride is expected to take if there is no plausible one to learn from.
+_FALLBACK_SECONDS = 600
+
+_RIDER = [*RIDER_DAY, "user_type"]
+_MOST_HOT_RIDERS = 10_000
 
 
 def score_anomalies(trips: DataFrame, stations: DataFrame, threshold: float = 7.0) -> DataFrame:
@@ -28,24 +31,23 @@ def score_anomalies(trips: DataFrame, stations: DataFrame, threshold: float = 7.
     - 'heavy_use': the rider's number of trips that day, against riders of the same type;
     - 'odd_record': undocumented codes, a missing hour or a station without a position.
     """
-    model = DurationModel.fit(trips, stations) or DurationModel(stations, _FALLBACK_LOG_SECONDS, 0)
+    model = DurationModel.fit(trips, stations)
+    model = model or DurationModel(stations, F.log(F.lit(_FALLBACK_SECONDS)))
     expected = model.predict(trips).withColumnRenamed("predicted_seconds", "expected_seconds")
     excess = F.log(F.greatest("travel_seconds", F.lit(1)) / F.col("expected_seconds"))
     described = expected.withColumns({"excess": excess, "flaws": _flaws()})
+    compared = _with_heavy_use(described.join(_norms(described), ["kind", "flaws"]), trips)
 
-    scored = described.join(_norms(described), ["kind", "flaws"]).join(
-        _heavy_use(trips), [*RIDER_DAY, "user_type"], "left"
-    )
     off_time = F.when(F.col("excess") < 0, "too_short").otherwise("too_long")
     signs = [
         (F.col("excess") ** 2 / (2 * F.col("variance")), off_time),
-        (F.coalesce("heavy_use", F.lit(0.0)), F.lit("heavy_use")),
+        (F.col("heavy_use"), F.lit("heavy_use")),
         (F.col("odd_record"), F.lit("odd_record")),
     ]
     score = sum(surprise for surprise, _ in signs)
     ranked = [F.struct(surprise.alias("surprise"), name.alias("name")) for surprise, name in signs]
     reason = F.when(score >= threshold, F.greatest(*ranked)["name"])
-    return scored.select(
+    return compared.select(
         *trips.columns, "expected_seconds", score.alias("anomaly_score"), reason.alias("reason")
     )
 
@@ -63,8 +65,8 @@ def _flaws() -> Column:
 def _norms(described: DataFrame) -> DataFrame:
     """Per kind of trip and set of flaws: the variance of `excess`, and how rare those flaws are."""
     squares = F.sum(F.when(is_plausible(), F.col("excess") ** 2).otherwise(0))
-    cells = count_trips(described, "kind", "flaws", squares=squares, rides=F.count_if(is_plausible()))
-    cells = materialize(cells)
+    rides = F.count_if(is_plausible())
+    cells = materialize(count_trips(described, "kind", "flaws", squares=squares, rides=rides))
     of_kind, with_flaws = Window.partitionBy("kind"), Window.partitionBy("flaws")
     scatter = F.sum("squares").over(of_kind) + _PRIOR_TRIPS * _PRIOR_SPREAD**2
     variance = scatter / (F.sum("rides").over(of_kind) + _PRIOR_TRIPS)
@@ -72,12 +74,21 @@ def _norms(described: DataFrame) -> DataFrame:
     return cells.select("kind", "flaws", variance.alias("variance"), rarity.alias("odd_record"))
 
 
-def _heavy_use(trips: DataFrame) -> DataFrame:
-    """For rider-days with several trips: how rarely that type of rider makes as many."""
-    days = materialize(count_trips(trips, *RIDER_DAY, "user_type"))
+def _with_heavy_use(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add `heavy_use`: how rarely a rider of that type makes as many trips in a day."""
+    days = materialize(count_trips(trips, *_RIDER))
     histogram = days.groupBy("user_type", "trips").agg(F.count("*").alias("days"))
     of_type = Window.partitionBy("user_type")
     as_busy = F.sum("days").over(of_type.orderBy(F.desc("trips")))
-    rarity = histogram.withColumn("heavy_use", F.log(F.sum("days").over(of_type) / as_busy))
-    repeated = days.where(F.col("trips") > 1).join(materialize(rarity), ["user_type", "trips"])
-    return repeated.select(*RIDER_DAY, "user_type", "heavy_use")
+    rarity = histogram.withColumn("rarity", F.log(F.sum("days").over(of_type) / as_busy))
+    busy = days.where(F.col("trips") > 1).join(materialize(rarity), ["user_type", "trips"])
+
+    # Only n riders can each have an n-th of all trips, so those are safe to broadcast. Their trips
+    # need nothing from the shuffled join, and a salt scatters them instead of piling them up there.
+    is_hot = F.col("trips") * _MOST_HOT_RIDERS >= overall(days, F.sum("trips"))
+    hot = F.broadcast(busy.where(is_hot).select(*_RIDER, F.col("rarity").alias("hot_rarity")))
+    salt = F.when(F.col("hot_rarity").isNull(), -1).otherwise(F.spark_partition_id())
+    salted = rows.join(hot, _RIDER, "left").withColumn("salt", salt)
+    others = busy.select(*_RIDER, F.lit(-1).alias("salt"), "rarity")
+    heavy_use = F.coalesce("hot_rarity", "rarity", F.lit(0.0)).alias("heavy_use")
+    return salted.join(others, [*_RIDER, "salt"], "left").select(*rows.columns, heavy_use)

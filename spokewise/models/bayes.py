@@ -55,9 +55,9 @@ class NaiveBayes:
         log_odds = F.struct(*(total.alias(str(code)) for code, total in sums.items()))
         return scored.select(*rows.columns, log_odds.alias("log_odds"))
 
-    def chance_of(self, code: int) -> Column:
-        """The probability of one class, from `log_odds`."""
-        return 1 / sum(F.exp(_log_odds(other) - _log_odds(code)) for other in self.priors)
+    def margin(self, code: int, other: int) -> Column:
+        """The log odds of one class against another. Correlated features exaggerate it."""
+        return _log_odds(code) - _log_odds(other)
 
     def likeliest(self) -> Column:
         """The most probable class, from `log_odds`."""

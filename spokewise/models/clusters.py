@@ -54,7 +54,7 @@ def _hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
 
 def _fit(shapes: DataFrame, clusters: int) -> KMeansModel:
     """Run k-means until no station moves; start again if a cluster ends up empty."""
-    k_means = KMeans(k=clusters, tol=0.0, maxIter=_MAX_ITERATIONS, weightCol="stations")
+    k_means = KMeans(k=clusters, tol=1e-9, maxIter=_MAX_ITERATIONS, weightCol="stations")
     for seed in range(_STARTS):
         model = k_means.setSeed(seed).setInitSteps(2 + seed).fit(shapes)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.domains import ROUTE
-from spokewise.operators.counts import count_trips, first_places, overall, total_within
+from spokewise.operators.counts import add_up, count_trips, first_places, overall, total_within
 from spokewise.storage.scratch import materialize
 
 _SITUATION = ["start_station", "user_type"]
@@ -24,8 +24,8 @@ def predict_destination(training: DataFrame, trips: DataFrame, places: int = 5)
     """
     counts = materialize(count_trips(training, *_SITUATION, "end_station"))
     situations = materialize(trips.select(*_SITUATION).distinct())
-    routes = counts.groupBy(*ROUTE).agg(F.sum("trips").alias("trips"))
-    arrivals = counts.groupBy("end_station").agg(F.sum("trips").alias("trips"))
+    routes = add_up(counts, *ROUTE)
+    arrivals = add_up(counts, "end_station")
     popularity = (F.col("trips") / overall(arrivals, F.sum("trips"))).alias("popularity")
     city = arrivals.select("end_station", popularity)
     most_popular = arrivals.orderBy(F.desc("trips"), "end_station").limit(places)

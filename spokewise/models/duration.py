@@ -1,7 +1,7 @@
 """How long a trip will take, from its stations, its time of departure and its rider group."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,58 +9,67 @@ from pyspark.sql import functions as F
 from spokewise.domains import PLAUSIBLE_SECONDS, RIDER_GROUP, ROUTE
 from spokewise.functions.codes import is_round_trip
 from spokewise.functions.dates import hour_as_written, is_weekend
+from spokewise.operators.counts import count_trips
 from spokewise.operators.stations import with_distance
 from spokewise.storage.scratch import materialize
 
 # Undocking and docking take about as long as riding this far.
 _HANDLING_METRES = 250
 
-# The groups whose effects are fitted, in turn. Each starts from this many trips without an effect.
-_EFFECTS = (("kind",), RIDER_GROUP, ("weekend", "hour"), ROUTE)
+# Each group starts from this many trips that show no effect.
 _PRIOR_TRIPS = 8
 
+_TIME = ("weekend", "hour")
+
 
 @dataclass(frozen=True)
 class DurationModel:
-    """Log duration as a line in log distance, plus an effect for each group that a trip is in.
+    """Log duration as a line in log distance, plus effects of the route, the rider and the hour.
 
-    Working in logs makes the effects multiply, and aims at the median rather than the mean.
+    Working in logs makes the effects multiply, and aims at the median rather than the mean. There
+    is one line for each `kind` of trip: 'round', 'measured', or 'unmeasured' if a station has no
+    position.
     """
 
     stations: DataFrame
-    intercept: float
-    slope: float
-    effects: Sequence[tuple[Sequence[str], DataFrame]] = ()
+    line: Column
+    effects: Mapping[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, training: DataFrame, stations: DataFrame) -> "DurationModel | None":
-        """Learn from the trips of plausible duration; None if there are none."""
-        examples = _with_features(training.where(is_plausible()), stations)
-        actual = F.log("travel_seconds")
-        slope = F.regr_slope(actual, F.when(F.col("kind") == "measured", F.col("reach")))
-        mean, mean_reach, slope = examples.agg(F.avg(actual), F.avg("reach"), slope).first()
-        if mean is None:
+        """Learn, in two scans, from the trips of plausible duration; None if there are none."""
+        rides, actual = training.where(is_plausible()), F.log("travel_seconds")
+        routes = count_trips(rides, *ROUTE, unexplained=F.sum(actual))
+        routes = materialize(_with_geometry(routes, stations))
+        line = _fit_lines(routes)
+        if line is None:
             return None
-        model = cls(stations, mean - (slope or 0) * mean_reach, slope or 0)
-        effect = F.sum(actual - F.col("log_expected")) / (F.count("*") + _PRIOR_TRIPS)
-        for keys in _EFFECTS:
-            fitted = model._apply(examples).groupBy(*keys).agg(effect.alias("effect"))
-            model = replace(model, effects=[*model.effects, (keys, materialize(fitted))])
-        return model
+        by_route = _effects(_explain(routes, line), ROUTE)
+
+        expected = cls(stations, line, {ROUTE: by_route})._with_log_expected(rides)
+        excess = F.sum(actual - F.col("log_expected"))
+        cells = materialize(count_trips(expected, *RIDER_GROUP, *_TIME, unexplained=excess))
+        by_rider = _effects(cells, RIDER_GROUP)
+        rest = _explain(cells.join(by_rider, list(RIDER_GROUP)), F.col("effect"))
+        by_time = _effects(rest, _TIME)
+        return cls(stations, line, {ROUTE: by_route, RIDER_GROUP: by_rider, _TIME: by_time})
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add `predicted_seconds`, and the `kind` of trip: round, measured or unmeasured."""
+        """Add `kind` and `predicted_seconds`, which is always a plausible duration."""
         shortest, longest = (F.lit(float(bound)) for bound in PLAUSIBLE_SECONDS)
         seconds = F.least(F.greatest(F.exp("log_expected"), shortest), longest)
-        expected = self._apply(_with_features(trips, self.stations))
+        expected = self._with_log_expected(trips)
         return expected.select(*trips.columns, "kind", seconds.alias("predicted_seconds"))
 
-    def _apply(self, examples: DataFrame) -> DataFrame:
-        rows = examples.withColumn("log_expected", self.intercept + self.slope * F.col("reach"))
-        for keys, table in self.effects:
-            adjusted = F.col("log_expected") + F.coalesce("effect", F.lit(0.0))
-            rows = rows.join(table, list(keys), "left").withColumn("log_expected", adjusted)
-            rows = rows.drop("effect")
+    def _with_log_expected(self, trips: DataFrame) -> DataFrame:
+        hour = F.coalesce(hour_as_written(F.col("unplug_time")), F.lit(-1))
+        rows = _with_geometry(trips, self.stations).withColumns(
+            {"weekend": is_weekend(F.col("trip_date")), "hour": hour, "log_expected": self.line}
+        )
+        adjusted = F.col("log_expected") + F.coalesce("effect", F.lit(0.0))
+        for keys, table in self.effects.items():
+            matched = rows.join(table, list(keys), "left")
+            rows = matched.withColumn("log_expected", adjusted).drop("effect")
         return rows
 
 
@@ -77,14 +86,37 @@ def is_plausible() -> Column:
     return F.col("travel_seconds").between(*PLAUSIBLE_SECONDS)
 
 
-def _with_features(trips: DataFrame, stations: DataFrame) -> DataFrame:
+def _with_geometry(rows: DataFrame, stations: DataFrame) -> DataFrame:
     metres = F.col("metres")
-    kind = F.when(is_round_trip(), "round").when(metres.isNull(), "unmeasured").otherwise("measured")
-    return with_distance(trips, stations).withColumns(
+    one_way = F.when(metres.isNull(), "unmeasured").otherwise("measured")
+    return with_distance(rows, stations).withColumns(
         {
-            "kind": kind,
+            "kind": F.when(is_round_trip(), "round").otherwise(one_way),
             "reach": F.coalesce(F.log1p(metres / _HANDLING_METRES), F.lit(0.0)),
-            "weekend": is_weekend(F.col("trip_date")),
-            "hour": F.coalesce(hour_as_written(F.col("unplug_time")), F.lit(-1)),
         }
     )
+
+
+def _fit_lines(routes: DataFrame) -> Column | None:
+    """Least squares per kind of trip. A kind that was never seen gets the overall mean."""
+    count, reach, logs = F.col("trips"), F.col("reach"), F.col("unexplained")
+    terms = (count * reach, logs, count * reach * reach, reach * logs)
+    means = [F.sum(term) / F.sum(count) for term in terms]
+    moments = {kind: figures for kind, *figures in routes.rollup("kind").agg(*means).collect()}
+    if not moments:
+        return None
+    line = F.lit(moments.pop(None)[1])
+    for kind, (x, y, xx, xy) in moments.items():
+        variance = xx - x * x
+        slope = (xy - x * y) / variance if variance > 1e-9 else 0.0
+        line = F.when(F.col("kind") == kind, y + slope * (reach - x)).otherwise(line)
+    return line
+
+
+def _explain(totals: DataFrame, per_trip: Column) -> DataFrame:
+    return totals.withColumn("unexplained", F.col("unexplained") - F.col("trips") * per_trip)
+
+
+def _effects(totals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    effect = F.sum("unexplained") / (F.sum("trips") + _PRIOR_TRIPS)
+    return materialize(totals.groupBy(*keys).agg(effect.alias("effect")))

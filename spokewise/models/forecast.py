@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import is_weekend
-from spokewise.operators.counts import count_trips, overall
+from spokewise.operators.counts import add_up, count_trips, overall
 from spokewise.storage.scratch import materialize
 
 # A station's weekend or workday share starts from this many trips at its all-week share.
@@ -24,7 +24,8 @@ def forecast_departures(
     """
     dates = [first_day + timedelta(offset) for offset in range(days)]
     trip_date = F.col("trip_date")
-    daily = materialize(count_trips(trips.where(trip_date <= dates[-1]), "start_station", trip_date))
+    relevant = trips.where(trip_date <= dates[-1])
+    daily = materialize(count_trips(relevant, "start_station", trip_date))
     weight = F.pow(F.lit(0.5), F.datediff(F.lit(first_day), trip_date) / half_life_days)
     history = daily.where(trip_date < first_day).withColumn("weight", weight)
 
@@ -43,7 +44,7 @@ def forecast_departures(
 
 def _city_forecast(history: DataFrame, dates: list[date]) -> list[float]:
     """The expected trips of the whole city on each date. Days without a trip count as outages."""
-    totals = history.groupBy("trip_date", "weight").agg(F.sum("trips").alias("trips"))
+    totals = add_up(history, "trip_date", "weight")
     cells = totals.groupBy(F.month("trip_date"), F.weekday("trip_date")).agg(
         F.count("*"), F.sum("trips"), F.sum("weight"), F.sum(F.col("trips") * F.col("weight"))
     )
@@ -54,24 +55,25 @@ def _city_forecast(history: DataFrame, dates: list[date]) -> list[float]:
     if not recent_days.any():
         return [0.0] * len(dates)
 
-    # A month or a weekday that was never seen is expected to be like recent days in general.
-    month_level = _ratio(trips.sum(1), days.sum(1), recent_trips.sum() / recent_days.sum())
-    usual_trips = month_level @ recent_days
-    weekday_factor = _ratio(recent_trips.sum(0), usual_trips, recent_trips.sum() / usual_trips.sum())
+    month_level = _ratios(trips.sum(1), days.sum(1), recent_days.sum(1))
+    weekday_factor = _ratios(recent_trips.sum(0), month_level @ recent_days, recent_days.sum(0))
     return [float(month_level[day.month - 1] * weekday_factor[day.weekday()]) for day in dates]
 
 
-def _ratio(numerators: np.ndarray, denominators: np.ndarray, default: float) -> np.ndarray:
-    defaults = np.full_like(numerators, default)
-    return np.divide(numerators, denominators, out=defaults, where=denominators > 0)
+def _ratios(numerators: np.ndarray, denominators: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A month or weekday that was never seen gets the weighted mean of the others."""
+    seen = denominators > 0
+    ratios = numerators / np.where(seen, denominators, 1)
+    return np.where(seen, ratios, np.average(ratios, weights=weights))
 
 
 def _station_shares(history: DataFrame) -> DataFrame:
     recent, weekend = F.col("trips") * F.col("weight"), is_weekend(F.col("trip_date"))
-    stations = history.groupBy("start_station").agg(
-        F.sum("trips").alias("trips"),
-        F.sum(F.when(weekend, 0).otherwise(recent)).alias("workday"),
-        F.sum(F.when(weekend, recent).otherwise(0)).alias("weekend"),
+    stations = add_up(
+        history,
+        "start_station",
+        workday=F.sum(F.when(weekend, 0).otherwise(recent)),
+        weekend=F.sum(F.when(weekend, recent).otherwise(0)),
     )
     sums = F.struct(F.sum("workday").alias("workday"), F.sum("weekend").alias("weekend"))
     city = F.col("city")

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from spokewise.domains import KNOWN_AGES, UNDETERMINED
 from spokewise.functions.codes import is_among
-from spokewise.models import anomalies, clusters, destinations, duration, forecast, riders
+from spokewise.models import (
+    age_shares,
+    anomalies,
+    clusters,
+    destinations,
+    duration,
+    forecast,
+    riders,
+)
 from spokewise.sources.archive import read_archive
 from spokewise.sources.tables import read_table
 
@@ -47,6 +55,11 @@ def infer_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return inferred.drop("trip_date")
 
 
+def estimated_age_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each age range's share of trips once those without an age are spread over the others."""
+    return age_shares.estimated_age_shares(read_archive(spark, data_dir))
+
+
 def forecast_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's forecast and actual departures on every day of the forecast month."""
     return forecast.forecast_departures(read_archive(spark, data_dir), FORECAST_FROM, FORECAST_DAYS)

@@ -7,6 +7,7 @@ from spokewise.domains import ANNUAL_PASS, KNOWN_AGES, OCCASIONAL
 from spokewise.functions.codes import is_among, is_round_trip
 from spokewise.functions.dates import hour_as_written, is_weekend
 from spokewise.models.bayes import NaiveBayes
+from spokewise.models.calibration import calibrated_chance
 
 CUSTOMERS = (ANNUAL_PASS, OCCASIONAL)
 
@@ -20,8 +21,9 @@ def classify_user_type(training: DataFrame, trips: DataFrame) -> DataFrame:
     model = NaiveBayes.fit(customers, "user_type", CUSTOMERS, _features(known="age_range"))
     if len(model.priors) < len(CUSTOMERS):
         return _unscored(trips, "occasional_score", "double")
-    score = model.chance_of(OCCASIONAL).alias("occasional_score")
-    return model.with_log_odds(trips).select(*trips.columns, score)
+    margin, is_occasional = model.margin(OCCASIONAL, ANNUAL_PASS), F.col("user_type") == OCCASIONAL
+    score = calibrated_chance(model.with_log_odds(customers), margin, is_occasional)
+    return model.with_log_odds(trips).select(*trips.columns, score.alias("occasional_score"))
 
 
 def infer_age_range(training: DataFrame, trips: DataFrame) -> DataFrame:

@@ -12,6 +12,12 @@ def count_trips(trips: DataFrame, *keys: Column | str, **measures: Column) -> Da
     return trips.groupBy(*keys).agg(F.count("*").alias("trips"), *named)
 
 
+def add_up(counts: DataFrame, *keys: Column | str, **measures: Column) -> DataFrame:
+    """`count_trips` for a table that already has `trips`, at a finer grain."""
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return counts.groupBy(*keys).agg(F.sum("trips").alias("trips"), *named)
+
+
 def total_within(*keys: Column | str) -> Column:
     """The sum of `trips` over the rows of a count table that agree in `keys`."""
     return F.sum("trips").over(Window.partitionBy(*keys))

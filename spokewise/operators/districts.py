@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokewise.domains import NO_DISTRICT, ROUTE
 from spokewise.functions.dates import season_of
 from spokewise.functions.measures import percent, riding_seconds
-from spokewise.operators.counts import count_trips, first_places, overall, total_within
+from spokewise.operators.counts import add_up, count_trips, first_places, overall, total_within
 
 
 def members(district_stations: DataFrame, station: str = "start_station") -> DataFrame:
@@ -46,9 +46,8 @@ def district_flows(trips: DataFrame, district_stations: DataFrame) -> DataFrame:
     routes = count_trips(trips, *ROUTE, seconds=riding_seconds())
     routes = with_district(routes, district_stations, "start_station", "from_district")
     routes = with_district(routes, district_stations, "end_station", "to_district")
-    return routes.groupBy("from_district", "to_district").agg(
-        F.sum("trips").alias("trips"), (F.sum("seconds") / F.sum("trips")).alias("mean_seconds")
-    )
+    mean = F.sum("seconds") / F.sum("trips")
+    return add_up(routes, "from_district", "to_district", mean_seconds=mean)
 
 
 def district_daily_trend(trips: DataFrame, district_stations: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def district_daily_trend(trips: DataFrame, district_stations: DataFrame) -> Data
     counts = count_trips(trips, "start_station", "trip_date")
     all_days = overall(counts, F.sequence(F.min("trip_date"), F.max("trip_date")))
     listed = counts.join(members(district_stations), "start_station")
-    daily = listed.groupBy("district", "trip_date").agg(F.sum("trips").alias("trips"))
+    daily = add_up(listed, "district", "trip_date")
     is_first_day = F.row_number().over(Window.partitionBy("district").orderBy("trip_date")) == 1
     # A district's first row is spread over the whole calendar, adding a zero to every other day.
     days = F.when(is_first_day, all_days).otherwise(F.array("trip_date"))
@@ -66,3 +65,38 @@ def district_daily_trend(trips: DataFrame, district_stations: DataFrame) -> Data
     last_week = Window.partitionBy("district").orderBy("day").rowsBetween(-6, 0)
     trend = series.withColumn("mean_7d", F.avg("trips").over(last_week))
     return trend.withColumnRenamed("day", "trip_date")
+
+
+def district_list_audit(
+    trips: DataFrame, district_stations: DataFrame, stations: DataFrame
+) -> DataFrame:
+    """One row per flaw in the lists, with the `departures` of the station that it concerns.
+
+    An entry is 'incomplete' if it lacks a value, 'repeated' if it occurs twice, 'shared' if its
+    station is on another list too, 'unregistered' if that is not in `stations`, and 'respelt' if
+    its district also occurs in other case or padding. An origin on no list is 'unlisted'.
+    """
+    district, station = F.col("district"), F.col("station")
+    traffic = count_trips(trips, F.col("start_station").alias("station"))
+    register = stations.select(F.col("station_id").alias("station"), "station_id")
+    entries = district_stations.groupBy(district, F.col("station_id").alias("station")).count()
+    same_name = Window.partitionBy(F.lower(F.trim(district)))
+    is_respelt = F.min(district).over(same_name) != F.max(district).over(same_name)
+    rows = (
+        entries.withColumn("is_respelt", is_respelt)
+        .join(traffic, "station", "full")
+        .join(register, "station", "left")
+        .withColumn("lists", F.count(district).over(Window.partitionBy(station)))
+    )
+    is_complete = district.isNotNull() & station.isNotNull()
+    flaws = {
+        "incomplete": F.col("count").isNotNull() & ~is_complete,
+        "repeated": F.col("count") > 1,
+        "shared": is_complete & (F.col("lists") > 1),
+        "unregistered": is_complete & F.col("station_id").isNull(),
+        "respelt": F.col("is_respelt"),
+        "unlisted": F.col("trips").isNotNull() & (F.col("lists") == 0),
+    }
+    found = F.array_compact(F.array(*(F.when(test, name) for name, test in flaws.items())))
+    departures = F.coalesce("trips", F.lit(0)).alias("departures")
+    return rows.select(F.explode(found).alias("flaw"), district, station, departures)

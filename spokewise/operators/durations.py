@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.domains import RIDER_GROUP, ROUTE, TRIP_COLUMNS
 from spokewise.functions.codes import is_round_trip
 from spokewise.functions.measures import percent, riding_seconds
-from spokewise.operators.counts import count_trips, total_within
+from spokewise.operators.counts import add_up, count_trips, total_within
 from spokewise.operators.stations import with_distance
 from spokewise.storage.scratch import materialize
 
@@ -19,16 +19,14 @@ def duration_percentiles(
     """Exact percentiles per group: `p25` is the duration at position ceil(25 n / 100).
 
     Trips are never sorted. They are counted per distinct duration, and the positions are looked up
-    in that histogram, which stays small however many trips a group has.
+    in that histogram, which has at most a row per second of range however many trips a group has.
     """
     histogram = count_trips(trips, *keys, "travel_seconds")
     up_to_here = F.sum("trips").over(Window.partitionBy(*keys).orderBy("travel_seconds"))
     placed = histogram.withColumns({"reached": up_to_here, "total": total_within(*keys)})
     reached, total, seconds = F.col("reached"), F.col("total"), F.col("travel_seconds")
-    return placed.groupBy(*keys).agg(
-        F.sum("trips").alias("trips"),
-        *(F.min(F.when(reached * 100 >= total * p, seconds)).alias(f"p{p}") for p in percentiles),
-    )
+    values = {f"p{p}": F.min(F.when(reached * 100 >= total * p, seconds)) for p in percentiles}
+    return add_up(placed, *keys, **values)
 
 
 def route_medians(trips: DataFrame, min_trips: int) -> DataFrame:

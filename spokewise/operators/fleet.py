@@ -1,9 +1,9 @@
-"""How many bikes are on the road at once."""
+"""How many bikes are needed, on the road and at each station."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import hour_start, seconds, seconds_between
+from spokewise.functions.clock import day_of, hour_start, seconds, seconds_between
 
 WEEK_SECONDS = 7 * 24 * 3600
 
@@ -16,10 +16,9 @@ def peak_bikes_in_use(trips: DataFrame, max_seconds: int = WEEK_SECONDS) -> Data
     the whole timeline.
     """
     departed_at, duration = F.col("departed_at"), F.col("travel_seconds")
-    timed = trips.where(departed_at.isNotNull() & duration.between(1, max_seconds))
     first_hour = hour_start(departed_at)
     hours_touched = F.ceil((seconds_between(first_hour, departed_at) + duration) / 3600).cast("int")
-    pieces = timed.select(
+    pieces = _with_known_end(trips, max_seconds).select(
         departed_at,
         (departed_at + seconds(duration)).alias("ended_at"),
         first_hour.alias("first_hour"),
@@ -41,3 +40,35 @@ def peak_bikes_in_use(trips: DataFrame, max_seconds: int = WEEK_SECONDS) -> Data
         F.max("under_way").alias("peak_trips"),
         F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_at"),
     )
+
+
+def rebalancing_needs(
+    trips: DataFrame, stations: DataFrame, max_seconds: int = WEEK_SECONDS
+) -> DataFrame:
+    """What each station must start a day with so that it neither runs empty nor fills up.
+
+    That is `bikes_needed` and `free_docks_needed`. If the two together exceed its `docks`, no stock
+    can last the day and it `needs_van`, which is null where the capacity is unknown.
+    """
+    events = _with_known_end(trips, max_seconds).selectExpr(
+        """stack(2,
+            start_station, departed_at, -1,
+            end_station, departed_at + travel_seconds * INTERVAL 1 SECOND, 1
+        ) AS (station, at, change)"""
+    )
+    instants = events.dropna().groupBy("station", day_of(F.col("at")).alias("day"), "at")
+    changes = instants.agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("station", "day").orderBy("at")
+    levels = changes.withColumn("gained", F.sum("change").over(so_far))
+    needs = levels.groupBy("station", "day").agg(
+        F.greatest(-F.min("gained"), F.lit(0)).alias("bikes_needed"),
+        F.greatest(F.max("gained"), F.lit(0)).alias("free_docks_needed"),
+    )
+    capacities = stations.select(F.col("station_id").alias("station"), "docks").where("docks > 0")
+    too_small = F.col("bikes_needed") + F.col("free_docks_needed") > F.col("docks")
+    return needs.join(capacities, "station", "left").withColumn("needs_van", too_small)
+
+
+def _with_known_end(trips: DataFrame, max_seconds: int) -> DataFrame:
+    is_timed = F.col("departed_at").isNotNull() & F.col("travel_seconds").between(1, max_seconds)
+    return trips.where(is_timed)

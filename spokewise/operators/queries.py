@@ -172,6 +172,11 @@ def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.year_coverage(_trips(spark, data_dir))
 
 
+def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and days without any in each calendar month, to spot missing or cut-off files."""
+    return usage.monthly_coverage(_trips(spark, data_dir))
+
+
 def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean duration by season, weekday, user type and age, with all subtotals."""
     return usage.usage_cube(_trips(spark, data_dir))
@@ -210,6 +215,13 @@ def district_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.district_daily_trend(_trips(spark, data_dir), lists)
 
 
+def district_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flaws in the district lists, and how many departures each one concerns."""
+    lists = read_table(spark, data_dir, "district_stations")
+    register = read_table(spark, data_dir, "stations")
+    return districts.district_list_audit(_trips(spark, data_dir), lists, register)
+
+
 def station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stations fill up or drain, day by day."""
     return trends.station_daily_balance(_trips(spark, data_dir))
@@ -287,6 +299,12 @@ def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.peak_bikes_in_use(current_versions(read_table(spark, data_dir, "trip_feed")))
 
 
+def rebalancing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and free docks that each station needs to get through each day of the feed."""
+    trips = current_versions(read_table(spark, data_dir, "trip_feed"))
+    return fleet.rebalancing_needs(trips, read_table(spark, data_dir, "stations"))
+
+
 def approx_station_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct riders per origin and month."""
     return sketches.approx_station_riders(_trips(spark, data_dir))

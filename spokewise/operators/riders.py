@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokewise.domains import RIDER_DAY, ROUTE
 from spokewise.functions.codes import each_code, is_round_trip
-from spokewise.operators.counts import count_trips
+from spokewise.operators.counts import add_up, count_trips
 from spokewise.operators.usage import with_hour
 
 
@@ -53,9 +53,9 @@ def return_trips(trips: DataFrame) -> DataFrame:
     hours_away = F.when(upward, next_hour(~upward)).otherwise(next_hour(upward)) - F.col("hour")
     count, away = F.col("trips"), F.col("hours_away")
     returned = F.sum(F.when(away.isNotNull(), count).otherwise(0))
-    routes = rides.withColumn("hours_away", hours_away).groupBy(*ROUTE)
-    return routes.agg(
-        F.sum(count).alias("trips"),
-        returned.alias("returned_trips"),
-        F.try_divide(F.sum(away * count), returned).alias("mean_hours_away"),
+    return add_up(
+        rides.withColumn("hours_away", hours_away),
+        *ROUTE,
+        returned_trips=returned,
+        mean_hours_away=F.try_divide(F.sum(away * count), returned),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.domains import RIDER_GROUP, TRIP_COLUMNS
+from spokewise.functions.measures import quotient
 from spokewise.operators.counts import count_trips, total_within
 from spokewise.storage.scratch import materialize
 
@@ -34,7 +35,7 @@ def stratified_sample(
     offset = F.pmod(F.xxhash64(F.lit(seed), *strata), total)
 
     def draws_among(first: Column) -> Column:
-        return F.call_function("div", first * drawn + offset, total)
+        return quotient(first * drawn + offset, total)
 
     draws = draws_among(F.col("before") + F.col("trips")) - draws_among(F.col("before"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.domains import RIDER_DAY, ROUTE
-from spokewise.operators.counts import count_trips
+from spokewise.operators.counts import add_up, count_trips
 
 # 2^14 HyperLogLog registers: at most 16 kB per sketch, and a standard error below 1%.
 _REGISTER_BITS = 14
@@ -22,11 +22,16 @@ def rider_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64(*RIDER_DAY), _REGISTER_BITS)
 
 
+def estimated_riders(sketch: Column) -> Column:
+    """The number of rider-days in a sketch, whatever the order and repeats they came in."""
+    # A sketch that was never merged answers from a running estimate that depends on that order.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_station_riders(trips: DataFrame) -> DataFrame:
     """Exact trips and estimated distinct rider-days per origin and calendar month."""
     month = F.trunc("trip_date", "month").alias("month")
-    estimate = F.hll_sketch_estimate(rider_sketch())
-    return count_trips(trips, "start_station", month, rider_days=estimate)
+    return count_trips(trips, "start_station", month, rider_days=estimated_riders(rider_sketch()))
 
 
 def approx_duration_quantiles(
@@ -53,13 +58,13 @@ def approx_heavy_routes(trips: DataFrame, one_in: int = 1000) -> DataFrame:
         F.concat_ws(">", *ROUTE).alias("route"),
     )
     sketch = F.call_function("approx_top_k_accumulate", F.col("route"), counters)
-    merged = count_trips(routes, "merge_group", sketch=sketch).agg(
-        F.sum("trips").alias("total_trips"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-    )
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    sketches = count_trips(routes, "merge_group", sketch=sketch)
+    # Grouped by a constant, the merge is skipped where there is no sketch; ungrouped, it fails.
+    merged = add_up(sketches, F.lit("all"), sketch=combined)
     commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     stations = F.split("item", ">").cast("array<bigint>")
-    candidates = merged.select("total_trips", F.inline(commonest))
+    candidates = merged.select(F.col("trips").alias("total_trips"), F.inline(commonest))
     return candidates.where(F.col("count") * one_in >= F.col("total_trips")).select(
         *(stations[i].alias(name) for i, name in enumerate(ROUTE)),
         F.col("count").alias("estimated_trips"),

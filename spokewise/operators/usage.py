@@ -9,7 +9,8 @@ from spokewise.domains import CHARTED_CODES, CODES
 from spokewise.functions.codes import code_of
 from spokewise.functions.dates import hour_as_written, season_of
 from spokewise.functions.measures import percent, riding_seconds
-from spokewise.operators.counts import count_trips, fill_codes, overall, total_within
+from spokewise.functions.once import once
+from spokewise.operators.counts import add_up, count_trips, fill_codes, overall, total_within
 
 
 def trip_counts(trips: DataFrame, dimension: str) -> DataFrame:
@@ -47,6 +48,24 @@ def year_coverage(trips: DataFrame) -> DataFrame:
     return months.withColumn("is_full_year", F.col("months") == len(CODES["month"]))
 
 
+def monthly_coverage(trips: DataFrame) -> DataFrame:
+    """Every calendar month from the first trip's to the last's: `trips` and `missing_days`.
+
+    A month whose file is absent or cut short looks like a quiet one in the monthly totals. Its
+    number of days without any trip tells them apart.
+    """
+    month = F.trunc("trip_date", "month").alias("month")
+    observed = add_up(count_trips(trips, "trip_date"), month, active_days=F.count("*"))
+    span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
+    found = F.map_from_entries(F.collect_list(F.struct("month", F.struct("trips", "active_days"))))
+    months = observed.agg(span.alias("span"), found.alias("found"))
+    listed = months.withColumn("month", F.explode("span"))
+    counts = listed.withColumn("found", F.try_element_at("found", "month"))
+    filled = counts.select("month", "found.*").fillna(0)
+    missing_days = F.dayofmonth(F.last_day("month")) - F.col("active_days")
+    return filled.select("month", "trips", missing_days.alias("missing_days"))
+
+
 def usage_cube(trips: DataFrame) -> DataFrame:
     """Trips and mean duration by season, weekday, user type and age; null stands for all.
 
@@ -62,7 +81,7 @@ def usage_cube(trips: DataFrame) -> DataFrame:
 
 def with_hour(trips: DataFrame) -> DataFrame:
     """Add the `hour` of departure, leaving out the trips whose time has none."""
-    timed = trips.withColumn("hour", hour_as_written(F.col("unplug_time")))
+    timed = trips.withColumn("hour", once(hour_as_written(F.col("unplug_time"))))
     return timed.where(F.col("hour").isNotNull())
 
 

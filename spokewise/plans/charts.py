@@ -10,7 +10,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.domains import CHARTED_CODES
@@ -23,6 +23,13 @@ from spokewise.storage.table import StoredTable
 
 CHART_SCHEMA = "chart string, code int, value double"
 
+# The three measures of a summary row, and when each is drawn.
+_POINTS = """stack(3,
+    'trips', true, double(trips),
+    'share', dimension <> 'month', share,
+    'duration', dimension <> 'month' AND trips > 0, mean_seconds
+) AS (measure, applies, value)"""
+
 
 def run_charts(
     spark: SparkSession,
@@ -40,22 +47,13 @@ def run_charts(
 
 def chart_series(trips: DataFrame, settings: ReportSettings = ReportSettings()) -> DataFrame:
     """One row per chart and code, from one scan of `trips`."""
-    dimension, count = F.col("dimension"), F.col("trips")
+    dimension = F.col("dimension")
     charted = [
         (dimension == name) & is_among(F.col("code"), codes)
         for name, codes in CHARTED_CODES.items()
     ]
     summary = summarise_trips(trips, settings).where(reduce(or_, charted))
-    shares = summary.withColumn("share", percent(count, total_within("dimension")))
-    about_riders = dimension != "month"
-    points = F.array(
-        _point("trips", count.cast("double")),
-        F.when(about_riders, _point("share", F.col("share"))),
-        F.when(about_riders & (count > 0), _point("duration", F.col("mean_seconds"))),
-    )
-    return shares.select(F.inline(F.array_compact(points)))
-
-
-def _point(measure: str, value: Column) -> Column:
-    chart = F.concat(dimension_title(), F.lit(f"_{measure}"))
-    return F.struct(chart.alias("chart"), "code", value.alias("value"))
+    shares = summary.withColumn("share", percent(F.col("trips"), total_within("dimension")))
+    points = shares.select(dimension, "code", F.expr(_POINTS)).where("applies")
+    chart = F.concat_ws("_", dimension_title(), "measure")
+    return points.select(chart.alias("chart"), "code", "value")

@@ -1,4 +1,4 @@
-"""Load delivered files into stored trip tables. Each job owns the `output` folder it is given."""
+"""Load delivered files into stored trip tables, each under a name of its own in `output`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def load_new_files(
     The stream's checkpoint is the lasting record of loaded files, and the table shows only the
     batches that were completed, so a run can be stopped anywhere and started again.
     """
-    path, schema = f"{output}/trips", f"file_path string, {TRIP_SCHEMA}, month date"
+    path, schema = f"{output}/appended_trips", f"file_path string, {TRIP_SCHEMA}, month date"
     trips = _with_month(parse_trips(watch_lines(spark, folder, files_per_batch)))
     writer = append_to(trips, path).partitionBy("month")
     return StreamJob(spark, [writer], lambda: spark.read.schema(schema).parquet(path)).catch_up()
@@ -63,7 +63,7 @@ def load_sound_files(lines: DataFrame, output: str) -> DataFrame:
 
 def sound_trips_table(spark: SparkSession, output: str) -> StoredTable:
     """The table that `load_sound_files` fills."""
-    return StoredTable(spark, f"{output}/trips", f"file_path string, {TRIP_SCHEMA}")
+    return StoredTable(spark, f"{output}/sound_trips", f"file_path string, {TRIP_SCHEMA}")
 
 
 def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:

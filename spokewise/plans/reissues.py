@@ -24,8 +24,8 @@ class IssuedTrips:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._trips = StoredTable(spark, f"{output}/trips", _TRIPS_SCHEMA, "bucket")
-        self._register = StoredTable(spark, f"{output}/files", _REGISTER_SCHEMA)
+        self._trips = StoredTable(spark, f"{output}/issued_trips", _TRIPS_SCHEMA, "bucket")
+        self._register = StoredTable(spark, f"{output}/issue_times", _REGISTER_SCHEMA)
 
     def read(self) -> DataFrame:
         """`file_path` and the trip columns of every current trip."""

@@ -10,10 +10,11 @@
 Rankings and months have a row for every documented code, the others for every observed code.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.domains import ENDPOINTS, RIDER_GROUP
+from spokewise.domains import AGE_LABELS, USER_TYPE_LABELS, WEEKDAY_NAMES
+from spokewise.functions.codes import label_of
 from spokewise.plans.summary import ReportSettings, dimension_title, summarise_trips
 from spokewise.sources.folder import list_files, read_trips
 from spokewise.storage.table import StoredTable
@@ -23,6 +24,18 @@ REPORT_SCHEMA = (
     "mean_seconds double, mean_minutes double"
 )
 
+# The four questions that a summary row can answer, and when each is asked of it.
+_ANSWERS = """stack(4,
+    'top_origin', documented AND dimension <> 'month',
+        origin.station, origin.trips, NULL,
+    'top_destination', documented AND dimension <> 'month',
+        destination.station, destination.trips, NULL,
+    'trips', dimension IN ('user_type', 'age_range') AND trips > 0 OR dimension = 'month',
+        NULL, trips, NULL,
+    'mean_duration', dimension IN ('user_type', 'age_range') AND trips > 0,
+        NULL, NULL, mean_seconds
+) AS (question, applies, station, trips, mean_seconds)"""
+
 
 def run_report(
     spark: SparkSession,
@@ -34,7 +47,7 @@ def run_report(
 ) -> DataFrame:
     """Report on a folder of JSON-lines files, and return the report as read back.
 
-    `output` gets two tables: `report`, and `files`, which names each file taken in. A rerun
+    `output` gets two tables: `report`, and `report_files`, which names each file taken in. A rerun
     replaces both. With `strict`, an invalid line fails the run and leaves them as they were.
     """
     report = build_report(read_trips(spark, folder, strict), settings)
@@ -59,30 +72,32 @@ def publish_report(report: DataFrame, output: str, file_format: str = "parquet")
 def files_table(spark: SparkSession, output: str, file_format: str = "parquet") -> StoredTable:
     """The files that the report under `output` was made from."""
     schema = "file_path string, bytes bigint"
-    return StoredTable(spark, f"{output}/files", schema, file_format=file_format)
+    return StoredTable(spark, f"{output}/report_files", schema, file_format=file_format)
 
 
 def report_rows(summary: DataFrame, *within: str) -> DataFrame:
     """Lay a summary out as the rows of the report."""
-    is_month = F.col("dimension") == "month"
-    is_ranked = F.col("documented") & ~is_month
-    has_riders = F.col("dimension").isin(*RIDER_GROUP) & (F.col("trips") > 0)
-    answers = [
-        *(
-            _answer(f"top_{end}", is_ranked, station=f"{end}.station", trips=f"{end}.trips")
-            for end in ENDPOINTS
-        ),
-        _answer("trips", has_riders | is_month, trips="trips"),
-        _answer("mean_duration", has_riders, mean_seconds="mean_seconds"),
-    ]
-    rows = summary.select(*within, F.inline(F.array_compact(F.array(*answers))))
-    return rows.withColumn("mean_minutes", F.col("mean_seconds") / 60)
-
-
-def _answer(question: str, applies: Column, **sources: str) -> Column:
-    values = [
-        (F.col(sources[name]) if name in sources else F.lit(None)).alias(name)
-        for name in ("station", "trips", "mean_seconds")
+    answers = summary.select(*within, "dimension", "code", F.expr(_ANSWERS)).where("applies")
+    return answers.select(
+        *within,
+        F.concat_ws("_by_", "question", dimension_title()).alias("analysis"),
+        "code",
+        "station",
+        "trips",
+        "mean_seconds",
+        (F.col("mean_seconds") / 60).alias("mean_minutes"),
+    )
+
+
+def with_code_labels(report: DataFrame) -> DataFrame:
+    """Add `label`, the name of the weekday, user type or age range that a row is about."""
+    legends = {
+        "weekday": dict(enumerate(WEEKDAY_NAMES)),
+        "user_type": USER_TYPE_LABELS,
+        "age": AGE_LABELS,
+    }
+    labels = [
+        F.when(F.col("analysis").endswith(f"_by_{title}"), label_of(F.col("code"), legend))
+        for title, legend in legends.items()
     ]
-    analysis = F.concat(F.lit(f"{question}_by_"), dimension_title()).alias("analysis")
-    return F.when(applies, F.struct(analysis, "code", *values))
+    return report.withColumn("label", F.coalesce(*labels))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.domains import CODES, ROUTE, SEASON_STARTS
 from spokewise.functions.dates import season_of
+from spokewise.operators.counts import add_up
 from spokewise.operators.districts import members
 from spokewise.plans.report import REPORT_SCHEMA, report_rows
 from spokewise.plans.summary import summarise, tally
@@ -38,25 +39,25 @@ def requested_reports(
     refused = requests.where(~is_valid).select(
         "request_id", F.lit("refused").alias("analysis"), F.lit(0).alias("code")
     )
-    same_settings = Window.partitionBy("district", "season", "monthly")
-    accepted = requests.where(is_valid).withColumn("report", F.min("request_id").over(same_settings))
+    # Requests with equal settings share one report, named after the first of them.
+    first_request = F.min("request_id").over(Window.partitionBy("district", "season", "monthly"))
+    accepted = requests.where(is_valid).withColumn("report", first_request)
     reports = accepted.where(F.col("report") == F.col("request_id"))
 
-    wanted_lists = district_stations.join(requests.where(is_valid), "district", "left_semi")
+    wanted_lists = district_stations.join(accepted.select("district"), "district", "left_semi")
     tallies = materialize(_tally_by_district_and_season(trips, wanted_lists))
     months = tallies.where(F.col("dimension") == "month").agg(F.count_distinct("code")).scalar()
-    monthly = F.coalesce("monthly", months == len(CODES["month"])).alias("monthly")
-    summary = summarise(_tallies_of(reports, tallies), reports.select("report", monthly), ["report"])
+    switches = reports.withColumn("monthly", F.coalesce("monthly", months == len(CODES["month"])))
+    rows = report_rows(summarise(_tallies_of(reports, tallies), switches, ["report"]), "report")
 
-    answered = report_rows(summary, "report").join(accepted.select("report", "request_id"), "report")
-    columns = [name for name in answered.columns if name not in ("report", "request_id")]
-    return answered.select("request_id", *columns).unionByName(refused, allowMissingColumns=True)
+    answered = accepted.select("report", "request_id").join(rows, "report").drop("report")
+    return answered.unionByName(refused, allowMissingColumns=True)
 
 
 def _tally_by_district_and_season(trips: DataFrame, district_stations: DataFrame) -> DataFrame:
     """Tally each trip under every district of its origin, and under just one `for_city`."""
-    first_listing = F.row_number().over(Window.partitionBy("start_station").orderBy("district")) == 1
-    lists = materialize(members(district_stations).withColumn("for_city", first_listing))
+    listing = F.row_number().over(Window.partitionBy("start_station").orderBy("district"))
+    lists = materialize(members(district_stations).withColumn("for_city", listing == 1))
     listed = trips.join(lists, "start_station", "left").fillna(True, "for_city")
     seasoned = listed.withColumn("season", season_of(F.col("trip_date")))
     return tally(seasoned, F.lit(True), within=["district", "for_city", "season"])
@@ -69,8 +70,5 @@ def _tallies_of(reports: DataFrame, tallies: DataFrame) -> DataFrame:
     by_area = tallies.where(district.isNotNull()).unionByName(city_wide)
     asked = reports.select("report", district.alias("area"), F.col("season").alias("period"))
     in_period = F.col("period").isNull() | (F.col("period") == F.col("season"))
-    return (
-        by_area.join(asked, district.eqNullSafe(F.col("area")) & in_period)
-        .groupBy("report", "dimension", "code", *ROUTE)
-        .agg(F.sum("trips").alias("trips"), F.sum("seconds").alias("seconds"))
-    )
+    matched = by_area.join(asked, district.eqNullSafe(F.col("area")) & in_period)
+    return add_up(matched, "report", "dimension", "code", *ROUTE, seconds=F.sum("seconds"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import season_of
-from spokewise.operators.counts import count_trips
+from spokewise.operators.counts import add_up, count_trips
 from spokewise.operators.districts import members
-from spokewise.operators.sketches import rider_sketch
+from spokewise.operators.sketches import estimated_riders, rider_sketch
 from spokewise.storage.table import StoredTable
 
 ALL_SEASONS = "all"
@@ -33,11 +33,9 @@ class RiderSummaries:
         listed = by_station.join(members(district_stations), "start_station")
         periods = listed.withColumn("season", F.explode(F.array("season", F.lit(ALL_SEASONS))))
         return _merge(periods, "district", "season").select(
-            "district", "season", "trips", F.hll_sketch_estimate("riders").alias("rider_days")
+            "district", "season", "trips", estimated_riders(F.col("riders")).alias("rider_days")
         )
 
 
 def _merge(summaries: DataFrame, *keys: str) -> DataFrame:
-    return summaries.groupBy(*keys).agg(
-        F.sum("trips").alias("trips"), F.hll_union_agg("riders").alias("riders")
-    )
+    return add_up(summaries, *keys, riders=F.hll_union_agg("riders"))

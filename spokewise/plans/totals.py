@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.codes import code_of
-from spokewise.operators.counts import count_trips
+from spokewise.operators.counts import add_up, count_trips
 from spokewise.sources.folder import taken_lines
 from spokewise.sources.records import parse_trips
 from spokewise.storage.scratch import materialize_counting
@@ -15,6 +15,7 @@ _TOTALS_SCHEMA = (
     "month int, start_station bigint, user_type int, age_range int, "
     "trips bigint, total_seconds bigint, mean_seconds double"
 )
+_LEDGER_SCHEMA = "file_path string, counted_in int"
 
 
 class MonthlyTotals:
@@ -27,7 +28,7 @@ class MonthlyTotals:
 
     def __init__(self, spark: SparkSession, output: str):
         self._totals = StoredTable(spark, f"{output}/totals", _TOTALS_SCHEMA)
-        self._ledger = StoredTable(spark, f"{output}/files", "file_path string, counted_in int")
+        self._ledger = StoredTable(spark, f"{output}/counted_files", _LEDGER_SCHEMA)
 
     def read(self) -> DataFrame:
         """The totals over all files merged so far."""
@@ -42,15 +43,10 @@ class MonthlyTotals:
         if not found:
             return
         trips = parse_trips(lines.join(new_files, "file_path", "left_semi"))
-        added = count_trips(
-            trips.withColumn("month", code_of("month")), *_KEYS, total_seconds=F.sum("travel_seconds")
-        )
-        merged = self.read().drop("mean_seconds").unionByName(added).groupBy(*_KEYS)
-        totals = merged.agg(
-            F.sum("trips").alias("trips"),
-            F.sum("total_seconds").alias("total_seconds"),
-            (F.sum("total_seconds") / F.sum("trips")).alias("mean_seconds"),
-        )
+        dated = trips.withColumn("month", code_of("month"))
+        added = count_trips(dated, *_KEYS, total_seconds=F.sum("travel_seconds"))
+        both, seconds = self.read().drop("mean_seconds").unionByName(added), F.sum("total_seconds")
+        totals = add_up(both, *_KEYS, total_seconds=seconds, mean_seconds=seconds / F.sum("trips"))
         entries = new_files.withColumn("counted_in", F.lit(version + 1))
         self._ledger.replace(counted.unionByName(entries))
         self._totals.replace(totals)

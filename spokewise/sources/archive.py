@@ -1,13 +1,13 @@
 """The archive: trips that were decoded from earlier logs but never validated."""
 
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.domains import TRIP_COLUMNS
 from spokewise.functions.dates import date_as_written
+from spokewise.functions.once import once
 from spokewise.sources.tables import read_table
 
 ARCHIVE_COLUMNS = (
@@ -31,8 +31,9 @@ def valid_trips(rows: DataFrame) -> DataFrame:
 
     Nothing else is cleaned: repeats, unknown codes and absurd durations stay.
     """
-    complete = reduce(and_, (F.col(name).isNotNull() for name in ARCHIVE_COLUMNS))
-    dated = rows.where(complete).withColumn("trip_date", date_as_written(F.col("unplug_time")))
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in ARCHIVE_COLUMNS)
+    date = once(date_as_written(F.col("unplug_time")))
+    dated = rows.where(complete).withColumn("trip_date", date)
     return dated.where(F.col("trip_date").isNotNull())
 
 

@@ -75,9 +75,11 @@ def _lines_of(text: DataFrame, folder: str, *extras: Column) -> DataFrame:
 
 
 def _directly_in(files: DataFrame, folder: str) -> DataFrame:
+    parent = Folder(files.sparkSession, folder)
+    if not parent.exists():
+        raise NotADirectoryError(f"{folder} is not a folder")
     without_host = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?", "")
-    parent = F.lit(Folder(files.sparkSession, folder).url_path)
-    return files.where(without_host == F.concat(parent, "_metadata.file_name"))
+    return files.where(without_host == F.concat(F.lit(parent.url_path), "_metadata.file_name"))
 
 
 def _file_path() -> Column:

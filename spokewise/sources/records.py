@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.domains import TRIP_COLUMNS
 from spokewise.functions.dates import date_as_written
+from spokewise.functions.once import once
 
 # Stations are text so that 64 and "64" both load. The rider code is a variant because a string
 # field would also accept a number or an object.
@@ -48,10 +49,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
     record = F.get("items", 0)
     is_object = record.isNotNull() & (F.size("items") == 2) & F.get("items", 1).isNull()
-    # No filter is pushed through a generator. Through a projection, each filter on a trip column
-    # would bring its own copy of the parse.
-    fields = F.struct(is_object.alias("is_object"), *_trip_columns(record))
-    decoded = parsed.select(*lines.columns, F.inline(F.array(fields)))
+    fields = once(F.struct(is_object.alias("is_object"), *_trip_columns(record)))
+    decoded = parsed.withColumn("fields", fields).select(*lines.columns, "fields.*")
     return decoded.withColumn("defect", _defect()).drop("is_object")
 
 
@@ -103,7 +102,5 @@ def _station_id(text: Column) -> Column:
 
 def _defect() -> Column:
     no_object = F.when(F.col("raw_line").rlike(r"^[ \t]*\z"), BLANK).otherwise(NOT_JSON)
-    defect = F.when(~F.col("is_object"), no_object)
-    for column, field in FIELD_OF.items():
-        defect = defect.when(F.col(column).isNull(), field)
-    return defect
+    tests = " ".join(f"WHEN {column} IS NULL THEN '{field}'" for column, field in FIELD_OF.items())
+    return F.when(F.col("is_object"), F.expr(f"CASE {tests} END")).otherwise(no_object)

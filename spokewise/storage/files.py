@@ -9,17 +9,21 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(location)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(root)
+        self._prefix = self._root.toString().rstrip("/") + "/"
 
     @property
     def url_path(self) -> str:
         """The folder's absolute path as spelt in a URL, with a closing slash."""
         return self._root.toUri().getRawPath().rstrip("/") + "/"
 
+    def exists(self) -> bool:
+        """Whether there is a folder at this location."""
+        return self._fs.isDirectory(self._root)
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match `pattern`, in order."""
         return [self._name_of(status) for status in self._matches(pattern)]
@@ -55,4 +59,4 @@ class Folder:
         return self._fs.globStatus(self._path(pattern)) or []
 
     def _name_of(self, status) -> str:
-        return self._root.toUri().relativize(status.getPath().toUri()).getPath()
+        return status.getPath().toString().removeprefix(self._prefix)

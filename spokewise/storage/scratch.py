@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under `spark.checkpoint.dir`."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    """A new, unused path in this application's folder under `spark.checkpoint.dir`.
+
+    Results are read from there lazily, so the folder is needed until the application ends.
+    """
+    application = f"spokewise-{spark.sparkContext.applicationId}"
+    return f"{_shared_root(spark).rstrip('/')}/{application}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def late_messages(feed: DataFrame, output: str, late_after_seconds: int = 3600)
         F.count("*").alias("messages"), F.max("delay_seconds").alias("max_delay_seconds")
     )
     writers = [
-        for_each_batch(daily, output, table.replace, "complete"),
+        for_each_batch(daily, table.path, table.replace, "complete"),
         append_to(judged.where(F.col("status").isin("late", "unusable")), f"{output}/set_aside"),
     ]
     return StreamJob(spark, writers, table.read, SMALL_STATE)

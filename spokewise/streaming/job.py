@@ -50,9 +50,12 @@ class StreamJob:
 
 
 def for_each_batch(
-    rows: DataFrame, output: str, absorb: Callable[[DataFrame], object], mode: str = "append"
+    rows: DataFrame, path: str, absorb: Callable[[DataFrame], object], mode: str = "append"
 ) -> DataStreamWriter:
-    """Hand each batch to `absorb`, which may be given the same one again after a stop."""
+    """Hand each batch to `absorb`, which keeps the table at `path` current.
+
+    After a stop, `absorb` may be given the last batch again.
+    """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         # Merging reads a batch twice, which would otherwise update the state store twice.
@@ -63,11 +66,15 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", _checkpoint_of(path))
     return writer.foreachBatch(handle)
 
 
 def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append each row exactly once to the Parquet table at `path`."""
     writer = rows.writeStream.format("parquet")
-    return writer.options(path=path, checkpointLocation=f"{path}_checkpoint")
+    return writer.options(path=path, checkpointLocation=_checkpoint_of(path))
+
+
+def _checkpoint_of(path: str) -> str:
+    return f"{path}_checkpoint"

@@ -4,15 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import MICROS_PER_SECOND, epoch_micros
+from spokewise.functions.measures import quotient
 from spokewise.storage.table import StoredTable
 from spokewise.streaming.job import StreamJob, for_each_batch
 
 _SECONDS_PER_DAY = 24 * 3600
+
+# Each day has a partition. They wrap around, or junk durations could open any number of them.
+_DAY_BUCKETS = 1024
+
 _VISITS_SCHEMA = (
     "record_id bigint, user_day_code string, docks boolean, station bigint, micros bigint, "
-    "slot bigint, epoch_day bigint"
+    "slot bigint, bucket bigint"
 )
-_PAIRS_SCHEMA = "first_record bigint, next_record bigint, gap_seconds bigint, epoch_day bigint"
+_PAIRS_SCHEMA = "first_record bigint, next_record bigint, gap_seconds bigint, bucket bigint"
 
 
 def onward_trips(feed: DataFrame, output: str, max_wait_seconds: int = 600) -> StreamJob:
@@ -23,8 +28,8 @@ def onward_trips(feed: DataFrame, output: str, max_wait_seconds: int = 600) -> S
     next. That spreads even a placeholder code at the busiest station over many tasks.
     """
     spark = feed.sparkSession
-    visits = StoredTable(spark, f"{output}/visits", _VISITS_SCHEMA, "epoch_day")
-    pairs = StoredTable(spark, f"{output}/daily_pairs", _PAIRS_SCHEMA, "epoch_day")
+    visits = StoredTable(spark, f"{output}/onward_visits", _VISITS_SCHEMA, "bucket")
+    pairs = StoredTable(spark, f"{output}/onward_pairs", _PAIRS_SCHEMA, "bucket")
 
     def absorb(batch: DataFrame) -> None:
         days = visits.merge(batch, DataFrame.distinct)
@@ -34,7 +39,7 @@ def onward_trips(feed: DataFrame, output: str, max_wait_seconds: int = 600) -> S
         by_pair = pairs.read().groupBy("first_record", "next_record")
         return by_pair.agg(F.min("gap_seconds").alias("gap_seconds"))
 
-    writer = for_each_batch(_visits(feed, max_wait_seconds), output, absorb)
+    writer = for_each_batch(_visits(feed, max_wait_seconds), pairs.path, absorb)
     return StreamJob(spark, [writer], shortest_waits)
 
 
@@ -45,7 +50,7 @@ def _visits(feed: DataFrame, max_wait_seconds: int) -> DataFrame:
     docked = F.when(duration > 0, ended)
 
     def visit(docks: bool, station: str, micros: Column, slots_on: int) -> Column:
-        slot = F.call_function("div", micros, F.lit(max_wait_seconds * MICROS_PER_SECOND))
+        slot = quotient(micros, max_wait_seconds * MICROS_PER_SECOND)
         return F.struct(
             F.lit(docks).alias("docks"),
             F.col(station).alias("station"),
@@ -60,7 +65,7 @@ def _visits(feed: DataFrame, max_wait_seconds: int) -> DataFrame:
     )
     visits = feed.select("record_id", "user_day_code", F.inline(ends)).dropna()
     day = F.floor(F.col("slot") * max_wait_seconds / _SECONDS_PER_DAY)
-    return visits.withColumn("epoch_day", day)
+    return visits.withColumn("bucket", F.pmod(day, F.lit(_DAY_BUCKETS)))
 
 
 def _pairs(visits: DataFrame, max_wait_seconds: int) -> DataFrame:
@@ -72,9 +77,9 @@ def _pairs(visits: DataFrame, max_wait_seconds: int) -> DataFrame:
     )
     wait = F.col("departed") - F.col("docked")
     return (
-        dockings.join(departures, ["epoch_day", "slot", "station", "user_day_code"])
+        dockings.join(departures, ["bucket", "slot", "station", "user_day_code"])
         .where(F.col("first_record") != F.col("next_record"))
         .where(wait.between(0, max_wait_seconds * MICROS_PER_SECOND))
-        .groupBy("epoch_day", "first_record", "next_record")
+        .groupBy("bucket", "first_record", "next_record")
         .agg(F.floor(F.min(wait) / MICROS_PER_SECOND).alias("gap_seconds"))
     )

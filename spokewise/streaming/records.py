@@ -10,11 +10,12 @@ from spokewise.sources.tables import SCHEMAS
 from spokewise.storage.table import StoredTable
 from spokewise.streaming.job import StreamJob, for_each_batch
 
-# Runs of about a million consecutive ids share a bucket. Senders count upwards, so a batch touches
+# Runs of 16 million consecutive ids share a bucket. Senders count upwards, so a batch touches
 # few buckets, where hashing the id would have it rewrite all of them. Other ids only cost more.
-_RUN_BITS = 20
-_BUCKETS = 1024
+_RUN_BITS = 24
+_BUCKETS = 4096
 
+_TRIPS_SCHEMA = f"{SCHEMAS['trip_feed']}, bucket bigint"
 _ENDS_SCHEMA = (
     "record_id bigint, message_id bigint, received_at timestamp_ntz, "
     "start_station bigint, end_station bigint, bucket bigint"
@@ -25,12 +26,12 @@ _BALANCES_SCHEMA = "station bigint, departures bigint, arrivals bigint, bucket b
 def upsert_trips(feed: DataFrame, output: str) -> StreamJob:
     """A trip table with one row per `record_id`: its newest message, nulls and all."""
     spark = feed.sparkSession
-    table = StoredTable(spark, f"{output}/trips", f"{SCHEMAS['trip_feed']}, bucket bigint", "bucket")
+    table = StoredTable(spark, f"{output}/current_trips", _TRIPS_SCHEMA, "bucket")
 
     def absorb(batch: DataFrame) -> None:
         table.merge(batch, current_versions)
 
-    writer = for_each_batch(_in_buckets(feed), output, absorb)
+    writer = for_each_batch(_in_buckets(feed), table.path, absorb)
     return StreamJob(spark, [writer], lambda: table.read().drop("bucket"))
 
 
@@ -41,7 +42,7 @@ def station_balance(feed: DataFrame, output: str) -> StreamJob:
     corrected record had contributed.
     """
     spark = feed.sparkSession
-    records = StoredTable(spark, f"{output}/records", _ENDS_SCHEMA, "bucket")
+    records = StoredTable(spark, f"{output}/balance_records", _ENDS_SCHEMA, "bucket")
     balances = StoredTable(spark, f"{output}/balances", _BALANCES_SCHEMA, "bucket")
 
     def absorb(batch: DataFrame) -> None:
@@ -58,7 +59,7 @@ def station_balance(feed: DataFrame, output: str) -> StreamJob:
         )
 
     ends = _in_buckets(feed.select("record_id", "message_id", "received_at", *ROUTE))
-    return StreamJob(spark, [for_each_batch(ends, output, absorb)], over_all_buckets)
+    return StreamJob(spark, [for_each_batch(ends, balances.path, absorb)], over_all_buckets)
 
 
 def _in_buckets(messages: DataFrame) -> DataFrame:

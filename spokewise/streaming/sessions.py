@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import MICROS_PER_SECOND, day_of, epoch_micros, seconds
-from spokewise.operators.counts import count_trips
+from spokewise.operators.counts import add_up, count_trips
 from spokewise.storage.table import StoredTable
 from spokewise.streaming.job import StreamJob, for_each_batch
 
@@ -22,15 +22,16 @@ def rider_sessions(feed: DataFrame, output: str, gap_seconds: int = 1800) -> Str
     touches only its own day, and those near midnight are joined up again when they are read.
     """
     spark = feed.sparkSession
-    departures = StoredTable(spark, f"{output}/departures", _DEPARTURES_SCHEMA, "day")
+    departures = StoredTable(spark, f"{output}/session_departures", _DEPARTURES_SCHEMA, "day")
     sessions = StoredTable(spark, f"{output}/daily_sessions", _SESSIONS_SCHEMA, "day")
     usable = feed.select("record_id", "user_day_code", "departed_at").dropna()
+    dated = usable.withColumn("day", day_of(F.col("departed_at")))
 
     def absorb(batch: DataFrame) -> None:
         days = departures.merge(batch, DataFrame.distinct)
         sessions.replace(_daily_sessions(departures.read(days), gap_seconds), days)
 
-    writer = for_each_batch(usable.withColumn("day", day_of(F.col("departed_at"))), output, absorb)
+    writer = for_each_batch(dated, sessions.path, absorb)
     return StreamJob(spark, [writer], lambda: _across_midnight(sessions.read(), gap_seconds))
 
 
@@ -63,9 +64,6 @@ def _join_spans(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFram
     opens = F.col("first_departure") > F.lag("last_departure").over(in_order) + seconds(gap_seconds)
     marked = spans.withColumn("opens", opens)
     numbered = marked.withColumn("session", F.count_if("opens").over(in_order))
-    sessions = numbered.groupBy(*keys, "session").agg(
-        F.min("first_departure").alias("first_departure"),
-        F.max("last_departure").alias("last_departure"),
-        F.sum("trips").alias("trips"),
-    )
+    first, last = F.min("first_departure"), F.max("last_departure")
+    sessions = add_up(numbered, *keys, "session", first_departure=first, last_departure=last)
     return sessions.drop("session")

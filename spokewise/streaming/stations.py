@@ -10,7 +10,7 @@ from spokewise.domains import CODES, DEFAULT_STATIONS, ENDPOINTS
 from spokewise.functions.clock import day_of, hour_start
 from spokewise.functions.codes import code_of
 from spokewise.functions.measures import busiest
-from spokewise.operators.counts import count_trips, fill_codes
+from spokewise.operators.counts import add_up, count_trips, fill_codes
 from spokewise.operators.districts import with_district
 from spokewise.operators.scope import scope_trips
 from spokewise.operators.stations import both_ends
@@ -19,7 +19,8 @@ from spokewise.storage.table import StoredTable
 from spokewise.streaming.job import SMALL_STATE, StreamJob, for_each_batch
 
 _WINNERS_SCHEMA = "endpoint string, weekday int, station bigint, trips bigint"
-_STATION_HOUR = "start_station bigint, hour_start timestamp_ntz, day date"
+_SEEN_SCHEMA = "record_id bigint, start_station bigint, hour_start timestamp_ntz, day date"
+_HOURLY_SCHEMA = "start_station bigint, hour_start timestamp_ntz, trips bigint, day date"
 _STATION_DAYS_SCHEMA = "start_station bigint, trip_date date, trips bigint, month date"
 _DISTRICT_DAYS_SCHEMA = (
     "district string, trip_date date, trips bigint, top_station bigint, top_trips bigint, "
@@ -53,15 +54,15 @@ def top_stations(
         )
         return reduce(DataFrame.union, weeks)
 
-    writer = for_each_batch(counts, output, absorb, "complete")
+    writer = for_each_batch(counts, table.path, absorb, "complete")
     return StreamJob(spark, [writer], every_weekday, SMALL_STATE)
 
 
 def hourly_departures(feed: DataFrame, output: str) -> StreamJob:
     """Each station's departures per clock hour. A record counts once, whenever it is resent."""
     spark = feed.sparkSession
-    seen = StoredTable(spark, f"{output}/seen", f"record_id bigint, {_STATION_HOUR}", "day")
-    hourly = StoredTable(spark, f"{output}/hourly", f"{_STATION_HOUR}, trips bigint", "day")
+    seen = StoredTable(spark, f"{output}/hourly_records", _SEEN_SCHEMA, "day")
+    hourly = StoredTable(spark, f"{output}/hourly_departures", _HOURLY_SCHEMA, "day")
     departed_at = F.col("departed_at")
     departures = feed.select(
         "record_id",
@@ -74,7 +75,7 @@ def hourly_departures(feed: DataFrame, output: str) -> StreamJob:
         days = seen.merge(batch, DataFrame.distinct)
         hourly.replace(count_trips(seen.read(days), "day", "start_station", "hour_start"), days)
 
-    writer = for_each_batch(departures, output, absorb)
+    writer = for_each_batch(departures, hourly.path, absorb)
     return StreamJob(spark, [writer], lambda: hourly.read().drop("day"))
 
 
@@ -95,12 +96,8 @@ def district_daily(feed: DataFrame, output: str, district_stations: DataFrame) -
         months = by_station.merge(changed, fullest)
         listed = with_district(by_station.read(months), district_stations, "start_station")
         top = busiest(F.col("start_station"))
-        districts = listed.groupBy("month", "district", "trip_date").agg(
-            F.sum("trips").alias("trips"),
-            top["station"].alias("top_station"),
-            top["trips"].alias("top_trips"),
-        )
-        by_district.replace(districts, months)
+        leader = {"top_station": top["station"], "top_trips": top["trips"]}
+        by_district.replace(add_up(listed, "month", "district", "trip_date", **leader), months)
 
-    writer = for_each_batch(count_trips(departures, *keys), output, absorb, "update")
+    writer = for_each_batch(count_trips(departures, *keys), by_district.path, absorb, "update")
     return StreamJob(spark, [writer], lambda: by_district.read().drop("month"), SMALL_STATE)

@@ -26,7 +26,7 @@ def usage_totals(feed: DataFrame, output: str) -> StreamJob:
     coded = usable.select(each_code(RIDER_GROUP), "travel_seconds")
     mean = F.avg("travel_seconds")
     totals = count_trips(coded, "dimension", "code", mean_seconds=mean, mean_minutes=mean / 60)
-    writer = for_each_batch(totals, output, table.replace, "complete")
+    writer = for_each_batch(totals, table.path, table.replace, "complete")
     return StreamJob(spark, [writer], table.read, SMALL_STATE)
 
 
@@ -50,5 +50,5 @@ def sliding_duration(
     def absorb(changed: DataFrame) -> None:
         table.merge(changed, fullest)
 
-    writer = for_each_batch(windows.drop("window"), output, absorb, "update")
+    writer = for_each_batch(windows.drop("window"), table.path, absorb, "update")
     return StreamJob(spark, [writer], lambda: table.read().drop("month"), SMALL_STATE)
