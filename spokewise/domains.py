@@ -45,8 +45,12 @@ RIDER_DAY = ("trip_date", "user_day_code")
 # Shorter trips are mostly bikes put straight back; longer ones, bikes that were not docked.
 PLAUSIBLE_SECONDS = (60, 7200)
 
+# Default settings of a report: the district and its stations, 64 to 91, and the season and the
+# calendar year for runs that ask for one.
 DEFAULT_DISTRICT = "Cañavela"
 DEFAULT_STATIONS = tuple(range(64, 92))
 DEFAULT_SEASON = "Primavera"
 DEFAULT_ASSUMED_YEAR = 2017
+
+# Stands in for the district of a station that is on no list.
 NO_DISTRICT = "(none)"

@@ -87,8 +87,9 @@ def _with_heavy_use(rows: DataFrame, trips: DataFrame) -> DataFrame:
     # need nothing from the shuffled join, and a salt scatters them instead of piling them up there.
     is_hot = F.col("trips") * _MOST_HOT_RIDERS >= overall(days, F.sum("trips"))
     hot = F.broadcast(busy.where(is_hot).select(*_RIDER, F.col("rarity").alias("hot_rarity")))
-    salt = F.when(F.col("hot_rarity").isNull(), -1).otherwise(F.spark_partition_id())
+    # The other riders' salt is their type, since Spark would fold a constant out of the join key.
+    salt = F.nvl2("hot_rarity", F.spark_partition_id(), "user_type")
     salted = rows.join(hot, _RIDER, "left").withColumn("salt", salt)
-    others = busy.select(*_RIDER, F.lit(-1).alias("salt"), "rarity")
+    others = busy.select(*_RIDER, F.col("user_type").alias("salt"), "rarity")
     heavy_use = F.coalesce("hot_rarity", "rarity", F.lit(0.0)).alias("heavy_use")
     return salted.join(others, [*_RIDER, "salt"], "left").select(*rows.columns, heavy_use)

@@ -52,6 +52,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"Another writer has already published {target}")
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder, which the caller must have made itself in this run."""
+        self._fs.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._new_path(self._root, name)
 

@@ -7,11 +7,13 @@ folder, and a small file then names the folders that make up the table:
     <table>/version=00000002-9c1e77b0/day=2020-12-14/part-....parquet
     <table>/_current/00000002.json
 
-Nothing is ever deleted; `superseded_folders` lists what a retention job may remove. A table has one
-writer at a time.
+A table has one writer at a time. One that keeps running removes the folders that it wrote itself,
+some time after superseding them. It never touches those of an earlier run; `superseded_folders`
+lists them for a retention job.
 """
 
 import json
+import time
 from collections.abc import Callable, Collection
 from urllib.parse import unquote
 from uuid import uuid4
@@ -28,6 +30,9 @@ FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}, "json": {"ignoreNull
 class StoredTable:
     """A table in a folder of its own, optionally partitioned by one never-null column."""
 
+    # How long readers have to finish with a version once it is superseded.
+    grace_seconds = 3600
+
     def __init__(
         self,
         spark: SparkSession,
@@ -45,6 +50,8 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._format = file_format
+        self._own_writes: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
 
     @property
     def version(self) -> int:
@@ -73,7 +80,9 @@ class StoredTable:
             return
         version, folders = current_folders(self._folder)
         untouched = set() if partitions is None else folders.keys() - partitions
-        written = self._write(rows, f"version={version + 1:08d}-{uuid4().hex[:8]}")
+        name = f"version={version + 1:08d}-{uuid4().hex[:8]}"
+        written = self._write(rows, name)
+        self._own_writes |= {name, *written.values()}
         if strays := untouched & written.keys():
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
         content = {key: folders[key] for key in untouched} | written
@@ -81,6 +90,7 @@ class StoredTable:
             f"_current/{version + 1:08d}.json",
             json.dumps({"version": version + 1, "folders": content}, sort_keys=True),
         )
+        self._remove_own_superseded_writes(content.values())
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Rewrite the partitions that `rows` fall in, and return their names.
@@ -108,6 +118,14 @@ class StoredTable:
         folders = self._folder.glob(f"{name}/{self._partition_by}=*")
         return {unquote(folder.rpartition("=")[2]): folder for folder in folders}
 
+    def _remove_own_superseded_writes(self, current: Collection[str]) -> None:
+        now = time.monotonic()
+        for name in self._own_writes - _with_parents(current):
+            if now - self._superseded_at.setdefault(name, now) >= self.grace_seconds:
+                self._folder.remove(name)
+                self._own_writes.remove(name)
+                del self._superseded_at[name]
+
 
 def current_folders(table: Folder) -> tuple[int, dict[str, str]]:
     """A table's version, and the folder that holds each of its partitions."""
@@ -125,12 +143,15 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """
     table = Folder(spark, path)
     version, folders = current_folders(table)
-    in_use = set(folders.values())
-    writes_in_use = {folder.partition("/")[0] for folder in in_use}
+    in_use = _with_parents(folders.values())
     superseded = []
     for write in table.glob("version=*"):
-        if write in writes_in_use:
+        if write in in_use:
             superseded += [folder for folder in table.glob(f"{write}/*=*") if folder not in in_use]
         elif write < f"version={version + 1:08d}":
             superseded.append(write)
     return [f"{path.rstrip('/')}/{folder}" for folder in superseded]
+
+
+def _with_parents(folders: Collection[str]) -> set[str]:
+    return {*folders, *(folder.partition("/")[0] for folder in folders)}

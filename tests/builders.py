@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.sources.archive import valid_trips
 from spokewise.sources.tables import SCHEMAS
 
+# Made up for the tests, and corrupt on purpose.
+BROKEN_LINE = "cut off"
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -4,13 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from spokewise.cli import main, station_list
-from tests.builders import EDGE_TRIPS, arrow_table, line, message, write_files
+from tests.builders import BROKEN_LINE, EDGE_TRIPS, arrow_table, line, message, write_files
 
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     """Run a command in which IN and OUT stand for folders; return its output without spaces."""
-    files = {"a.json": [line(row) for row in EDGE_TRIPS], "b.json": ["", "cut off"]}
+    files = {"a.json": [line(row) for row in EDGE_TRIPS], "b.json": ["", BROKEN_LINE]}
     folders = {"IN": write_files(tmp_path / "in", files), "OUT": str(tmp_path / "out")}
 
     def run_command(command):

@@ -4,7 +4,7 @@ import pytest
 
 from spokewise.domains import TRIP_COLUMNS
 from spokewise.sources.folder import list_files, read_lines, read_numbered_lines, read_trips
-from tests.builders import line, write_files
+from tests.builders import BROKEN_LINE, line, write_files
 from tests.compare import rows_of
 
 TAKEN = ["a b+%20ñ.json", "a.json"]
@@ -19,7 +19,7 @@ def test_only_json_files_directly_in_the_folder_are_taken(spark, tmp_path):
 
 
 def test_a_broken_stray_file_does_not_fail_a_strict_read(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.json": [line()]} | dict.fromkeys(STRAYS, ["broken"]))
+    folder = write_files(tmp_path, {"a.json": [line()]} | dict.fromkeys(STRAYS, [BROKEN_LINE]))
     assert read_trips(spark, folder, strict=True).count() == 1
 
 

@@ -8,14 +8,14 @@ import pytest
 from spokewise.plans.loads import load_folder, load_new_files, load_sound_files, sound_trips_table
 from spokewise.plans.reissues import IssuedTrips
 from spokewise.plans.totals import MonthlyTotals
-from tests.builders import file_rows, line, table, trip, write_files
+from tests.builders import BROKEN_LINE, file_rows, line, table, trip, write_files
 from tests.compare import rows_of
 
 MARCH, APRIL = line(trip(day="2019-03-31")), line(trip(day="2019-04-01", seconds=300))
 
 
 def test_a_full_load_is_partitioned_by_month_and_a_rerun_adds_nothing(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"201904.json": [MARCH, APRIL, APRIL, "cut off"]})
+    folder = write_files(tmp_path / "in", {"201904.json": [MARCH, APRIL, APRIL, BROKEN_LINE]})
     for _ in range(2):
         loaded = load_folder(spark, folder, str(tmp_path))
     per_month = loaded.groupBy("month").count()
@@ -34,14 +34,15 @@ def test_each_new_file_is_loaded_exactly_once(spark, tmp_path):
     assert load() == []
     write_files(tmp_path / "in", {"a 1.json": [MARCH, MARCH], "old/a.json": [MARCH]})
     assert load() == [("a 1.json", 2)]
-    write_files(tmp_path / "in", {"b.json": [APRIL, "cut off"], "b.JSON": [APRIL]})
+    write_files(tmp_path / "in", {"b.json": [APRIL, BROKEN_LINE], "b.JSON": [APRIL]})
     # A file that is copied in can keep a modification time from years ago.
     os.utime(tmp_path / "in" / "b.json", (10**9, 10**9))
     assert load() == load() == [("a 1.json", 2), ("b.json", 1)]
 
 
 def test_a_failed_file_leaves_no_trips_behind(spark, tmp_path):
-    rows = file_rows("good.json", [MARCH, "", MARCH]) + file_rows("bad.json", [APRIL, "{}", "x"])
+    rows = file_rows("good.json", [MARCH, "", MARCH])
+    rows += file_rows("bad.json", [APRIL, "{}", BROKEN_LINE])
     verdicts = load_sound_files(table(spark, "trip_lines", rows), str(tmp_path))
     assert rows_of(verdicts) == [("bad.json", False, 2, 0), ("good.json", True, None, 2)]
     published = sound_trips_table(spark, str(tmp_path)).read()

@@ -1,14 +1,18 @@
 """The shape of the executed plans, which decides how the jobs fare on a large archive."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokewise.catalogue import QUERIES
+from spokewise.models.anomalies import score_anomalies
 from spokewise.operators import queries
 from spokewise.plans.charts import chart_series
 from spokewise.plans.report import build_report
 from spokewise.plans.summary import ReportSettings
+from spokewise.sources.archive import valid_trips
 from spokewise.sources.folder import read_trips
-from tests.builders import line, write_files
+from spokewise.storage.scratch import materialize
+from tests.builders import line, table, write_files
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 UNWANTED = ("Python", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -59,3 +63,27 @@ def test_the_station_filter_reaches_the_parquet_scan(spark, sample_dir, configur
 def test_resent_messages_are_thinned_out_before_the_shuffle(spark, sample_dir):
     steps = executed_steps(queries.peak_bikes_in_use(spark, sample_dir))
     assert any(step.startswith("WindowGroupLimit") and "Partial" in step for step in steps)
+
+
+def test_a_placeholder_rider_is_spread_over_the_tasks_of_a_shuffled_join(spark, configure):
+    rows = spark.range(60_000, numPartitions=24).selectExpr(
+        "if(id % 2 = 0, 'placeholder', string(id div 4)) AS user_day_code",
+        "1L AS start_station",
+        "2L AS end_station",
+        "'2019-03-04T08' AS unplug_time",
+        "600L AS travel_seconds",
+        "1 AS user_type",
+        "4 AS age_range",
+    )
+    trips = valid_trips(materialize(rows))
+    configure(
+        {
+            "spark.sql.files.minPartitionNum": "24",
+            "spark.sql.autoBroadcastJoinThreshold": "20k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    scored = score_anomalies(trips, table(spark, "stations", []))
+    per_task = scored.groupBy(F.spark_partition_id()).agg(F.count("anomaly_score"))
+    assert any("SortMergeJoin [trip_date" in step for step in executed_steps(per_task))
+    assert max(count for _, count in per_task.collect()) < 20_000

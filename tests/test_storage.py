@@ -72,6 +72,18 @@ def test_superseded_folders_are_listed_but_kept(spark, stored):
     assert first.exists() and second.exists()
 
 
+def test_a_writer_removes_only_what_it_wrote_itself_and_has_superseded(spark, stored):
+    next_run = StoredTable(spark, stored.path, SCHEMA, "part")
+    next_run.grace_seconds = 0
+    next_run.replace(values(spark, "('a', 7), ('c', 7)"), ["a", "c"])
+    for value in (8, 9):
+        next_run.replace(values(spark, f"('a', {value})"), ["a"])
+    assert rows_of(next_run.read()) == [("a", 9), ("b=/ ñ", 2), ("c", 7)]
+    versions_of_a = [path.parent.name[:16] for path in sorted(Path(stored.path).glob("*/part=a"))]
+    assert versions_of_a == ["version=00000001", "version=00000004"]
+    assert len(list(Path(stored.path).glob("version=*"))) == 3
+
+
 def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from spokewise.sources.feed import watch_feed
 from spokewise.sources.folder import watch_lines
 from spokewise.streaming import delays, onward, records, sessions, stations, usage
-from tests.builders import arrow_table, line, message, table, trip, write_files
+from tests.builders import BROKEN_LINE, arrow_table, line, message, table, trip, write_files
 from tests.compare import rows_of
 
 at = datetime.fromisoformat
@@ -150,7 +150,8 @@ def test_late_and_unusable_messages_are_set_aside_once(spark, run, tmp_path):
 
 
 def test_a_running_job_refreshes_the_top_stations_as_files_land(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"a.json": [line(trip(70, 5)), line(trip(1, 2)), "x"]})
+    lines = [line(trip(70, 5)), line(trip(1, 2)), BROKEN_LINE]
+    folder = write_files(tmp_path / "in", {"a.json": lines})
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     job = stations.top_stations(watch_lines(spark, folder), str(tmp_path))
     assert {row[2:] for row in rows_of(job.result())} == {(None, 0)}
