@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokewise.domains import ROUTE
 from spokewise.functions.codes import is_round_trip
 from spokewise.operators.counts import add_up, count_trips, first_places, total_within
-from spokewise.storage.scratch import materialize, materialize_counting
+from spokewise.storage.scratch import materialize
 
 
 def station_communities(trips: DataFrame) -> DataFrame:
@@ -20,10 +20,7 @@ def station_communities(trips: DataFrame) -> DataFrame:
     stations = links.groupBy("community").agg(F.sum("trips").alias("link_trips"))
     stations = stations.withColumn("station", F.col("community"))
     total = float(links.agg(F.sum("trips")).first()[0] or 1)
-    while True:
-        choices, any_gain = materialize_counting(_best_neighbours(links, total))
-        if not any_gain:
-            break
+    while not (choices := materialize(_best_neighbours(links, total))).isEmpty():
         merges = materialize(_merges(choices, total))
         stations = _renamed(stations, "community", merges)
         merged = _renamed(_renamed(links, "community", merges), "neighbour", merges)

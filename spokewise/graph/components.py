@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.graph.links import own, station_links, stations_of
-from spokewise.storage.scratch import materialize, materialize_counting
+from spokewise.storage.scratch import materialize
 
 _STEPS_PER_CHECK = 4
 _LABELS = ("upstream", "downstream")
@@ -26,11 +26,11 @@ def station_components(trips: DataFrame) -> DataFrame:
         labels = _lowest_ids_in_reach(links)
         settled.append(labels.where(is_settled))
         open_labels = labels.where(~is_settled)
+        if open_labels.isEmpty():
+            break
         target_labels = open_labels.withColumnRenamed("station", "target")
         alike = links.join(open_labels, "station").join(target_labels, ["target", *_LABELS])
-        links, remaining = materialize_counting(alike.select("station", "target"))
-        if not remaining:
-            break
+        links = materialize(alike.select("station", "target"))
     members = reduce(DataFrame.union, settled).withColumnRenamed("upstream", "component")
     sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
     return members.join(sizes, "component").select("station", "component", "component_size")
@@ -53,6 +53,6 @@ def _lowest_ids_in_reach(links: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_CHECK):
             offers = labels.join(both_ways, "station").groupBy("target")
             labels = offers.agg(*updates).withColumnRenamed("target", "station")
-        labels, changes = materialize_counting(labels, "changed")
-        if not changes:
+        labels = materialize(labels)
+        if labels.where("changed").isEmpty():
             return labels.drop("changed")

@@ -7,7 +7,7 @@ from spokewise.domains import ROUTE
 from spokewise.functions.codes import is_round_trip
 from spokewise.functions.measures import quotient
 from spokewise.operators.durations import route_medians
-from spokewise.storage.scratch import materialize, materialize_counting
+from spokewise.storage.scratch import materialize
 
 
 def fastest_connections(trips: DataFrame, min_seconds: int = 60, min_trips: int = 3) -> DataFrame:
@@ -29,12 +29,11 @@ def fastest_connections(trips: DataFrame, min_seconds: int = 60, min_trips: int
     best = medians.select(*ROUTE, packed.alias("cost"), F.lit(True).alias("improved"))
     improved = ~F.min(cost).eqNullSafe(F.min("held"))
     contest = [F.min(cost).alias("cost"), improved.alias("improved")]
-    improvements = legs
-    while improvements:
-        longer = _extend(best.where("improved"), best.where(cost % base == 1))
+    while not (frontier := best.where("improved")).isEmpty():
+        longer = _extend(frontier, best.where(cost % base == 1))
         holders = best.select(*ROUTE, cost, cost.alias("held"))
         rivals = holders.unionByName(longer, allowMissingColumns=True).groupBy(*ROUTE)
-        best, improvements = materialize_counting(rivals.agg(*contest), "improved")
+        best = materialize(rivals.agg(*contest))
     unpacked = quotient(cost, base).alias("best_seconds"), (cost % base).cast("int").alias("legs")
     return best.select(*ROUTE, *unpacked)
 

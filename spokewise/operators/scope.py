@@ -1,6 +1,8 @@
 """Narrow trips to a district, a season or a segment. All go by the trip's departure."""
 
 from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +41,9 @@ def segment_trips(trips: DataFrame, segments: Mapping[str, int], endpoint: str)
     """
     other_end = "origin" if endpoint == "destination" else "destination"
     wanted = F.map_from_arrays(F.lit(list(segments)), F.lit(list(segments.values())))
-    coded = trips.select(
+    # Testing the trips before they are multiplied lets a test on a stored column reach the scan.
+    in_any = reduce(or_, (code_of(dimension) == code for dimension, code in segments.items()))
+    coded = trips.where(in_any).select(
         each_code(segments),
         station_at(endpoint).alias("station"),
         "user_day_code",

@@ -7,7 +7,7 @@ from spokewise.functions.codes import code_of
 from spokewise.operators.counts import add_up, count_trips
 from spokewise.sources.folder import taken_lines
 from spokewise.sources.records import parse_trips
-from spokewise.storage.scratch import materialize_counting
+from spokewise.storage.scratch import materialize
 from spokewise.storage.table import StoredTable
 
 _KEYS = ("month", "start_station", "user_type", "age_range")
@@ -39,8 +39,8 @@ class MonthlyTotals:
         version = self._totals.version
         counted = self._ledger.read().where(F.col("counted_in") <= version)
         delivered = taken_lines(lines).select("file_path").distinct()
-        new_files, found = materialize_counting(delivered.join(counted, "file_path", "left_anti"))
-        if not found:
+        new_files = materialize(delivered.join(counted, "file_path", "left_anti"))
+        if new_files.isEmpty():
             return
         trips = parse_trips(lines.join(new_files, "file_path", "left_semi"))
         dated = trips.withColumn("month", code_of("month"))

@@ -8,21 +8,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Each state partition costs several checkpoint files per batch, so small state gets few of them.
-SMALL_STATE = 4
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """Streams that are ready to start, and the way to read what they have produced so far.
 
-    Started again on the same output folder, a job resumes where it stopped.
+    Started again on the same output folder, a job resumes where it stopped. Each partition of the
+    state store costs several checkpoint files per batch, so a job with `small_state` gets few.
     """
 
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
-    state_partitions: int | None = None
+    small_state: bool = False
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the result."""
@@ -42,7 +40,8 @@ class StreamJob:
     def _start(self, **trigger: bool | str) -> list[StreamingQuery]:
         # A stream copies the session's settings as it starts, so the change need not outlast that.
         usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        few = max(4, self.spark.sparkContext.defaultParallelism // 32)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, few if self.small_state else usual)
         try:
             return [writer.trigger(**trigger).start() for writer in self.writers]
         finally:

@@ -16,7 +16,7 @@ from spokewise.operators.scope import scope_trips
 from spokewise.operators.stations import both_ends
 from spokewise.sources.records import parse_trips
 from spokewise.storage.table import StoredTable
-from spokewise.streaming.job import SMALL_STATE, StreamJob, for_each_batch
+from spokewise.streaming.job import StreamJob, for_each_batch
 
 _WINNERS_SCHEMA = "endpoint string, weekday int, station bigint, trips bigint"
 _SEEN_SCHEMA = "record_id bigint, start_station bigint, hour_start timestamp_ntz, day date"
@@ -55,7 +55,7 @@ def top_stations(
         return reduce(DataFrame.union, weeks)
 
     writer = for_each_batch(counts, table.path, absorb, "complete")
-    return StreamJob(spark, [writer], every_weekday, SMALL_STATE)
+    return StreamJob(spark, [writer], every_weekday, small_state=True)
 
 
 def hourly_departures(feed: DataFrame, output: str) -> StreamJob:
@@ -100,4 +100,4 @@ def district_daily(feed: DataFrame, output: str, district_stations: DataFrame) -
         by_district.replace(add_up(listed, "month", "district", "trip_date", **leader), months)
 
     writer = for_each_batch(count_trips(departures, *keys), by_district.path, absorb, "update")
-    return StreamJob(spark, [writer], lambda: by_district.read().drop("month"), SMALL_STATE)
+    return StreamJob(spark, [writer], lambda: by_district.read().drop("month"), small_state=True)

@@ -8,7 +8,7 @@ from spokewise.functions.clock import day_of
 from spokewise.functions.codes import each_code
 from spokewise.operators.counts import count_trips
 from spokewise.storage.table import StoredTable
-from spokewise.streaming.job import SMALL_STATE, StreamJob, for_each_batch
+from spokewise.streaming.job import StreamJob, for_each_batch
 
 _TOTALS_SCHEMA = (
     "dimension string, code int, trips bigint, mean_seconds double, mean_minutes double"
@@ -27,7 +27,7 @@ def usage_totals(feed: DataFrame, output: str) -> StreamJob:
     mean = F.avg("travel_seconds")
     totals = count_trips(coded, "dimension", "code", mean_seconds=mean, mean_minutes=mean / 60)
     writer = for_each_batch(totals, table.path, table.replace, "complete")
-    return StreamJob(spark, [writer], table.read, SMALL_STATE)
+    return StreamJob(spark, [writer], table.read, small_state=True)
 
 
 def sliding_duration(
@@ -51,4 +51,4 @@ def sliding_duration(
         table.merge(changed, fullest)
 
     writer = for_each_batch(windows.drop("window"), table.path, absorb, "update")
-    return StreamJob(spark, [writer], lambda: table.read().drop("month"), SMALL_STATE)
+    return StreamJob(spark, [writer], lambda: table.read().drop("month"), small_state=True)

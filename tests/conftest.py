@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, far from the logs' offsets: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
+        # Hundreds of tiny jobs gain nothing from large memory pages.
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)

@@ -68,6 +68,12 @@ def test_each_line_gets_its_first_defect(spark):
     assert [(row.raw_line, row.defect) for row in decoded.collect()] == DEFECTS
 
 
+def test_a_line_cut_off_anywhere_is_not_json(spark):
+    whole = line(tags=[1, [2]], remark='a "b" ] }')
+    stumps = lines_table(spark, [whole[:length] for length in range(1, len(whole))])
+    assert rows_of(decode_lines(stumps).select("defect").distinct()) == [("not_json",)]
+
+
 def test_quoted_and_plain_station_ids_are_the_same(spark):
     parsed = parse_trips(lines_table(spark, [line(idunplug_station="64"), SOUND]))
     assert rows_of(parsed.select(*TRIP_COLUMNS)) == [(4, "a", 64, 10, date(2019, 3, 4), 600, 1)] * 2

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from spokewise.storage.files import Folder
-from spokewise.storage.scratch import materialize_counting, scratch_folder
+from spokewise.storage.scratch import materialize, scratch_folder
 from spokewise.storage.table import StoredTable, superseded_folders
 from tests.compare import rows_of
 
@@ -93,8 +93,8 @@ def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_configured_shared_folder(spark):
-    rows, even = materialize_counting(spark.range(5).selectExpr("id % 2 = 0 AS even"), "even")
-    assert (rows.count(), even) == (5, 3)
+    rows = materialize(spark.range(5))
+    assert rows.count() == 5
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
 
 
