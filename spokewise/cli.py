@@ -20,7 +20,7 @@ from spokewise.session import build_session
 from spokewise.sources.feed import watch_feed
 from spokewise.sources.folder import read_lines, read_numbered_lines, watch_lines
 from spokewise.sources.tables import read_table
-from spokewise.storage.table import FORMAT_OPTIONS, superseded_folders
+from spokewise.storage.table import FORMAT_OPTIONS, StoredTable, superseded_folders
 from spokewise.streaming import delays, onward, records, sessions, stations, usage
 
 FEED_JOBS = {
@@ -45,8 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     except (OSError, AnalysisException, SparkRuntimeException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if result is not None and args.show:
-        result.show(args.show, truncate=100)
+    if result is not None and args.rows:
+        result.show(args.rows, truncate=100)
 
 
 def station_list(text: str) -> list[int]:
@@ -156,6 +156,11 @@ def _queries(_args: Namespace) -> None:
         print(f"{name:32}{query.__doc__}")
 
 
+def _show(args: Namespace) -> DataFrame:
+    """print the current rows of a stored table"""
+    return StoredTable.open(build_session(), args.table).read()
+
+
 def _superseded(args: Namespace) -> None:
     """list the folders of a stored table that a retention job may remove"""
     for folder in superseded_folders(build_session(), args.table):
@@ -169,7 +174,7 @@ def _settings(args: Namespace) -> ReportSettings:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spokewise", description=__doc__)
-    parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
+    parser.add_argument("--rows", type=int, default=100, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
@@ -202,6 +207,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("data_dir", help="the folder that holds the input tables")
     query.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
     command("queries", _queries)
+    command("show", _show).add_argument("table", help="such as OUTPUT/report")
     command("superseded", _superseded).add_argument("table", help="such as OUTPUT/report")
     return parser
 

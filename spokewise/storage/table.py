@@ -50,17 +50,26 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._format = file_format
+        self._layout = {"schema": schema, "partition_by": partition_by, "file_format": file_format}
         self._own_writes: set[str] = set()
         self._superseded_at: dict[str, float] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """A table that some job has written, with the layout that it was last written in."""
+        listing = _latest_listing(Folder(spark, path))
+        if not listing["version"]:
+            raise FileNotFoundError(f"No table has been written to {path}")
+        return cls(spark, path, **listing["layout"])
+
     @property
     def version(self) -> int:
         """The number of writes that have been completed."""
-        return current_folders(self._folder)[0]
+        return _latest_listing(self._folder)["version"]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. A table never written is empty."""
-        _, folders = current_folders(self._folder)
+        folders = _latest_listing(self._folder)["folders"]
         wanted = folders.keys() if partitions is None else folders.keys() & partitions
         if not wanted:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
@@ -78,18 +87,17 @@ class StoredTable:
         """Make `rows` the content of the table, or of just the given partitions."""
         if partitions is not None and not partitions:
             return
-        version, folders = current_folders(self._folder)
+        latest = _latest_listing(self._folder)
+        version, folders = latest["version"] + 1, latest["folders"]
         untouched = set() if partitions is None else folders.keys() - partitions
-        name = f"version={version + 1:08d}-{uuid4().hex[:8]}"
+        name = f"version={version:08d}-{uuid4().hex[:8]}"
         written = self._write(rows, name)
         self._own_writes |= {name, *written.values()}
         if strays := untouched & written.keys():
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
         content = {key: folders[key] for key in untouched} | written
-        self._folder.publish_text(
-            f"_current/{version + 1:08d}.json",
-            json.dumps({"version": version + 1, "folders": content}, sort_keys=True),
-        )
+        listing = {"version": version, "layout": self._layout, "folders": content}
+        self._folder.publish_text(f"_current/{version:08d}.json", json.dumps(listing))
         self._remove_own_superseded_writes(content.values())
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
@@ -127,23 +135,14 @@ class StoredTable:
                 del self._superseded_at[name]
 
 
-def current_folders(table: Folder) -> tuple[int, dict[str, str]]:
-    """A table's version, and the folder that holds each of its partitions."""
-    latest = table.last("_current/*.json")
-    if latest is None:
-        return 0, {}
-    listing = json.loads(table.read_text(latest))
-    return listing["version"], listing["folders"]
-
-
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of the table at `path` that hold none of its current rows.
 
     A write that is under way, or failed last, is left out until a later one completes.
     """
     table = Folder(spark, path)
-    version, folders = current_folders(table)
-    in_use = _with_parents(folders.values())
+    latest = _latest_listing(table)
+    version, in_use = latest["version"], _with_parents(latest["folders"].values())
     superseded = []
     for write in table.glob("version=*"):
         if write in in_use:
@@ -153,5 +152,11 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path.rstrip('/')}/{folder}" for folder in superseded]
 
 
+def _latest_listing(table: Folder) -> dict:
+    """A table's `version`, its `layout`, and the `folders` that hold its partitions."""
+    latest = table.last("_current/*.json")
+    return json.loads(table.read_text(latest)) if latest else {"version": 0, "folders": {}}
+
+
 def _with_parents(folders: Collection[str]) -> set[str]:
     return {*folders, *(folder.partition("/")[0] for folder in folders)}

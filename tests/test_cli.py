@@ -49,6 +49,11 @@ def test_a_feed_job_and_its_superseded_folders(run, tmp_path):
     assert "version=00000001-" in run(f"superseded {tmp_path}/out/usage_totals")
 
 
+def test_a_stored_table_can_be_read_without_knowing_its_layout(run, tmp_path):
+    run("charts IN OUT --format json")
+    assert "|user_type_duration|1|570.0|" in run(f"show {tmp_path}/out/charts")
+
+
 def test_a_query_can_be_saved(run, sample_dir, tmp_path):
     assert "|12|true|" in run(f"query year_coverage {sample_dir} --save OUT")
     assert pq.read_table(tmp_path / "out").to_pylist() == [{"months": 12, "is_full_year": True}]
@@ -63,7 +68,11 @@ def test_bad_settings_end_with_a_usage_error(run, tmp_path, options):
 
 @pytest.mark.parametrize(
     ("command", "complaint"),
-    [("report IN OUT --strict", "b.json"), ("load /no/such/folder OUT", "does not exist")],
+    [
+        ("report IN OUT --strict", "b.json"),
+        ("load /no/such/folder OUT", "does not exist"),
+        ("show OUT", "No table has been written"),
+    ],
 )
 def test_bad_input_ends_with_a_short_message(run, capsys, command, complaint):
     with pytest.raises(SystemExit, match="1"):

@@ -12,6 +12,7 @@ from spokewise.plans.charts import run_charts
 from spokewise.plans.report import build_report, files_table, run_report
 from spokewise.plans.requests import run_requested_reports
 from spokewise.plans.summary import ReportSettings
+from spokewise.storage.table import StoredTable
 from tests.builders import BROKEN_LINE, EDGE_TRIPS, line, table, trip, trips, write_files
 from tests.compare import rows_of
 
@@ -59,11 +60,11 @@ def test_all_eleven_answers_survive_each_format(spark, folder, tmp_path, file_fo
 
 def test_a_rerun_replaces_the_report_but_a_failed_one_does_not(spark, folder, tmp_path):
     output = str(tmp_path / "out")
-    first = run_report(spark, folder, output)
+    first = answers(run_report(spark, folder, output))
     write_files(tmp_path / "in", {"d.json": [line(trip(user_type=7)), BROKEN_LINE]})
     with pytest.raises(Exception, match="Invalid trip line"):
         run_report(spark, folder, output, strict=True)
-    assert answers(first)["trips_by_user_type"] == EXPECTED["trips_by_user_type"]
+    assert answers(StoredTable.open(spark, f"{output}/report").read()) == first
     assert files_table(spark, output).read().count() == 2
     second = answers(run_report(spark, folder, output))
     assert second["trips_by_user_type"] == EXPECTED["trips_by_user_type"] | {7: 1}
