@@ -14,9 +14,11 @@ from spokewise.plans import loads
 from spokewise.plans.charts import run_charts
 from spokewise.plans.reissues import IssuedTrips
 from spokewise.plans.report import files_table, run_report, with_code_labels
+from spokewise.plans.requests import run_requested_reports
 from spokewise.plans.summary import ReportSettings
 from spokewise.plans.totals import MonthlyTotals
 from spokewise.session import build_session
+from spokewise.sources.archive import read_archive
 from spokewise.sources.feed import watch_feed
 from spokewise.sources.folder import read_lines, read_numbered_lines, watch_lines
 from spokewise.sources.tables import read_table
@@ -78,6 +80,16 @@ def _charts(args: Namespace) -> DataFrame:
     return series.sort("chart", "code")
 
 
+def _requests(args: Namespace) -> DataFrame:
+    """write a report on the archive for each row of the request table"""
+    spark = build_session()
+    trips = read_archive(spark, args.data_dir)
+    lists = read_table(spark, args.data_dir, "district_stations")
+    requests = read_table(spark, args.data_dir, "report_requests")
+    reports = run_requested_reports(trips, lists, requests, args.output, args.format)
+    return reports.sort("request_id", "analysis", "code")
+
+
 def _load(args: Namespace) -> DataFrame:
     """load a whole folder into a trip table partitioned by month"""
     return loads.load_folder(build_session(), args.folder, args.output, args.strict)
@@ -123,11 +135,13 @@ def _stream(args: Namespace) -> DataFrame:
     """bring a streaming job up to date, or keep it running"""
     if args.job == "district_daily" and args.data_dir is None:
         raise ValueError("district_daily needs --data-dir for the district lists")
+    if args.job != "top_stations" and args.stations != DEFAULT_STATIONS:
+        raise ValueError("Only top_stations can be narrowed to --stations")
     spark = build_session()
     watch = watch_lines if args.job == "top_stations" else watch_feed
     source = watch(spark, args.folder, args.files_per_batch)
     if args.job == "top_stations":
-        job = stations.top_stations(source, args.output)
+        job = stations.top_stations(source, args.output, _origins(args))
     elif args.job == "district_daily":
         lists = read_table(spark, args.data_dir, "district_stations")
         job = stations.district_daily(source, args.output, lists)
@@ -167,8 +181,12 @@ def _superseded(args: Namespace) -> None:
         print(folder)
 
 
+def _origins(args: Namespace) -> Sequence[int] | None:
+    return None if args.whole_city else args.stations
+
+
 def _settings(args: Namespace) -> ReportSettings:
-    origins = None if args.whole_city else args.stations
+    origins = _origins(args)
     return ReportSettings(origins, args.season, args.monthly, args.assumed_year, args.min_stations)
 
 
@@ -177,53 +195,58 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--rows", type=int, default=100, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, parents=parents)
-        added.set_defaults(run=run)
-        return added
-
-    paths, strict, batches, job = (ArgumentParser(add_help=False) for _ in range(4))
-    paths.add_argument("folder", help="the input folder")
-    paths.add_argument("output", help="a folder of the job's own")
-    strict.add_argument("--strict", action="store_true", help="fail on an invalid line")
-    batches.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
-    job.add_argument("job", choices=["top_stations", "district_daily", *FEED_JOBS])
-
-    command("report", _report, paths, strict, _report_options())
-    command("charts", _charts, paths, strict, _report_options())
-    command("load", _load, paths, strict)
-    command("load-new", _load_new, paths, batches)
-    command("load-sound", _load_sound, paths)
-    command("reissue", _reissue, paths).add_argument(
-        "--issued-at", type=datetime.fromisoformat, help="leave out for the original files"
-    )
-    command("quarantine", _quarantine, paths)
-    command("totals", _totals, paths)
-    stream = command("stream", _stream, job, paths, batches)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
-    stream.add_argument("--data-dir", help="the data folder that holds the district lists")
-    query = command("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="see the command `queries`")
-    query.add_argument("data_dir", help="the folder that holds the input tables")
-    query.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+    def command(name: str, run: Callable, *arguments: ArgumentParser) -> None:
+        commands.add_parser(name, help=run.__doc__, parents=arguments).set_defaults(run=run)
+
+    folder = _argument("folder", help="the input folder")
+    data_dir = _argument("data_dir", help="the folder that holds the input tables")
+    output = _argument("output", help="the folder for the job's tables")
+    table = _argument("table", help="such as OUTPUT/report")
+    strict = _argument("--strict", action="store_true", help="fail on an invalid line")
+    batches = _argument("--files-per-batch", type=int, help="work off a backlog in steps")
+    file_format = _argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+    issued_at = _argument("--issued-at", type=datetime.fromisoformat, help="none for originals")
+    job = _argument("job", choices=["top_stations", "district_daily", *FEED_JOBS])
+    every = _argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    lists = _argument("--data-dir", help="for district_daily: where the district lists are")
+    query = _argument("name", choices=QUERIES, metavar="name", help="see the command `queries`")
+    save = _argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+    report = [
+        _area_arguments(),
+        _argument("--season", choices=SEASON_STARTS, help="keep only this season"),
+        _argument("--monthly", action=BooleanOptionalAction, help="default: for a full year"),
+        _argument("--assumed-year", type=int, help="take weekdays from this year"),
+        _argument("--min-stations", type=int, default=1, help="needed to name a busiest one"),
+    ]
+
+    command("report", _report, folder, output, *report, strict, file_format)
+    command("charts", _charts, folder, output, *report, strict, file_format)
+    command("requests", _requests, data_dir, output, file_format)
+    command("load", _load, folder, output, strict)
+    command("load-new", _load_new, folder, output, batches)
+    command("load-sound", _load_sound, folder, output)
+    command("reissue", _reissue, folder, output, issued_at)
+    command("quarantine", _quarantine, folder, output)
+    command("totals", _totals, folder, output)
+    command("stream", _stream, job, folder, output, batches, every, lists, _area_arguments())
+    command("query", _query, query, data_dir, save)
     command("queries", _queries)
-    command("show", _show).add_argument("table", help="such as OUTPUT/report")
-    command("superseded", _superseded).add_argument("table", help="such as OUTPUT/report")
+    command("show", _show, table)
+    command("superseded", _superseded, table)
     return parser
 
 
-def _report_options() -> ArgumentParser:
-    options = ArgumentParser(add_help=False)
-    area = options.add_mutually_exclusive_group()
-    area.add_argument(
-        "--stations", type=station_list, default=DEFAULT_STATIONS, help="origins, such as 64-91,120"
-    )
+def _argument(name: str, **details) -> ArgumentParser:
+    """One argument, in a form that several commands can share."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(name, **details)
+    return holder
+
+
+def _area_arguments() -> ArgumentParser:
+    holder = ArgumentParser(add_help=False)
+    area = holder.add_mutually_exclusive_group()
+    origins = "the origins to keep from a log folder, such as 64-91,120"
+    area.add_argument("--stations", type=station_list, default=DEFAULT_STATIONS, help=origins)
     area.add_argument("--whole-city", action="store_true", help="keep every origin")
-    options.add_argument("--season", choices=SEASON_STARTS, help="keep only this season")
-    options.add_argument(
-        "--monthly", action=BooleanOptionalAction, help="default: if all twelve months have trips"
-    )
-    options.add_argument("--assumed-year", type=int, help="take weekdays from this year")
-    options.add_argument("--min-stations", type=int, default=1, help="needed to name a busiest")
-    options.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
-    return options
+    return holder

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.domains import RIDER_DAY, ROUTE
+from spokewise.domains import RIDER_DAY, RIDER_GROUP, ROUTE
 from spokewise.functions.codes import each_code, is_round_trip
 from spokewise.operators.counts import add_up, count_trips
 from spokewise.operators.usage import with_hour
@@ -19,8 +19,11 @@ def riders_by_segment(
     trips: DataFrame, dimensions: Sequence[str] = ("age_range", "user_type", "month")
 ) -> DataFrame:
     """Trips, distinct rider-days and their ratio per dimension and observed code."""
-    coded = trips.select(each_code(dimensions), *RIDER_DAY)
-    counts = count_trips(coded, "dimension", "code", rider_days=F.count_distinct(*RIDER_DAY))
+    # Once a rider's day is in one task, it can be told apart in every dimension without a shuffle.
+    days = count_trips(trips, *RIDER_DAY, *RIDER_GROUP).repartition(*RIDER_DAY)
+    coded = days.select(each_code(dimensions), *RIDER_DAY, "trips")
+    per_rider = add_up(coded, "dimension", "code", *RIDER_DAY)
+    counts = add_up(per_rider, "dimension", "code", rider_days=F.count("*"))
     return counts.withColumn("trips_per_rider", F.col("trips") / F.col("rider_days"))
 
 

@@ -33,6 +33,7 @@ def run(spark, tmp_path, capsys):
         ("quarantine IN OUT", "|b.json|2|cutoff|not_json|"),
         ("totals IN OUT", "|3|64|1|4|2|900|450.0|"),
         ("stream top_stations IN OUT", "|origin|0|64|2|"),
+        ("stream top_stations IN OUT --stations 91", "|origin|0|91|1|"),
         ("queries", "trips_by_ageTripsperagerange."),
     ],
 )
@@ -54,6 +55,11 @@ def test_a_stored_table_can_be_read_without_knowing_its_layout(run, tmp_path):
     assert "|user_type_duration|1|570.0|" in run(f"show {tmp_path}/out/charts")
 
 
+def test_requested_reports_are_written_to_the_output(run, odd_dir, tmp_path):
+    assert "|1|refused|0|" in run(f"--rows 500 requests {odd_dir} OUT --format csv")
+    assert len(list(tmp_path.glob("out/reports/*/request_id=*/*.csv"))) == 28
+
+
 def test_a_query_can_be_saved(run, sample_dir, tmp_path):
     assert "|12|true|" in run(f"query year_coverage {sample_dir} --save OUT")
     assert pq.read_table(tmp_path / "out").to_pylist() == [{"months": 12, "is_full_year": True}]
