@@ -33,6 +33,9 @@ class StoredTable:
     # How long readers have to finish with a version once it is superseded.
     grace_seconds = 3600
 
+    # A partition that has grown in more steps than this is rewritten into large files.
+    max_appends = 32
+
     def __init__(
         self,
         spark: SparkSession,
@@ -75,7 +78,7 @@ class StoredTable:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(1).select(*nulls).where(F.lit(False))
         rows = self._spark.read.load(
-            [f"{self.path}/{folders[key]}" for key in sorted(wanted)],
+            [f"{self.path}/{name}" for key in sorted(wanted) for name in folders[key]],
             self._format,
             self._schema,
             basePath=self.path,
@@ -90,15 +93,21 @@ class StoredTable:
         latest = _latest_listing(self._folder)
         version, folders = latest["version"] + 1, latest["folders"]
         untouched = set() if partitions is None else folders.keys() - partitions
-        name = f"version={version:08d}-{uuid4().hex[:8]}"
-        written = self._write(rows, name)
-        self._own_writes |= {name, *written.values()}
+        written = self._write(rows, version)
         if strays := untouched & written.keys():
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
-        content = {key: folders[key] for key in untouched} | written
-        listing = {"version": version, "layout": self._layout, "folders": content}
-        self._folder.publish_text(f"_current/{version:08d}.json", json.dumps(listing))
-        self._remove_own_superseded_writes(content.values())
+        self._publish({key: folders[key] for key in untouched} | written, version)
+
+    def append(self, rows: DataFrame) -> list[str]:
+        """Add `rows`, and return the names of the partitions that they fall in."""
+        latest = _latest_listing(self._folder)
+        version, folders = latest["version"] + 1, latest["folders"]
+        grown = {key: folders.get(key, []) + new for key, new in self._write(rows, version).items()}
+        self._publish(folders | grown, version)
+        crowded = [key for key, names in grown.items() if len(names) > self.max_appends]
+        if crowded:
+            self.replace(self.read(crowded), crowded)
+        return list(grown)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Rewrite the partitions that `rows` fall in, and return their names.
@@ -114,21 +123,26 @@ class StoredTable:
         keys = rows.select(F.col(self._partition_by).cast("string")).distinct()
         return [key for (key,) in keys.collect()]
 
-    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, version: int) -> dict[str, list[str]]:
+        name = f"version={version:08d}-{uuid4().hex[:8]}"
         columns = [self._partition_by] if self._partition_by else []
         # Rebalancing joins small partitions into few files and spreads a hot one over many tasks.
         sized = rows.select(*self._schema.names).hint("rebalance", *columns)
         sized.write.partitionBy(*columns).save(
             f"{self.path}/{name}", self._format, **FORMAT_OPTIONS[self._format]
         )
+        self._own_writes.add(name)
         if not columns:
-            return {"": name}
-        folders = self._folder.glob(f"{name}/{self._partition_by}=*")
-        return {unquote(folder.rpartition("=")[2]): folder for folder in folders}
+            return {"": [name]}
+        subfolders = self._folder.glob(f"{name}/{self._partition_by}=*")
+        self._own_writes.update(subfolders)
+        return {unquote(subfolder.rpartition("=")[2]): [subfolder] for subfolder in subfolders}
 
-    def _remove_own_superseded_writes(self, current: Collection[str]) -> None:
+    def _publish(self, folders: dict[str, list[str]], version: int) -> None:
+        listing = {"version": version, "layout": self._layout, "folders": folders}
+        self._folder.publish_text(f"_current/{version:08d}.json", json.dumps(listing))
         now = time.monotonic()
-        for name in self._own_writes - _with_parents(current):
+        for name in self._own_writes - _in_use(listing):
             if now - self._superseded_at.setdefault(name, now) >= self.grace_seconds:
                 self._folder.remove(name)
                 self._own_writes.remove(name)
@@ -142,21 +156,22 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """
     table = Folder(spark, path)
     latest = _latest_listing(table)
-    version, in_use = latest["version"], _with_parents(latest["folders"].values())
-    superseded = []
+    in_use, superseded = _in_use(latest), []
     for write in table.glob("version=*"):
         if write in in_use:
-            superseded += [folder for folder in table.glob(f"{write}/*=*") if folder not in in_use]
-        elif write < f"version={version + 1:08d}":
+            superseded += [name for name in table.glob(f"{write}/*=*") if name not in in_use]
+        elif write < f"version={latest['version'] + 1:08d}":
             superseded.append(write)
-    return [f"{path.rstrip('/')}/{folder}" for folder in superseded]
+    return [f"{path.rstrip('/')}/{name}" for name in superseded]
 
 
 def _latest_listing(table: Folder) -> dict:
-    """A table's `version`, its `layout`, and the `folders` that hold its partitions."""
+    """A table's `version`, its `layout`, and the `folders` that hold each of its partitions."""
     latest = table.last("_current/*.json")
     return json.loads(table.read_text(latest)) if latest else {"version": 0, "folders": {}}
 
 
-def _with_parents(folders: Collection[str]) -> set[str]:
-    return {*folders, *(folder.partition("/")[0] for folder in folders)}
+def _in_use(listing: dict) -> set[str]:
+    """The folders that a listing names, and those that they lie in."""
+    names = {name for folders in listing["folders"].values() for name in folders}
+    return names | {name.partition("/")[0] for name in names}

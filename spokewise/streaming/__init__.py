@@ -2,7 +2,7 @@
 
 Their results do not depend on how the input is batched or ordered, and a message counts however
 late it is, so none uses a watermark. Counts per code, station or time window live in Spark's state
-store. Whatever grows with the number of trips lives in partitioned tables instead: a batch is
-merged into the partitions that it touches, and only their results are computed again. Merging a
-batch twice changes nothing, which makes it safe to stop a job anywhere.
+store. Whatever grows with the number of trips lives in partitioned tables instead: a batch is added
+to the partitions that it touches, and only their results are computed again. Those results ignore
+repeats, so a batch that is replayed after a stop changes nothing.
 """

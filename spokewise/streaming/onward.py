@@ -32,7 +32,7 @@ def onward_trips(feed: DataFrame, output: str, max_wait_seconds: int = 600) -> S
     pairs = StoredTable(spark, f"{output}/onward_pairs", _PAIRS_SCHEMA, "bucket")
 
     def absorb(batch: DataFrame) -> None:
-        days = visits.merge(batch, DataFrame.distinct)
+        days = visits.append(batch.distinct())
         pairs.replace(_pairs(visits.read(days), max_wait_seconds), days)
 
     def shortest_waits() -> DataFrame:
@@ -69,17 +69,28 @@ def _visits(feed: DataFrame, max_wait_seconds: int) -> DataFrame:
 
 
 def _pairs(visits: DataFrame, max_wait_seconds: int) -> DataFrame:
-    dockings = visits.where("docks").withColumnsRenamed(
-        {"record_id": "first_record", "micros": "docked"}
-    )
-    departures = visits.where(~F.col("docks")).withColumnsRenamed(
-        {"record_id": "next_record", "micros": "departed"}
+    """Match distinct instants first, and only then look up the records behind them.
+
+    However many records share an instant, no two are compared unless the wait between them fits.
+    """
+    place = ["bucket", "slot", "station", "user_day_code"]
+    dockings, departures = (
+        visits.where(side).selectExpr(*place, f"micros AS {instant}", f"record_id AS {record}")
+        for side, instant, record in (
+            ("docks", "docked", "first_record"),
+            ("NOT docks", "departed", "next_record"),
+        )
     )
     wait = F.col("departed") - F.col("docked")
     return (
-        dockings.join(departures, ["bucket", "slot", "station", "user_day_code"])
-        .where(F.col("first_record") != F.col("next_record"))
+        dockings.drop("first_record")
+        .distinct()
+        .join(departures.drop("next_record").distinct(), place)
         .where(wait.between(0, max_wait_seconds * MICROS_PER_SECOND))
+        .join(dockings, [*place, "docked"])
+        .distinct()
+        .join(departures, [*place, "departed"])
+        .where(F.col("first_record") != F.col("next_record"))
         .groupBy("bucket", "first_record", "next_record")
         .agg(F.floor(F.min(wait) / MICROS_PER_SECOND).alias("gap_seconds"))
     )

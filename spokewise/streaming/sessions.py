@@ -28,8 +28,8 @@ def rider_sessions(feed: DataFrame, output: str, gap_seconds: int = 1800) -> Str
     dated = usable.withColumn("day", day_of(F.col("departed_at")))
 
     def absorb(batch: DataFrame) -> None:
-        days = departures.merge(batch, DataFrame.distinct)
-        sessions.replace(_daily_sessions(departures.read(days), gap_seconds), days)
+        days = departures.append(batch.distinct())
+        sessions.replace(_daily_sessions(departures.read(days).distinct(), gap_seconds), days)
 
     writer = for_each_batch(dated, sessions.path, absorb)
     return StreamJob(spark, [writer], lambda: _across_midnight(sessions.read(), gap_seconds))

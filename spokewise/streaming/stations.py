@@ -72,8 +72,9 @@ def hourly_departures(feed: DataFrame, output: str) -> StreamJob:
     ).dropna()
 
     def absorb(batch: DataFrame) -> None:
-        days = seen.merge(batch, DataFrame.distinct)
-        hourly.replace(count_trips(seen.read(days), "day", "start_station", "hour_start"), days)
+        days = seen.append(batch.distinct())
+        records = seen.read(days).distinct()
+        hourly.replace(count_trips(records, "day", "start_station", "hour_start"), days)
 
     writer = for_each_batch(departures, hourly.path, absorb)
     return StreamJob(spark, [writer], lambda: hourly.read().drop("day"))

@@ -45,6 +45,16 @@ def test_merging_sees_only_the_touched_partitions(spark, stored):
     assert rows_of(stored.read()) == [("a", 10), ("a", 50), ("b=/ ñ", 2), ("c", 3), ("d", 60)]
 
 
+def test_appending_keeps_the_stored_files_until_there_are_too_many(spark, stored):
+    stored.max_appends = 2
+    (first_file,) = stored.read(["a"]).inputFiles()
+    assert stored.append(values(spark, "('a', 1)")) == ["a"]
+    assert first_file in stored.read(["a"]).inputFiles()
+    assert sorted(stored.append(values(spark, "('a', 5), ('d', 6)"))) == ["a", "d"]
+    assert len(stored.read(["a"]).inputFiles()) == 1
+    assert rows_of(stored.read(["a", "c"])) == [("a", 1), ("a", 1), ("a", 5), ("c", 3)]
+
+
 def test_rows_cannot_displace_a_partition_that_is_not_being_replaced(spark, stored):
     with pytest.raises(ValueError, match="outside the partitions"):
         stored.replace(values(spark, "('c', 9)"), ["a"])

@@ -134,6 +134,13 @@ def test_onward_trips_pair_up_across_batches_and_days(run):
     assert run(onward.onward_trips, corrected) == [(1, 2, 90), (1, 5, 0)]
 
 
+def test_a_flood_of_equal_round_trips_is_not_compared_pair_by_pair(run):
+    copies = range(100_000)
+    flood = [message(n, n, "2020-12-14 08:00", start=10, seconds=60) for n in copies]
+    follower = message(-1, -1, "2020-12-14 08:02", start=10)
+    assert run(onward.onward_trips, [*flood, follower]) == [(n, -1, 60) for n in copies]
+
+
 def test_late_and_unusable_messages_are_set_aside_once(spark, run, tmp_path):
     departures = ["11:50:00.5", "11:50", "10:50", "10:49:59.5"]
     timed = [message(n, n, f"2020-12-20 {time}") for n, time in enumerate(departures)]
