@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.codes import each_code, station_at
+from spokewise.functions.codes import code_of, each_code, station_at
 from spokewise.functions.dates import require_season, season_of
 
 
