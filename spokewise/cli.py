@@ -22,6 +22,7 @@ from spokewise.sources.archive import read_archive
 from spokewise.sources.feed import watch_feed
 from spokewise.sources.folder import read_lines, read_numbered_lines, watch_lines
 from spokewise.sources.tables import read_table
+from spokewise.storage.scratch import temporary_scratch
 from spokewise.storage.table import FORMAT_OPTIONS, StoredTable, superseded_folders
 from spokewise.streaming import delays, onward, records, sessions, stations, usage
 
@@ -42,13 +43,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        result = args.run(args)
+        with temporary_scratch():
+            result = args.run(args)
+            if result is not None and args.rows:
+                result.show(args.rows, truncate=100)
     except ValueError as error:
         parser.error(str(error))
     except (OSError, AnalysisException, SparkRuntimeException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if result is not None and args.rows:
-        result.show(args.rows, truncate=100)
 
 
 def station_list(text: str) -> list[int]:

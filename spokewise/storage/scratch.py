@@ -1,18 +1,36 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.storage.files import Folder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in this application's folder under `spark.checkpoint.dir`.
 
-    Results are read from there lazily, so the folder is needed until the application ends.
+    Results are read from there lazily, so it is kept unless made inside `temporary_scratch`.
     """
-    application = f"spokewise-{spark.sparkContext.applicationId}"
-    return f"{_shared_root(spark).rstrip('/')}/{application}/{purpose}-{uuid4().hex}"
+    parent = f"{_shared_root(spark).rstrip('/')}/spokewise-{spark.sparkContext.applicationId}"
+    name = f"{purpose}-{uuid4().hex}"
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(Folder(spark, parent).remove, name)
+    return f"{parent}/{name}"
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside. Use or save any results before that."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ from spokewise.storage.scratch import materialize
 from tests.builders import line, table, write_files
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
+
+# These fill a lookup table from a scan of their own as they are built. The others are fully lazy.
+WITH_A_FIRST_PASS = ("route_duration_outliers", "stratified_trip_sample")
+
 UNWANTED = ("Python", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
@@ -38,7 +42,13 @@ def executed_steps(result):
 
 @pytest.mark.parametrize("name", ANALYSES)
 def test_an_analysis_scans_once_and_stays_in_the_jvm(spark, sample_dir, name):
-    steps = executed_steps(QUERIES[name](spark, sample_dir))
+    spark.sparkContext.setJobGroup(f"building {name}", "")
+    result = QUERIES[name](spark, sample_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    early_jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"building {name}")
+    assert bool(early_jobs) == (name in WITH_A_FIRST_PASS)
+
+    steps = executed_steps(result)
     scans = [step for step in steps if step.startswith("FileScan") and "travel_seconds#" in step]
     assert len(scans) == 1
     assert not [step for step in steps if any(word in step.split()[0] for word in UNWANTED)]

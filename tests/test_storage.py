@@ -2,11 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from spokewise.storage.files import Folder
-from spokewise.storage.scratch import materialize, scratch_folder
+from spokewise.storage.scratch import materialize, scratch_folder, temporary_scratch
 from spokewise.storage.table import StoredTable, superseded_folders
 from tests.compare import rows_of
 
@@ -108,6 +109,18 @@ def test_scratch_tables_lie_in_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
 
 
+def test_only_the_scratch_tables_made_inside_the_block_are_removed(spark):
+    def new_table():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path).parent
+
+    before = new_table()
+    with temporary_scratch():
+        inside = new_table()
+        assert inside.exists()
+    after = new_table()
+    assert [table.exists() for table in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="1", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
