@@ -50,6 +50,16 @@ def test_a_feed_job_and_its_superseded_folders(run, tmp_path):
     assert "version=00000001-" in run(f"superseded {tmp_path}/out/usage_totals")
 
 
+def test_the_district_stream_needs_the_district_lists(run, odd_dir, tmp_path):
+    (tmp_path / "feed").mkdir()
+    messages = arrow_table("trip_feed", [message(1, 1, "2020-12-14")])
+    pq.write_table(messages, tmp_path / "feed" / "1.parquet")
+    command = f"stream district_daily {tmp_path}/feed OUT"
+    with pytest.raises(SystemExit, match="2"):
+        run(command)
+    assert "|Cañavela|2020-12-14|1|64|1|" in run(f"{command} --data-dir {odd_dir}")
+
+
 def test_a_stored_table_can_be_read_without_knowing_its_layout(run, tmp_path):
     run("charts IN OUT --format json")
     assert "|user_type_duration|1|570.0|" in run(f"show {tmp_path}/out/charts")
