@@ -20,6 +20,12 @@ class Folder:
         """The folder's absolute path as spelt in a URL, with a closing slash."""
         return self._root.toUri().getRawPath().rstrip("/") + "/"
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The path by which any program can open the folder, or None if only Spark reaches it."""
+        location = self._root.toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def exists(self) -> bool:
         """Whether there is a folder at this location."""
         return self._fs.isDirectory(self._root)
