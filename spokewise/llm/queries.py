@@ -7,11 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm.decontamination import find_contamination
+from spokewise.llm.kneser_ney import fit_ngram_model
 from spokewise.llm.language import fit_languages, identify_languages
+from spokewise.llm.minhash import Likeness
+from spokewise.llm.near_duplicates import group_near_duplicates
 from spokewise.llm.packing import pack_documents
+from spokewise.llm.perplexity import score_documents
+from spokewise.llm.personal_data import find_personal_data, fit_span_model
 from spokewise.llm.repeated_passages import remove_repeated_passages
 from spokewise.llm.tables import read_corpus_table, tokenizer_file
 from spokewise.llm.token_counts import UnigramVocabulary, count_tokens
+from spokewise.llm.toxicity import fit_toxicity, score_toxicity
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, among those that share 85% of their three-word shingles."""
+    return group_near_duplicates(_documents(spark, data_dir), Likeness(shingle_words=3, percent=85))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +62,51 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", _held_out(4), "lang_pred", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a bigram model that is counted on six in seven of them."""
+    docs = _documents(spark, data_dir)
+    model = fit_ngram_model(docs.where(~_held_out(7)))
+    return score_documents(docs, model).select(
+        "doc_id",
+        _held_out(7),
+        "n_tokens",
+        "n_known",
+        F.lit(int(model.tokens[0])).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
+    docs = _documents(spark, data_dir)
+    found = find_personal_data(docs, fit_span_model(docs))
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def count_of(kind: str) -> Column:
+        own = F.filter(certain, lambda span: span.kind == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(found.spans).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with a quarter of the labels held out of learning."""
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~_held_out(4))))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out(4), "score", predicted)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     pieces = pack_documents(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
