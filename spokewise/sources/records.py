@@ -41,14 +41,17 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     `defect` is null for a trip. Otherwise it is 'blank', 'not_json' or the name of the first JSON
     field that is missing, null or of the wrong type.
     """
-    # `from_json` stops after the first value and ignores the rest of the text. Parsed as the first
-    # of two array items, the line has to be exactly one value.
-    as_array = F.concat(F.lit("["), "raw_line", F.lit(",null]"))
+    # `from_json` stops after the first value and ignores the rest of the text. So the line is
+    # parsed as the first of two array items. The second holds the line's own hash, which the line
+    # cannot supply itself by closing the array early.
+    seal = F.xxhash64("raw_line")
+    as_array = F.concat(F.lit("["), "raw_line", F.lit(',{"travel_time":'), seal, F.lit("}]"))
     parsed = lines.withColumn(
         "items", F.from_json(as_array, f"array<struct<{RECORD_SCHEMA}>>", _STANDARD_JSON)
     )
     record = F.get("items", 0)
-    is_object = record.isNotNull() & (F.size("items") == 2) & F.get("items", 1).isNull()
+    is_sealed = (F.size("items") == 2) & F.get("items", 1)["travel_time"].eqNullSafe(seal)
+    is_object = record.isNotNull() & is_sealed
     fields = once(F.struct(is_object.alias("is_object"), *_trip_columns(record)))
     decoded = parsed.withColumn("fields", fields).select(*lines.columns, "fields.*")
     return decoded.withColumn("defect", _defect()).drop("is_object")

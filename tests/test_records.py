@@ -32,6 +32,9 @@ DEFECTS = [
     (f"{SOUND},{SOUND}", "not_json"),
     (f"{SOUND} trailing", "not_json"),
     (f"{SOUND}] trailing", "not_json"),
+    (f"{SOUND},null]", "not_json"),
+    (f"{SOUND},null] x", "not_json"),
+    (f"{SOUND},{SOUND}] x", "not_json"),
     (f"[{SOUND}]", "not_json"),
     (SOUND.replace('"', "'"), "not_json"),
     ("null", "not_json"),
