@@ -33,9 +33,10 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float =
         history = materialize(_iterate(scores, links, damping))
         previous = residual
         scores, residual, total = _best_estimate(history)
-        # A residual that no longer shrinks has reached the limit of floating-point precision.
-        if 2 * damping * residual <= tolerance * (1 - damping) * total or residual >= previous:
+        if 2 * damping * residual <= tolerance * (1 - damping) * total:
             return scores.withColumn("score", F.try_divide("score", F.lit(total)))
+        if residual >= previous:
+            raise RuntimeError(f"PageRank did not converge: rounding errors exceed {tolerance}")
 
 
 def _iterate(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STEPS = 500
+from spokewise.models.logistic import fit_logistic
 
 
 def calibrated_chance(rows: DataFrame, margin: Column, outcome: Column) -> Column:
@@ -15,13 +15,7 @@ def calibrated_chance(rows: DataFrame, margin: Column, outcome: Column) -> Colum
     histogram = rows.groupBy(F.round(margin, 1)).agg(F.count("*"), F.count_if(outcome))
     margins, totals, positives = np.array(sorted(histogram.collect())).T
     design = np.column_stack([np.ones_like(margins), margins])
-    # Steps under this upper bound of the curvature never overshoot. A slight pull towards the
-    # margin as it is keeps the curve finite where the outcomes separate perfectly.
-    curvature = design.T @ (design * totals[:, None]) / 4 + np.eye(2)
-    unchanged = curve = np.array([0.0, 1.0])
-    for _ in range(_STEPS):
-        expected = totals * (1 + np.tanh(design @ curve / 2)) / 2
-        gradient = design.T @ (positives - expected) + unchanged - curve
-        curve = curve + np.linalg.solve(curvature, gradient)
-    intercept, slope = curve.tolist()
+    # A slight pull towards the margin as it is keeps the curve finite where outcomes separate.
+    unchanged = np.array([0.0, 1.0])
+    intercept, slope = fit_logistic(design, positives, totals, unchanged, ridge=1.0).tolist()
     return 1 / (1 + F.exp(-(intercept + slope * margin)))

@@ -57,6 +57,8 @@ def _fit(shapes: DataFrame, clusters: int) -> KMeansModel:
     k_means = KMeans(k=clusters, tol=1e-9, maxIter=_MAX_ITERATIONS, weightCol="stations")
     for seed in range(_STARTS):
         model = k_means.setSeed(seed).setInitSteps(2 + seed).fit(shapes)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means did not converge in {_MAX_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
     raise RuntimeError(f"k-means found no {clusters} non-empty clusters in {_STARTS} starts")

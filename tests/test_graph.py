@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from spokewise.graph import queries
+from spokewise.graph import pagerank, queries
 from spokewise.graph.communities import station_communities
 from spokewise.graph.components import station_components
 from spokewise.graph.connections import fastest_connections
@@ -140,3 +140,10 @@ def test_a_chain_must_be_quicker_to_beat_fewer_legs(spark):
 def test_absurd_durations_add_up_exactly(spark):
     rides = [trip(1, 2, seconds=2**61 + 1), trip(2, 3, seconds=2**61)] * 3
     assert (1, 3, 2**62 + 1, 2) in rows_of(fastest_connections(trips(spark, rides)))
+
+
+def test_pagerank_that_stalls_short_of_its_tolerance_is_an_error(spark, monkeypatch):
+    estimate = pagerank._best_estimate
+    monkeypatch.setattr(pagerank, "_best_estimate", lambda history: (estimate(history)[0], 0.1, 1))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        station_pagerank(trips(spark, [trip(1, 2)]))
