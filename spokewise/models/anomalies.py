@@ -7,7 +7,7 @@ from spokewise.domains import CODES, RIDER_DAY, RIDER_GROUP
 from spokewise.functions.codes import is_among
 from spokewise.functions.dates import hour_as_written
 from spokewise.models.duration import DurationModel, is_plausible
-from spokewise.operators.counts import count_trips, overall
+from spokewise.operators.counts import overall
 from spokewise.storage.scratch import materialize
 
 # The spread of log durations starts from a few trips that scatter this much, so it is never 0.
@@ -18,6 +18,7 @@ _PRIOR_TRIPS = 5
 _FALLBACK_SECONDS = 600
 
 _RIDER = [*RIDER_DAY, "user_type"]
+_SORT = ["kind", "flaws"]
 _MOST_HOT_RIDERS = 10_000
 
 
@@ -36,7 +37,8 @@ def score_anomalies(trips: DataFrame, stations: DataFrame, threshold: float = 7.
     expected = model.predict(trips).withColumnRenamed("predicted_seconds", "expected_seconds")
     excess = F.log(F.greatest("travel_seconds", F.lit(1)) / F.col("expected_seconds"))
     described = expected.withColumns({"excess": excess, "flaws": _flaws()})
-    compared = _with_heavy_use(described.join(_norms(described), ["kind", "flaws"]), trips)
+    tallies = _tallies(described)
+    compared = _with_heavy_use(described.join(_norms(tallies), _SORT), tallies)
 
     off_time = F.when(F.col("excess") < 0, "too_short").otherwise("too_long")
     signs = [
@@ -62,11 +64,26 @@ def _flaws() -> Column:
     return sum(F.shiftleft(test.cast("int"), bit) for bit, test in enumerate(tests))
 
 
-def _norms(described: DataFrame) -> DataFrame:
-    """Per kind of trip and set of flaws: the variance of `excess`, and how rare those flaws are."""
+def _tallies(described: DataFrame) -> DataFrame:
+    """One scan's totals per kind of trip and set of flaws, and per rider's day.
+
+    The days with a single trip, which are most, become just one number of `days` per user type.
+    """
     squares = F.sum(F.when(is_plausible(), F.col("excess") ** 2).otherwise(0))
-    rides = F.count_if(is_plausible())
-    cells = materialize(count_trips(described, "kind", "flaws", squares=squares, rides=rides))
+    counts = described.groupingSets([_SORT, _RIDER], *_SORT, *_RIDER).agg(
+        F.count("*").alias("trips"),
+        squares.alias("squares"),
+        F.count_if(is_plausible()).alias("rides"),
+    )
+    busy_rider = [F.when(F.col("trips") > 1, F.col(name)).alias(name) for name in RIDER_DAY]
+    sums = [F.sum(name).alias(name) for name in ("squares", "rides")]
+    groups = counts.groupBy(*_SORT, *busy_rider, "user_type", "trips")
+    return materialize(groups.agg(F.count("*").alias("days"), *sums))
+
+
+def _norms(tallies: DataFrame) -> DataFrame:
+    """Per kind of trip and set of flaws: the variance of `excess`, and how rare those flaws are."""
+    cells = materialize(tallies.where(F.col("kind").isNotNull()))
     of_kind, with_flaws = Window.partitionBy("kind"), Window.partitionBy("flaws")
     scatter = F.sum("squares").over(of_kind) + _PRIOR_TRIPS * _PRIOR_SPREAD**2
     variance = scatter / (F.sum("rides").over(of_kind) + _PRIOR_TRIPS)
@@ -74,18 +91,20 @@ def _norms(described: DataFrame) -> DataFrame:
     return cells.select("kind", "flaws", variance.alias("variance"), rarity.alias("odd_record"))
 
 
-def _with_heavy_use(rows: DataFrame, trips: DataFrame) -> DataFrame:
+def _with_heavy_use(rows: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add `heavy_use`: how rarely a rider of that type makes as many trips in a day."""
-    days = materialize(count_trips(trips, *_RIDER))
-    histogram = days.groupBy("user_type", "trips").agg(F.count("*").alias("days"))
+    days = tallies.where(F.col("kind").isNull())
+    histogram = days.groupBy("user_type", "trips").agg(F.sum("days").alias("days"))
     of_type = Window.partitionBy("user_type")
     as_busy = F.sum("days").over(of_type.orderBy(F.desc("trips")))
-    rarity = histogram.withColumn("rarity", F.log(F.sum("days").over(of_type) / as_busy))
-    busy = days.where(F.col("trips") > 1).join(materialize(rarity), ["user_type", "trips"])
+    rarity = F.log(F.sum("days").over(of_type) / as_busy)
+    rarities = materialize(histogram.withColumn("rarity", rarity))
+    busy = days.where(F.col("trips") > 1).join(rarities, ["user_type", "trips"])
+    all_trips = overall(rarities, F.sum(F.col("trips") * F.col("days")))
 
     # Only n riders can each have an n-th of all trips, so those are safe to broadcast. Their trips
     # need nothing from the shuffled join, and a salt scatters them instead of piling them up there.
-    is_hot = F.col("trips") * _MOST_HOT_RIDERS >= overall(days, F.sum("trips"))
+    is_hot = F.col("trips") * _MOST_HOT_RIDERS >= all_trips
     hot = F.broadcast(busy.where(is_hot).select(*_RIDER, F.col("rarity").alias("hot_rarity")))
     # The other riders' salt is their type, since Spark would fold a constant out of the join key.
     salt = F.nvl2("hot_rarity", F.spark_partition_id(), "user_type")

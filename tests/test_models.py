@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.models import queries
+from spokewise.models import anomalies, queries
 from spokewise.models.age_shares import estimated_age_shares
 from spokewise.models.anomalies import score_anomalies
+from spokewise.models.calibration import calibrated_chance
 from spokewise.models.clusters import station_usage_clusters
 from spokewise.models.destinations import predict_destination
 from spokewise.models.forecast import forecast_departures
@@ -218,3 +219,27 @@ def test_planted_faults_stand_out_with_their_reasons(spark):
     scored = score_anomalies(trips(spark, ordinary + planted), table(spark, "stations", places))
     flagged = rows_of(scored.where("reason IS NOT NULL").select("user_day_code", "reason"))
     assert flagged == sorted((row["user_day_code"],) * 2 for row in planted)
+
+
+def test_anomaly_scoring_stores_no_day_with_a_single_trip(spark, monkeypatch):
+    stored, store = [], anomalies.materialize
+    monkeypatch.setattr(anomalies, "materialize", lambda rows: stored.append(rows) or store(rows))
+    rows = [trip(rider=f"rider {n}") for n in range(500)] + [trip(rider="busy")] * 3
+    assert score_anomalies(trips(spark, rows), table(spark, "stations", [])).count() == len(rows)
+    assert max(step.count() for step in stored) <= 3
+
+
+def test_calibration_that_has_not_converged_is_an_error(spark, monkeypatch):
+    columns = "id % 2 * 8.0D - 4 AS margin", "id % 8 IN (0, 1, 3, 5) AS yes"
+    rows = spark.range(1000).selectExpr(*columns)
+    chance = calibrated_chance(rows, F.col("margin"), F.col("yes"))
+    assert rows_of(rows.select(F.round(chance, 2)).distinct()) == [(0.25,), (0.75,)]
+    monkeypatch.setattr("spokewise.models.logistic.MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        calibrated_chance(rows, F.col("margin"), F.col("yes"))
+
+
+def test_clustering_that_has_not_converged_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("spokewise.models.clusters._MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        queries.station_usage_clusters(spark, sample_dir)
