@@ -1,6 +1,7 @@
 """A small weighted sample of trips that keeps the rare rider groups."""
 
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from spokewise.functions.measures import quotient
 from spokewise.operators.counts import count_trips, total_within
 from spokewise.storage.scratch import materialize
 
-_CELLS_PER_DRAW = 32
+# Each pass cuts a cell into at most 2^5, until the cells hold about this many trips.
+_BITS_PER_PASS = 5
+_TRIPS_PER_CELL = 16
 
 
 def stratified_sample(
@@ -22,34 +25,55 @@ def stratified_sample(
     in that line are drawn. So the sample depends on `seed` but not on how the table is laid out,
     and a trip that is repeated many times is drawn in proportion.
 
-    The line is never built. A first scan counts the trips per hash cell, which tells the few cells
-    that hold a drawn place. Only their trips are shuffled and ordered after the second scan.
-
     `stratum_trips` is the size of the stratum, and its rows' `weight` adds up to that.
     """
-    content = F.xxhash64(F.lit(seed), *TRIP_COLUMNS)
-    hashed = trips.withColumn("cell", F.pmod(content, size * _CELLS_PER_DRAW))
-    cell = [*strata, "cell"]
+    near_draws = sample_candidates(trips, strata, size, seed)
+    candidates = count_trips(near_draws, *near_draws.columns).withColumn(
+        "before", F.col("before") + _trips_before([*strata, "cell"], ["place", *TRIP_COLUMNS])
+    )
     total = F.col("stratum_trips")
-    drawn = F.least(total, F.lit(size))
-    offset = F.pmod(F.xxhash64(F.lit(seed), *strata), total)
+    weight = total / F.least(total, F.lit(size))
+    weights = F.array_repeat(weight, _draws(strata, size, seed).cast("int"))
+    return candidates.select(*TRIP_COLUMNS, total, F.explode(weights).alias("weight"))
 
-    def draws_among(first: Column) -> Column:
-        return quotient(first * drawn + offset, total)
 
-    draws = draws_among(F.col("before") + F.col("trips")) - draws_among(F.col("before"))
+def sample_candidates(trips: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The few trips around each drawn place, with their `cell` and the number of trips `before` it.
 
-    cells = count_trips(hashed, *cell).withColumns(
-        {"stratum_trips": total_within(*strata), "before": _trips_before(strata, ["cell"])}
-    )
-    chosen = materialize(cells.where(draws > 0).drop("trips"))
+    The line is never built. One scan counts the trips per range of hashes, which tells the cells
+    that hold a drawn place, and a second keeps those cells' trips. While that is still many, the
+    same is done to them with finer cells. Only counts are shuffled on the way, and apart from exact
+    repeats some 16 trips per draw are left, however large the table.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *TRIP_COLUMNS), 1).alias("place")
+    rows = trips.select(*dict.fromkeys([*TRIP_COLUMNS, *strata]), place)
+    columns, bits, known = rows.columns, ceil(log2(size)) + _BITS_PER_PASS, []
+    while True:
+        rows = rows.withColumn("cell", F.shiftright("place", 63 - bits))
+        cells = count_trips(rows, *strata, *known, "cell")
+        if not known:
+            cells = cells.withColumns({"stratum_trips": total_within(*strata), "before": F.lit(0)})
+        before = F.col("before") + _trips_before([*strata, *known], ["cell"])
+        drawn = cells.withColumn("before", before).where(_draws(strata, size, seed) > 0)
+        chosen = materialize(drawn.drop("trips"))
+        rows = rows.select(*columns, "cell").join(chosen, [*strata, "cell"])
+        largest = chosen.agg(F.max("stratum_trips")).first()[0] or 1
+        missing_bits = ceil(log2(largest / _TRIPS_PER_CELL)) - bits
+        if missing_bits <= 0:
+            return rows
+        bits += min(missing_bits, _BITS_PER_PASS)
+        rows, known = materialize(rows), ["stratum_trips", "before"]
 
-    keys = dict.fromkeys([*TRIP_COLUMNS, *chosen.columns])
-    candidates = count_trips(hashed.join(chosen, cell), *keys).withColumn(
-        "before", F.col("before") + _trips_before(cell, [content, *TRIP_COLUMNS])
-    )
-    weights = F.array_repeat(total / drawn, draws.cast("int"))
-    return candidates.select(*TRIP_COLUMNS, total, F.explode(weights).alias("weight"))
+
+def _draws(strata: Sequence[str], size: int, seed: int) -> Column:
+    """How many drawn places fall on a stretch of `trips` that has so many `before` it."""
+    total = F.col("stratum_trips")
+    offset = F.pmod(F.xxhash64(F.lit(seed), *strata), total)
+
+    def draws_among(first: Column) -> Column:
+        return quotient(first * F.least(total, F.lit(size)) + offset, total)
+
+    return draws_among(F.col("before") + F.col("trips")) - draws_among(F.col("before"))
 
 
 def _trips_before(within: Sequence[str], order: Sequence[Column | str]) -> Column:

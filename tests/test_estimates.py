@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.domains import TRIP_COLUMNS
 from spokewise.operators import queries
-from spokewise.operators.sampling import stratified_sample
+from spokewise.operators.sampling import sample_candidates, stratified_sample
 from spokewise.operators.sketches import approx_heavy_routes, approx_station_riders
 from spokewise.plans.queries import approx_rider_rollup
 from spokewise.sources.archive import read_archive
@@ -116,3 +116,15 @@ def test_the_sample_is_fair_to_copies_and_independent_of_the_layout(spark):
     assert quarters == pytest.approx(dict.fromkeys(range(4), 83), abs=25)
     assert rows_of(stratified_sample(trips(spark, rows[::-1]).repartition(7))) == sample
     assert rows_of(stratified_sample(trips(spark, rows), seed=1)) != sample
+
+
+def test_sample_candidates_stay_level_as_the_table_grows(spark, monkeypatch):
+    def archive(count):
+        one = trips(spark, [trip()]).drop("travel_seconds")
+        return one.selectExpr("*", f"explode(sequence(1L, {count})) AS travel_seconds")
+
+    for count in (20_000, 200_000):
+        assert 16 <= sample_candidates(archive(count), ["user_type"], 16, 0).count() < 16 * 20
+    refined = rows_of(stratified_sample(archive(20_000), size=16))
+    monkeypatch.setattr("spokewise.operators.sampling._TRIPS_PER_CELL", 10**6)
+    assert len(refined) == 16 and rows_of(stratified_sample(archive(20_000), size=16)) == refined
