@@ -18,7 +18,7 @@ def peak_bikes_in_use(trips: DataFrame, max_seconds: int = WEEK_SECONDS) -> Data
     departed_at, duration = F.col("departed_at"), F.col("travel_seconds")
     first_hour = hour_start(departed_at)
     hours_touched = F.ceil((seconds_between(first_hour, departed_at) + duration) / 3600).cast("int")
-    pieces = _with_known_end(trips, max_seconds).select(
+    pieces = trips.where(departed_at.isNotNull() & duration.between(1, max_seconds)).select(
         departed_at,
         (departed_at + seconds(duration)).alias("ended_at"),
         first_hour.alias("first_hour"),
@@ -42,18 +42,22 @@ def peak_bikes_in_use(trips: DataFrame, max_seconds: int = WEEK_SECONDS) -> Data
     )
 
 
-def rebalancing_needs(
-    trips: DataFrame, stations: DataFrame, max_seconds: int = WEEK_SECONDS
-) -> DataFrame:
+def rebalancing_needs(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """What each station must start a day with so that it neither runs empty nor fills up.
 
     That is `bikes_needed` and `free_docks_needed`. If the two together exceed its `docks`, no stock
     can last the day and it `needs_van`, which is null where the capacity is unknown.
+
+    Every departure with a station and a time counts. So does every arrival, unless its time is
+    unknown: the duration is missing or negative, or ends after the year 9999.
     """
-    events = _with_known_end(trips, max_seconds).selectExpr(
+    departed_at, duration = F.col("departed_at"), F.col("travel_seconds")
+    time_left = seconds_between(departed_at, F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59'"))
+    ended_at = F.when(duration.between(0, time_left), departed_at + seconds(duration))
+    events = trips.withColumn("ended_at", ended_at).selectExpr(
         """stack(2,
             start_station, departed_at, -1,
-            end_station, departed_at + travel_seconds * INTERVAL 1 SECOND, 1
+            end_station, ended_at, 1
         ) AS (station, at, change)"""
     )
     instants = events.dropna().groupBy("station", day_of(F.col("at")).alias("day"), "at")
@@ -67,8 +71,3 @@ def rebalancing_needs(
     capacities = stations.select(F.col("station_id").alias("station"), "docks").where("docks > 0")
     too_small = F.col("bikes_needed") + F.col("free_docks_needed") > F.col("docks")
     return needs.join(capacities, "station", "left").withColumn("needs_van", too_small)
-
-
-def _with_known_end(trips: DataFrame, max_seconds: int) -> DataFrame:
-    is_timed = F.col("departed_at").isNotNull() & F.col("travel_seconds").between(1, max_seconds)
-    return trips.where(is_timed)
