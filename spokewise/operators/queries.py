@@ -173,7 +173,7 @@ def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and days without any in each calendar month, to spot missing or cut-off files."""
+    """Trips and nearly empty days in each calendar month, to spot missing or cut-off files."""
     return usage.monthly_coverage(_trips(spark, data_dir))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.domains import CHARTED_CODES, CODES
@@ -12,6 +12,12 @@ from spokewise.functions.measures import percent, riding_seconds
 from spokewise.functions.once import once
 from spokewise.operators.counts import add_up, count_trips, fill_codes, overall, total_within
 
+# A day is compared with the same weekday up to this many weeks either side. It is thin below this
+# share of their median, unless that is so low that such a day could be chance.
+_NEARBY_WEEKS = 9
+_THIN_SHARE = 0.1
+_LEAST_USUAL_TRIPS = 4
+
 
 def trip_counts(trips: DataFrame, dimension: str) -> DataFrame:
     """Trips per observed code of `dimension`, undocumented codes included."""
@@ -48,22 +54,30 @@ def year_coverage(trips: DataFrame) -> DataFrame:
     return months.withColumn("is_full_year", F.col("months") == len(CODES["month"]))
 
 
-def monthly_coverage(trips: DataFrame) -> DataFrame:
-    """Every calendar month from the first trip's to the last's: `trips` and `missing_days`.
+def monthly_coverage(trips: DataFrame, max_thin_days: int = 4) -> DataFrame:
+    """Every calendar month from the first trip's to the last's, and whether it is `incomplete`.
 
-    A month whose file is absent or cut short looks like a quiet one in the monthly totals. Its
-    number of days without any trip tells them apart.
+    A month whose file is absent or cut short looks like a quiet one in the monthly totals, and late
+    trips in other files leave it few `missing_days` without any trip. But its days have less than a
+    tenth of the trips usual for their weekday at that time, which a quiet month's do not. It is
+    incomplete if it has more than `max_thin_days` such `thin_days`.
     """
-    month = F.trunc("trip_date", "month").alias("month")
-    observed = add_up(count_trips(trips, "trip_date"), month, active_days=F.count("*"))
-    span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
-    found = F.map_from_entries(F.collect_list(F.struct("month", F.struct("trips", "active_days"))))
-    months = observed.agg(span.alias("span"), found.alias("found"))
-    listed = months.withColumn("month", F.explode("span"))
-    counts = listed.withColumn("found", F.try_element_at("found", "month"))
-    filled = counts.select("month", "found.*").fillna(0)
-    missing_days = F.dayofmonth(F.last_day("month")) - F.col("active_days")
-    return filled.select("month", "trips", missing_days.alias("missing_days"))
+    daily = count_trips(trips, "trip_date")
+    span = F.sequence(F.trunc(F.min("trip_date"), "month"), F.last_day(F.max("trip_date")))
+    one_row = trips.sparkSession.range(1, numPartitions=1).withColumn("span", overall(daily, span))
+    calendar = one_row.select(F.explode("span").alias("trip_date"), F.lit(0).alias("trips"))
+    same_weekday = Window.partitionBy(F.weekday("trip_date")).orderBy("trip_date")
+    nearby = F.collect_list("trips").over(same_weekday.rowsBetween(-_NEARBY_WEEKS, _NEARBY_WEEKS))
+    days = add_up(daily.unionByName(calendar), "trip_date").withColumn("nearby", nearby)
+    usual = F.get(F.sort_array("nearby"), F.shiftright(F.size("nearby"), 1))
+    is_thin = (usual >= _LEAST_USUAL_TRIPS) & (F.col("trips") / _THIN_SHARE < usual)
+    return add_up(
+        days,
+        F.trunc("trip_date", "month").alias("month"),
+        missing_days=F.count_if(F.col("trips") == 0),
+        thin_days=F.count_if(is_thin),
+        incomplete=F.count_if(is_thin) > max_thin_days,
+    )
 
 
 def usage_cube(trips: DataFrame) -> DataFrame:
