@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.graph import communities, components, connections, pagerank
+from spokewise.graph import closures, communities, components, connections, pagerank, transport
 from spokewise.sources.archive import read_archive
+from spokewise.sources.tables import read_table
 
 
 def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +25,15 @@ def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def fastest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest riding time between any two connected stations."""
     return connections.fastest_connections(read_archive(spark, data_dir))
+
+
+def overnight_van_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's bike moves that undo the day's imbalance over the least distance."""
+    stations = read_table(spark, data_dir, "stations")
+    return transport.overnight_van_moves(read_archive(spark, data_dir), stations)
+
+
+def closure_diversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much busier the stations within 500 metres get while a station is closed."""
+    stations = read_table(spark, data_dir, "stations")
+    return closures.closure_diversion(read_archive(spark, data_dir), stations)

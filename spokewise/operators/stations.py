@@ -82,16 +82,18 @@ def station_overview(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def positions(stations: DataFrame) -> DataFrame:
+    """`station`, `east` and `north`, in metres, of the registered stations that have a position."""
+    axes = [F.col(f"{axis}_m").cast("double").alias(axis) for axis in ("east", "north")]
+    return stations.select(F.col("station_id").alias("station"), *axes).dropna()
+
+
 def with_distance(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Add `metres`, the straight line between both stations; null unless both have a position."""
     placed = trips
     for endpoint, column in ENDPOINTS.items():
-        positions = stations.select(
-            F.col("station_id").alias(column),
-            F.col("east_m").cast("double").alias(f"{endpoint}_east"),
-            F.col("north_m").cast("double").alias(f"{endpoint}_north"),
-        )
-        placed = placed.join(positions, column, "left")
+        ends = positions(stations).toDF(column, f"{endpoint}_east", f"{endpoint}_north")
+        placed = placed.join(ends, column, "left")
     east = F.col("destination_east") - F.col("origin_east")
     north = F.col("destination_north") - F.col("origin_north")
     return placed.select(*trips.columns, F.sqrt(east * east + north * north).alias("metres"))

@@ -36,7 +36,11 @@ def station_monthly_trend(trips: DataFrame) -> DataFrame:
 
 def station_idle_spells(trips: DataFrame, min_days: int = 7) -> DataFrame:
     """Likely closures: runs of `min_days` or more without a trip between two active days."""
-    active = both_ends(trips).select("station", "trip_date").distinct()
+    return idle_spells(both_ends(trips).select("station", "trip_date").distinct(), min_days)
+
+
+def idle_spells(active: DataFrame, min_days: int) -> DataFrame:
+    """`station_idle_spells` from a table with one row per `station` and active `trip_date`."""
     last_active = F.lag("trip_date").over(Window.partitionBy("station").orderBy("trip_date"))
     gaps = active.select(
         "station",
