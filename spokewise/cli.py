@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame
@@ -13,14 +13,14 @@ from spokewise.domains import DEFAULT_STATIONS, SEASON_STARTS
 from spokewise.plans import loads
 from spokewise.plans.charts import run_charts
 from spokewise.plans.reissues import IssuedTrips
-from spokewise.plans.report import files_table, run_report, with_code_labels
+from spokewise.plans.report import files_table, run_period_report, run_report, with_code_labels
 from spokewise.plans.requests import run_requested_reports
 from spokewise.plans.summary import ReportSettings
 from spokewise.plans.totals import MonthlyTotals
 from spokewise.session import build_session
 from spokewise.sources.archive import read_archive
 from spokewise.sources.feed import watch_feed
-from spokewise.sources.folder import read_lines, read_numbered_lines, watch_lines
+from spokewise.sources.folder import InputFiles, watch_lines
 from spokewise.sources.tables import read_table
 from spokewise.storage.scratch import temporary_scratch
 from spokewise.storage.table import FORMAT_OPTIONS, StoredTable, superseded_folders
@@ -65,20 +65,41 @@ def station_list(text: str) -> list[int]:
     return ids
 
 
+def month_list(text: str) -> list[date]:
+    """The first days of the months in a list such as `2019-03,2019-07..2020-06`."""
+    months: list[date] = []
+    for item in text.split(","):
+        ends = [datetime.strptime(end, "%Y-%m") for end in item.split("..", 1)]
+        numbers = [12 * end.year + end.month - 1 for end in ends]
+        span = range(numbers[0], numbers[-1] + 1)
+        if not span:
+            raise ValueError(f"The range {item} runs backwards")
+        months += [date(number // 12, number % 12 + 1, 1) for number in span]
+    return months
+
+
 def _report(args: Namespace) -> DataFrame:
-    """write the usage report on a folder of JSON-lines files"""
+    """write the usage report on folders of JSON-lines files"""
     settings, spark = _settings(args), build_session()
-    report = run_report(spark, args.folder, args.output, settings, args.strict, args.format)
+    report = run_report(spark, args.folders, args.output, settings, args.strict, args.format)
     files = files_table(spark, args.output, args.format).read()
-    for file in files.sort("file_path").toLocalIterator():
-        print("Taken in:", file.file_path)
+    for file in files.sort("folder", "file_path").toLocalIterator():
+        folder = f"{file.folder}/" if len(args.folders) > 1 else ""
+        print(f"Taken in: {folder}{file.file_path}")
+    return with_code_labels(report).sort("analysis", "code")
+
+
+def _report_period(args: Namespace) -> DataFrame:
+    """write the usage report on some months of a loaded trip table"""
+    settings, trips = _settings(args), StoredTable.open(build_session(), f"{args.loaded}/trips")
+    report = run_period_report(trips, args.months, args.output, settings, args.format)
     return with_code_labels(report).sort("analysis", "code")
 
 
 def _charts(args: Namespace) -> DataFrame:
     """write the series behind the report's charts"""
     settings, spark = _settings(args), build_session()
-    series = run_charts(spark, args.folder, args.output, settings, args.strict, args.format)
+    series = run_charts(spark, args.folders, args.output, settings, args.strict, args.format)
     return series.sort("chart", "code")
 
 
@@ -94,7 +115,7 @@ def _requests(args: Namespace) -> DataFrame:
 
 def _load(args: Namespace) -> DataFrame:
     """load a whole folder into a trip table partitioned by month"""
-    return loads.load_folder(build_session(), args.folder, args.output, args.strict)
+    return loads.load_folder(build_session(), args.folders, args.output, args.strict)
 
 
 def _load_new(args: Namespace) -> DataFrame:
@@ -104,14 +125,14 @@ def _load_new(args: Namespace) -> DataFrame:
 
 def _load_sound(args: Namespace) -> DataFrame:
     """load only the files that have no invalid line"""
-    lines = read_numbered_lines(build_session(), args.folder)
+    lines = InputFiles.of(build_session(), args.folder).placed_lines()
     return loads.load_sound_files(lines, args.output).sort("loaded", "file_path")
 
 
 def _reissue(args: Namespace) -> DataFrame:
     """replace the trips of each file in a trip table by the folder's issue of it"""
     spark = build_session()
-    table, lines = IssuedTrips(spark, args.output), read_lines(spark, args.folder)
+    table, lines = IssuedTrips(spark, args.output), InputFiles.of(spark, args.folder).lines()
     if args.issued_at is None:
         table.load_originals(lines)
     else:
@@ -122,14 +143,15 @@ def _reissue(args: Namespace) -> DataFrame:
 
 def _quarantine(args: Namespace) -> DataFrame:
     """write the invalid lines of a folder to a table, with place and reason"""
-    return loads.quarantine_lines(read_numbered_lines(build_session(), args.folder), args.output)
+    lines = InputFiles.of(build_session(), args.folder).placed_lines()
+    return loads.quarantine_lines(lines, args.output)
 
 
 def _totals(args: Namespace) -> DataFrame:
     """merge a delivery of files into stored monthly totals"""
     spark = build_session()
     totals = MonthlyTotals(spark, args.output)
-    totals.merge(read_lines(spark, args.folder))
+    totals.merge_files(InputFiles.of(spark, args.folder))
     return totals.read()
 
 
@@ -140,20 +162,15 @@ def _stream(args: Namespace) -> DataFrame:
     if args.job != "top_stations" and args.stations != DEFAULT_STATIONS:
         raise ValueError("Only top_stations can be narrowed to --stations")
     spark = build_session()
-    watch = watch_lines if args.job == "top_stations" else watch_feed
-    source = watch(spark, args.folder, args.files_per_batch)
+    watched = spark, args.folder, args.files_per_batch
     if args.job == "top_stations":
-        job = stations.top_stations(source, args.output, _origins(args))
+        job = stations.top_stations(watch_lines(*watched, args.output), args.output, _origins(args))
     elif args.job == "district_daily":
         lists = read_table(spark, args.data_dir, "district_stations")
-        job = stations.district_daily(source, args.output, lists)
+        job = stations.district_daily(watch_feed(*watched), args.output, lists)
     else:
-        job = FEED_JOBS[args.job](source, args.output)
-    if args.every is None:
-        return job.catch_up()
-    job.start(args.every)
-    spark.streams.awaitAnyTermination()
-    return job.result()
+        job = FEED_JOBS[args.job](watch_feed(*watched), args.output)
+    return job.catch_up() if args.every is None else job.keep_up(args.every)
 
 
 def _query(args: Namespace) -> DataFrame:
@@ -201,6 +218,9 @@ def _parser() -> ArgumentParser:
         commands.add_parser(name, help=run.__doc__, parents=arguments).set_defaults(run=run)
 
     folder = _argument("folder", help="the input folder")
+    folders = _argument("folders", nargs="+", metavar="folder", help="one or more input folders")
+    loaded = _argument("loaded", help="the output folder of the command `load`")
+    months = _argument("months", type=month_list, help="such as 2019-03,2019-07..2020-06")
     data_dir = _argument("data_dir", help="the folder that holds the input tables")
     output = _argument("output", help="the folder for the job's tables")
     table = _argument("table", help="such as OUTPUT/report")
@@ -221,10 +241,11 @@ def _parser() -> ArgumentParser:
         _argument("--min-stations", type=int, default=1, help="needed to name a busiest one"),
     ]
 
-    command("report", _report, folder, output, *report, strict, file_format)
-    command("charts", _charts, folder, output, *report, strict, file_format)
+    command("report", _report, folders, output, *report, strict, file_format)
+    command("report-period", _report_period, loaded, months, output, *report, file_format)
+    command("charts", _charts, folders, output, *report, strict, file_format)
     command("requests", _requests, data_dir, output, file_format)
-    command("load", _load, folder, output, strict)
+    command("load", _load, folders, output, strict)
     command("load-new", _load_new, folder, output, batches)
     command("load-sound", _load_sound, folder, output)
     command("reissue", _reissue, folder, output, issued_at)

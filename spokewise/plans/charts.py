@@ -7,6 +7,7 @@
 | age_duration, user_type_duration        | mean seconds, for codes that have trips     |
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -33,7 +34,7 @@ _POINTS = """stack(3,
 
 def run_charts(
     spark: SparkSession,
-    folder: str,
+    folders: str | Sequence[str],
     output: str,
     settings: ReportSettings = ReportSettings(),
     strict: bool = False,
@@ -41,7 +42,7 @@ def run_charts(
 ) -> DataFrame:
     """Write each chart's series to a folder of its own in `output`/charts, and read them back."""
     table = StoredTable(spark, f"{output}/charts", CHART_SCHEMA, "chart", file_format)
-    table.replace(chart_series(read_trips(spark, folder, strict), settings))
+    table.replace(chart_series(read_trips(spark, folders, strict), settings))
     return table.read()
 
 

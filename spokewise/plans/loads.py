@@ -1,28 +1,37 @@
 """Load delivered files into stored trip tables, each under a name of its own in `output`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.domains import TRIP_SCHEMA
 from spokewise.operators.counts import count_trips
-from spokewise.sources.audit import rejected_lines
+from spokewise.sources.audit import invalid_lines, rejected_lines
 from spokewise.sources.folder import read_trips, taken_lines, watch_lines
-from spokewise.sources.records import decode_lines, is_invalid, is_trip, parse_trips
+from spokewise.sources.records import decode_lines, is_trip, parse_trips
 from spokewise.storage.scratch import materialize
 from spokewise.storage.table import StoredTable
 from spokewise.streaming.job import StreamJob, append_to
 
 
-def load_folder(spark: SparkSession, folder: str, output: str, strict: bool = False) -> DataFrame:
-    """Make the folder's trips the content of a table partitioned by `month`, and read it back.
+def load_folder(
+    spark: SparkSession, folders: str | Sequence[str], output: str, strict: bool = False
+) -> DataFrame:
+    """Make the folders' trips the content of a table partitioned by `month`, and read it back.
 
     A rerun replaces the content. With `strict`, an invalid line fails the run and changes nothing.
     """
-    table = StoredTable(spark, f"{output}/trips", f"{TRIP_SCHEMA}, month date", "month")
-    table.replace(_with_month(read_trips(spark, folder, strict)))
+    table = loaded_trips_table(spark, output)
+    table.replace(_with_month(read_trips(spark, folders, strict)))
     return table.read()
 
 
+def loaded_trips_table(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `load_folder` fills."""
+    return StoredTable(spark, f"{output}/trips", f"{TRIP_SCHEMA}, month date", "month")
+
+
 def load_new_files(
     spark: SparkSession, folder: str, output: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -32,9 +41,9 @@ def load_new_files(
     batches that were completed, so a run can be stopped anywhere and started again.
     """
     path, schema = f"{output}/appended_trips", f"file_path string, {TRIP_SCHEMA}, month date"
-    trips = _with_month(parse_trips(watch_lines(spark, folder, files_per_batch)))
+    trips = _with_month(parse_trips(watch_lines(spark, folder, files_per_batch, output)))
     writer = append_to(trips, path).partitionBy("month")
-    return StreamJob(spark, [writer], lambda: spark.read.schema(schema).parquet(path)).catch_up()
+    return StreamJob([writer], lambda: spark.read.schema(schema).parquet(path)).catch_up()
 
 
 def trips_per_file_and_month(loaded: DataFrame) -> DataFrame:
@@ -46,14 +55,14 @@ def load_sound_files(lines: DataFrame, output: str) -> DataFrame:
     """Publish the trips of the files that have no invalid line, and nothing of the other files.
 
     Returns, per file, `loaded`, its `first_bad_line`, and `trips_loaded` as counted in the table.
-    Lines are decoded once, into a scratch table, so what is published is what was checked.
+    Lines are read and decoded once, and only their trip columns are kept until the verdict, so what
+    is published is what was checked.
     """
     decoded = materialize(decode_lines(taken_lines(lines)).drop("raw_line"))
-    first_bad_line = F.min(F.when(is_invalid(), F.col("line_no")))
+    faults = invalid_lines(decoded).groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+    files = decoded.select("file_path").distinct().join(faults, "file_path", "left")
     verdicts = materialize(
-        decoded.groupBy("file_path").agg(
-            first_bad_line.isNull().alias("loaded"), first_bad_line.alias("first_bad_line")
-        )
+        files.selectExpr("file_path", "line_no IS NULL AS loaded", "line_no AS first_bad_line")
     )
     table = sound_trips_table(lines.sparkSession, output)
     table.replace(decoded.where(is_trip()).join(verdicts.where("loaded"), "file_path", "left_semi"))

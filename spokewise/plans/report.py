@@ -10,13 +10,16 @@
 Rankings and months have a row for every documented code, the others for every observed code.
 """
 
+from collections.abc import Collection, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.domains import AGE_LABELS, USER_TYPE_LABELS, WEEKDAY_NAMES
 from spokewise.functions.codes import label_of
 from spokewise.plans.summary import ReportSettings, dimension_title, summarise_trips
-from spokewise.sources.folder import list_files, read_trips
+from spokewise.sources.folder import InputFiles
 from spokewise.storage.table import StoredTable
 
 REPORT_SCHEMA = (
@@ -39,23 +42,38 @@ _ANSWERS = """stack(4,
 
 def run_report(
     spark: SparkSession,
-    folder: str,
+    folders: str | Sequence[str],
     output: str,
     settings: ReportSettings = ReportSettings(),
     strict: bool = False,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Report on a folder of JSON-lines files, and return the report as read back.
+    """Report on one or more folders of JSON-lines files, and return the report as read back.
 
     `output` gets two tables: `report`, and `report_files`, which names each file taken in. A rerun
     replaces both. With `strict`, an invalid line fails the run and leaves them as they were.
     """
-    report = build_report(read_trips(spark, folder, strict), settings)
-    published = publish_report(report, output, file_format)
-    files_table(spark, output, file_format).replace(list_files(spark, folder))
+    files = InputFiles.of(spark, folders)
+    published = publish_report(build_report(files.trips(strict), settings), output, file_format)
+    files_table(spark, output, file_format).replace(files.table())
     return published
 
 
+def run_period_report(
+    trips: StoredTable,
+    months: Collection[date],
+    output: str,
+    settings: ReportSettings = ReportSettings(),
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Report on some months of the table that `load_folder` fills, and return it as read back.
+
+    A month is given by any of its days. Only those months' partitions are read, and no log file.
+    """
+    period = trips.read({month.replace(day=1).isoformat() for month in months})
+    return publish_report(build_report(period, settings), output, file_format)
+
+
 def build_report(trips: DataFrame, settings: ReportSettings = ReportSettings()) -> DataFrame:
     """The report on any table of trips, from one scan of it."""
     return report_rows(summarise_trips(trips, settings))
@@ -71,8 +89,7 @@ def publish_report(report: DataFrame, output: str, file_format: str = "parquet")
 
 def files_table(spark: SparkSession, output: str, file_format: str = "parquet") -> StoredTable:
     """The files that the report under `output` was made from."""
-    schema = "file_path string, bytes bigint"
-    return StoredTable(spark, f"{output}/report_files", schema, file_format=file_format)
+    return StoredTable(spark, f"{output}/report_files", InputFiles.SCHEMA, file_format=file_format)
 
 
 def report_rows(summary: DataFrame, *within: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Monthly totals that stay current as files are delivered, without rereading the earlier ones."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.codes import code_of
 from spokewise.operators.counts import add_up, count_trips
-from spokewise.sources.folder import taken_lines
+from spokewise.sources.folder import InputFiles, taken_lines
 from spokewise.sources.records import parse_trips
 from spokewise.storage.scratch import materialize
 from spokewise.storage.table import StoredTable
@@ -34,15 +36,27 @@ class MonthlyTotals:
         """The totals over all files merged so far."""
         return self._totals.read()
 
+    def merge_files(self, files: InputFiles) -> None:
+        """Add the trips of a folder's new files. Those already counted are not opened."""
+
+        def lines_of(new_files: DataFrame) -> DataFrame:
+            return files.only({name for (name,) in new_files.collect()}).lines()
+
+        self._merge(files.table(), lines_of)
+
     def merge(self, lines: DataFrame) -> None:
-        """Add the trips of a delivery's new files: update known keys and insert the others."""
+        """Add the trips of the new files in a delivery that comes as a table of lines."""
+        self._merge(taken_lines(lines), lambda new: lines.join(new, "file_path", "left_semi"))
+
+    def _merge(self, delivered: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> None:
+        """Update the known keys and insert the others."""
         version = self._totals.version
         counted = self._ledger.read().where(F.col("counted_in") <= version)
-        delivered = taken_lines(lines).select("file_path").distinct()
-        new_files = materialize(delivered.join(counted, "file_path", "left_anti"))
+        names = delivered.select("file_path").distinct()
+        new_files = materialize(names.join(counted, "file_path", "left_anti"))
         if new_files.isEmpty():
             return
-        trips = parse_trips(lines.join(new_files, "file_path", "left_semi"))
+        trips = parse_trips(lines_of(new_files))
         dated = trips.withColumn("month", code_of("month"))
         added = count_trips(dated, *_KEYS, total_seconds=F.sum("travel_seconds"))
         both, seconds = self.read().drop("mean_seconds").unionByName(added), F.sum("total_seconds")

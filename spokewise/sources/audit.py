@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.sources.folder import is_taken, taken_lines
+from spokewise.sources.folder import is_taken, number_lines, taken_lines
 from spokewise.sources.records import decode_lines, is_blank, is_invalid, is_trip
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines of taken files that are neither trips nor blank, each with its `reason`."""
-    invalid = decode_lines(taken_lines(lines)).where(is_invalid())
-    return invalid.select(*lines.columns, F.col("defect").alias("reason"))
+    invalid = invalid_lines(decode_lines(taken_lines(lines)), "raw_line", "defect")
+    return invalid.withColumnRenamed("defect", "reason")
+
+
+def invalid_lines(decoded: DataFrame, *carried: str) -> DataFrame:
+    """`file_path`, `line_no` and the `carried` columns of the invalid ones among decoded lines.
+
+    The lines either have their `line_no` already or are a folder's `placed_lines`.
+    """
+    if "line_no" in decoded.columns:
+        return decoded.where(is_invalid()).select("file_path", "line_no", *carried)
+    return number_lines(decoded, is_invalid(), *carried)
 
 
 def source_files(lines: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.sources.tables import SCHEMAS
+from spokewise.storage.files import literal
 
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The messages in `folder` as a stream with the feed's declared schema."""
     reader = spark.readStream.schema(SCHEMAS["trip_feed"])
-    return reader.options(**stream_options(files_per_batch)).parquet(folder)
+    return reader.options(**stream_options(files_per_batch)).parquet(literal(folder))
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str]:

@@ -1,25 +1,109 @@
-"""The input folder of monthly JSON-lines files.
+"""Input folders of monthly JSON-lines files.
 
 A file is taken in if it lies directly in the folder and its name ends in `.json`, in lower case.
-As everywhere in Spark, names that start with `_` or `.` are hidden.
+Spark's readers pass over names that start with `_` or `.`, so such a file is read from a copy in a
+shared folder. If there is too much to copy, the job fails and names the files; none is skipped.
 """
 
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from hashlib import sha256
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.sources.feed import stream_options
 from spokewise.sources.records import parse_trips
-from spokewise.storage.files import Folder
-from spokewise.storage.scratch import materialize
-
-# Without the recursive lookup, a subfolder named like `year=2019` would be taken for a partition
-# and hide the files beside it. Files in subfolders are left out by path, before they are opened.
-_LISTING = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
+from spokewise.storage.files import Folder, literal
+from spokewise.storage.scratch import materialize, scratch_folder
+
+MAX_COPIED_BYTES = 1 << 30
+
+_SUFFIX = ".json"
+
+
+class InputFile(NamedTuple):
+    """A file that is taken in: its folder's full location, its name there, and its size."""
+
+    folder: str
+    file_path: str
+    bytes: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers would pass over it."""
+        return self.file_path.startswith(("_", "."))
+
+
+@dataclass(frozen=True)
+class InputFiles:
+    """The files of some folders as listed at one moment. One that lands later is not among them."""
+
+    spark: SparkSession
+    files: Sequence[InputFile]
+
+    SCHEMA = "folder string, file_path string, bytes bigint"
+
+    @classmethod
+    def of(cls, spark: SparkSession, folders: str | Sequence[str]) -> "InputFiles":
+        """List one folder or several; one that is given twice counts once. No file is opened."""
+        paths = [folders] if isinstance(folders, str) else folders
+        given, files = [Folder(spark, path) for path in paths], []
+        for location, folder in {folder.location: folder for folder in given}.items():
+            if not folder.exists():
+                raise NotADirectoryError(f"{location} does not exist or is not a folder")
+            files += [InputFile(location, *entry) for entry in folder.files(_SUFFIX).items()]
+        return cls(spark, sorted(files))
+
+    def table(self) -> DataFrame:
+        """A row for each file."""
+        listed = F.lit(json.dumps([file._asdict() for file in self.files]))
+        entries = F.from_json(listed, f"array<struct<{self.SCHEMA}>>")
+        return self.spark.range(1, numPartitions=1).select(F.inline(entries))
+
+    def only(self, names: Collection[str]) -> "InputFiles":
+        """The files that have one of these names."""
+        return replace(self, files=[file for file in self.files if file.file_path in names])
+
+    def trips(self, strict: bool = False) -> DataFrame:
+        """The files' trips. Other lines are dropped or, with `strict`, fail the job."""
+        return parse_trips(self.lines(), strict).drop("file_path")
+
+    def lines(self) -> DataFrame:
+        """`file_path` and `raw_line` of every line."""
+        return self.placed_lines().drop("split", "place")
+
+    def placed_lines(self) -> DataFrame:
+        """`lines` with what `number_lines` needs: their file's `split` and a `place` in it."""
+        copies = scratch_folder(self.spark, "hidden-files")
+        paths = [f"{file.folder}/{file.file_path}" for file in self.files if not file.is_hidden]
+        if self.copy_hidden(copies) or not paths:
+            Folder(self.spark, copies).create()
+            paths.append(copies)
+        split = F.col("_metadata.file_block_start").alias("split")
+        place = F.monotonically_increasing_id().alias("place")
+        return _lines_of(self.spark.read.text(list(map(literal, paths))), split, place)
+
+    def copy_hidden(self, folder: str | None) -> bool:
+        """Copy the hidden files that `folder` does not hold yet; returns whether there are any."""
+        hidden = [file for file in self.files if file.is_hidden]
+        if not hidden:
+            return False
+        copies = folder and Folder(self.spark, folder)
+        missing = [file for file in hidden if not (copies and copies.has(_copy_name(file)))]
+        if not copies or sum(file.bytes for file in missing) > MAX_COPIED_BYTES:
+            names = ", ".join(f"{file.folder}/{file.file_path}" for file in missing)
+            raise OSError(f"Spark cannot read names that start with _ or a dot; rename {names}")
+        for file in missing:
+            copies.publish_copy(_copy_name(file), f"{file.folder}/{file.file_path}")
+        return True
 
 
 def is_taken(file_path: Column) -> Column:
     """Whether the file at this path, relative to the input folder, is taken in."""
-    return file_path.endswith(".json") & ~file_path.contains("/")
+    return file_path.endswith(_SUFFIX) & ~file_path.contains("/")
 
 
 def taken_lines(lines: DataFrame) -> DataFrame:
@@ -27,62 +111,70 @@ def taken_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_taken(F.col("file_path")))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_path` and `bytes` of each non-empty file that is taken in. No file is opened."""
-    files = spark.read.options(**_LISTING).format("binaryFile").load(folder)
-    return _directly_in(files, folder).select(_file_path(), F.col("length").alias("bytes"))
-
-
-def read_trips(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """The folder's trips. Other lines are dropped or, with `strict`, fail the job."""
-    return parse_trips(read_lines(spark, folder), strict).drop("file_path")
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_path` and `raw_line` of every line of the files that are taken in."""
-    return _lines_of(spark.read.options(**_LISTING).format("text").load(folder), folder)
+def read_trips(
+    spark: SparkSession, folders: str | Sequence[str], strict: bool = False
+) -> DataFrame:
+    """The folders' trips. Other lines are dropped or, with `strict`, fail the job."""
+    return InputFiles.of(spark, folders).trips(strict)
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_lines` as a stream that picks up each file once, as it lands."""
-    reader = spark.readStream.options(**_LISTING, **stream_options(files_per_batch))
-    return _lines_of(reader.format("text").load(folder), folder)
+def watch_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, output: str | None = None
+) -> DataFrame:
+    """`file_path` and `raw_line` as a stream that picks up each file once, as it lands.
 
-
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_lines` with `line_no`, counted from 1 in each file.
+    Hidden files are picked up whenever this is called, from lasting copies in the job's `output`
+    folder. Without that folder they are refused.
+    """
+    copies = output and f"{output}/hidden_files"
+    InputFiles.of(spark, folder).copy_hidden(copies)
+    options = stream_options(files_per_batch)
+    # Without the recursive lookup, a subfolder like `year=2019` would be taken for a partition and
+    # hide the files beside it. Files in subfolders are left out by path, before they are opened.
+    listing = {"pathGlobFilter": f"*{_SUFFIX}", "recursiveFileLookup": "true"}
+    text = spark.readStream.options(**options, **listing).text(literal(folder))
+    own = F.concat(F.lit(f"{Folder(spark, folder).location}/"), _decoded("name"))
+    lines = _lines_of(text.where(_without_host(_decoded("path")) == _without_host(own)))
+    if not copies:
+        return lines
+    Folder(spark, copies).create()
+    return lines.union(_lines_of(spark.readStream.options(**options).text(literal(copies))))
+
+
+def number_lines(placed: DataFrame, wanted: Column, *carried: str) -> DataFrame:
+    """`file_path`, `line_no` from 1, and the `carried` columns of the `wanted` placed lines.
 
     A large file is read in many splits. Rows are numbered within their split and then shifted by
-    the number of lines in the splits before it, so no file goes through a single task. The lines
-    are stored first because another scan might cut the files differently.
+    the number of lines in the splits before it, so no file goes through a single task. One scan
+    stores the wanted lines and just a count of the others, since another might split differently.
     """
-    text = spark.read.options(**_LISTING).format("text").load(folder)
-    split = F.col("_metadata.file_block_start").alias("split")
-    lines = materialize(_lines_of(text, folder, split, F.monotonically_increasing_id().alias("id")))
-    splits = lines.groupBy("file_path", "split").agg(
-        F.count("*").alias("lines"), F.max("id").alias("last_id")
+    line = F.when(wanted, F.struct("place", *carried)).alias("line")
+    groups = placed.groupBy("file_path", "split", line)
+    found = materialize(groups.agg(F.count("*").alias("lines"), F.max("place").alias("last")))
+    splits = found.groupBy("file_path", "split").agg(
+        F.sum("lines").alias("lines"), F.max("last").alias("last")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = splits.select("file_path", "split", (last_line_no - F.col("last_id")).alias("shift"))
-    return lines.join(materialize(shifts), ["file_path", "split"]).select(
-        "file_path", (F.col("id") + F.col("shift")).alias("line_no"), "raw_line"
-    )
+    shifts = splits.select("file_path", "split", (last_line_no - F.col("last")).alias("shift"))
+    shifted = found.where("line IS NOT NULL").join(materialize(shifts), ["file_path", "split"])
+    line_no = (F.col("line.place") + F.col("shift")).alias("line_no")
+    return shifted.select("file_path", line_no, *(f"line.{name}" for name in carried))
+
+
+def _copy_name(file: InputFile) -> str:
+    """A visible name that tells folders apart, and that no file taken in can have."""
+    return f"{sha256(file.folder.encode()).hexdigest()[:16]}{file.file_path}.copy"
 
 
-def _lines_of(text: DataFrame, folder: str, *extras: Column) -> DataFrame:
-    raw_line = F.col("value").alias("raw_line")
-    return _directly_in(text, folder).select(_file_path(), raw_line, *extras)
+def _lines_of(text: DataFrame, *extras: Column) -> DataFrame:
+    file_path = F.regexp_replace(_decoded("name"), r"^[0-9a-f]{16}(.*)\.copy$", "$1")
+    return text.select(file_path.alias("file_path"), F.col("value").alias("raw_line"), *extras)
 
 
-def _directly_in(files: DataFrame, folder: str) -> DataFrame:
-    parent = Folder(files.sparkSession, folder)
-    if not parent.exists():
-        raise NotADirectoryError(f"{folder} is not a folder")
-    without_host = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?", "")
-    return files.where(without_host == F.concat(F.lit(parent.url_path), "_metadata.file_name"))
+def _decoded(part: str) -> Column:
+    # A file's name and path come percent-encoded, but with plus signs as they are.
+    return F.url_decode(F.replace(F.col(f"_metadata.file_{part}"), F.lit("+"), F.lit("%2B")))
 
 
-def _file_path() -> Column:
-    # The name comes percent-encoded, but with plus signs as they are.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_path")
+def _without_host(location: Column) -> Column:
+    return F.regexp_replace(location, r"^[^/]*(//[^/]*)?", "")

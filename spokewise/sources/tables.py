@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.storage.files import literal
+
 SCHEMAS = {
     "trips": (
         "user_day_code string, start_station bigint, end_station bigint, unplug_time string, "
@@ -22,4 +24,4 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table, a single file or a folder of them, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(f"{data_dir}/{name}.parquet"))

@@ -1,10 +1,16 @@
 """Small file operations on whichever file system Spark is set up to reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """`path` for Spark's readers, which would otherwise take `out[1]` or `a*` for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
@@ -13,12 +19,8 @@ class Folder:
         root = self._new_path(location)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(root)
-        self._prefix = self._root.toString().rstrip("/") + "/"
-
-    @property
-    def url_path(self) -> str:
-        """The folder's absolute path as spelt in a URL, with a closing slash."""
-        return self._root.toUri().getRawPath().rstrip("/") + "/"
+        self._jvm = spark._jvm
+        self.location = self._root.toString().rstrip("/")
 
     @property
     def mounted_path(self) -> str | None:
@@ -30,6 +32,24 @@ class Folder:
         """Whether there is a folder at this location."""
         return self._fs.isDirectory(self._root)
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._fs.mkdirs(self._root)
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._fs.exists(self._path(name))
+
+    def files(self, suffix: str) -> dict[str, int]:
+        """The size of each file directly in the folder whose name ends in `suffix`, by name."""
+        named = ((entry.getPath().getName(), entry) for entry in self._fs.listStatus(self._root))
+        wanted = ((name, entry) for name, entry in named if name.endswith(suffix))
+        return {name: entry.getLen() for name, entry in wanted if entry.isFile()}
+
+    def size_of(self, name: str) -> int:
+        """The bytes in all files under a subfolder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match `pattern`, in order."""
         return [self._name_of(status) for status in self._matches(pattern)]
@@ -58,6 +78,15 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"Another writer has already published {target}")
 
+    def publish_copy(self, name: str, original: str) -> None:
+        """Copy a file here from any location, so that readers see it whole or not at all."""
+        source, draft = self._new_path(original), self._path(f"_{uuid4().hex}.draft")
+        settings = self._fs.getConf()
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(source.getFileSystem(settings), source, self._fs, draft, False, settings)
+        if not self._fs.rename(draft, self._path(name)):
+            raise OSError(f"Could not copy {original} to {self.location}")
+
     def remove(self, name: str) -> None:
         """Delete a subfolder, which the caller must have made itself in this run."""
         self._fs.delete(self._path(name), True)
@@ -66,7 +95,7 @@ class Folder:
         return self._new_path(self._root, name)
 
     def _matches(self, pattern: str):
-        return self._fs.globStatus(self._path(pattern)) or []
+        return self._fs.globStatus(self._new_path(f"{literal(self.location)}/{pattern}")) or []
 
     def _name_of(self, status) -> str:
-        return status.getPath().toString().removeprefix(self._prefix)
+        return status.getPath().toString().removeprefix(f"{self.location}/")

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.storage.files import Folder
+from spokewise.storage.files import Folder, literal
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -33,17 +33,17 @@ def temporary_scratch() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a scratch table, and return that table.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` once, into a scratch table or a new one at `path`, and return that table.
 
     This cuts the lineage, as `checkpoint()` would, and also replaces the planner's size estimate
     with a measured one. A later join therefore broadcasts the table only if it really is under the
     session's broadcast threshold, and shuffles it otherwise.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    path = path or scratch_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 def _shared_root(spark: SparkSession) -> str:

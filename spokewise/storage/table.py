@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokewise.storage.files import Folder
+from spokewise.storage.files import Folder, literal
 
 FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
 
@@ -33,7 +33,7 @@ class StoredTable:
     # How long readers have to finish with a version once it is superseded.
     grace_seconds = 3600
 
-    # A partition that has grown in more steps than this is rewritten into large files.
+    # Once a partition has grown in more steps than this, its small recent steps are joined.
     max_appends = 32
 
     def __init__(
@@ -51,9 +51,10 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         self._format = file_format
         self._layout = {"schema": schema, "partition_by": partition_by, "file_format": file_format}
+        self._last_seen: dict | None = None
         self._own_writes: set[str] = set()
         self._superseded_at: dict[str, float] = {}
 
@@ -68,29 +69,19 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of writes that have been completed."""
-        return _latest_listing(self._folder)["version"]
+        return self._listing()["version"]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. A table never written is empty."""
-        folders = _latest_listing(self._folder)["folders"]
+        folders = self._listing()["folders"]
         wanted = folders.keys() if partitions is None else folders.keys() & partitions
-        if not wanted:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(1).select(*nulls).where(F.lit(False))
-        rows = self._spark.read.load(
-            [f"{self.path}/{name}" for key in sorted(wanted) for name in folders[key]],
-            self._format,
-            self._schema,
-            basePath=self.path,
-            **FORMAT_OPTIONS[self._format],
-        )
-        return rows.select(*self._schema.names)
+        return self._rows_in([name for key in sorted(wanted) for name in folders[key]])
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows` the content of the table, or of just the given partitions."""
         if partitions is not None and not partitions:
             return
-        latest = _latest_listing(self._folder)
+        latest = self._listing()
         version, folders = latest["version"] + 1, latest["folders"]
         untouched = set() if partitions is None else folders.keys() - partitions
         written = self._write(rows, version)
@@ -98,15 +89,25 @@ class StoredTable:
             raise ValueError(f"Rows lie outside the partitions being replaced: {sorted(strays)}")
         self._publish({key: folders[key] for key in untouched} | written, version)
 
-    def append(self, rows: DataFrame) -> list[str]:
-        """Add `rows`, and return the names of the partitions that they fall in."""
-        latest = _latest_listing(self._folder)
+    def append(
+        self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> list[str]:
+        """Add `rows`, and return the names of the partitions that they fall in.
+
+        Now and then recent appends are joined and passed through `condense`. An older one takes
+        part only once those after it are as large, so a row is rewritten just a few times.
+        """
+        latest = self._listing()
         version, folders = latest["version"] + 1, latest["folders"]
         grown = {key: folders.get(key, []) + new for key, new in self._write(rows, version).items()}
         self._publish(folders | grown, version)
-        crowded = [key for key, names in grown.items() if len(names) > self.max_appends]
+        crowded = {key: names for key, names in grown.items() if len(names) > self.max_appends}
         if crowded:
-            self.replace(self.read(crowded), crowded)
+            kept = {key: self._large_steps(names) for key, names in crowded.items()}
+            recent = [name for key, names in crowded.items() for name in names[len(kept[key]) :]]
+            joined = self._write(condense(self._rows_in(recent)), version + 1)
+            tidied = {key: names + joined.get(key, []) for key, names in kept.items()}
+            self._publish(folders | grown | tidied, version + 1)
         return list(grown)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
@@ -120,27 +121,57 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` fall in."""
-        keys = rows.select(F.col(self._partition_by).cast("string")).distinct()
+        keys = rows.select(F.col(self.partition_by).cast("string")).distinct()
         return [key for (key,) in keys.collect()]
 
+    def _listing(self) -> dict:
+        """Versions are consecutive, so after one look at them all only the next is asked for."""
+        listing = self._last_seen or _latest_listing(self._folder)
+        while self._folder.has(name := _listing_name(listing["version"] + 1)):
+            listing = json.loads(self._folder.read_text(name))
+        self._last_seen = listing
+        return listing
+
+    def _rows_in(self, names: list[str]) -> DataFrame:
+        if not names:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self._spark.range(1).select(*nulls).where(F.lit(False))
+        rows = self._spark.read.load(
+            [literal(f"{self.path}/{name}") for name in names],
+            self._format,
+            self._schema,
+            basePath=self.path,
+            **FORMAT_OPTIONS[self._format],
+        )
+        return rows.select(*self._schema.names)
+
+    def _large_steps(self, names: list[str]) -> list[str]:
+        """The oldest of a partition's folders, as long as each outweighs all that follow it."""
+        sizes = [self._folder.size_of(name) for name in names]
+        count = 0
+        while count < len(names) - 2 and sizes[count] > sum(sizes[count + 1 :]):
+            count += 1
+        return names[:count]
+
     def _write(self, rows: DataFrame, version: int) -> dict[str, list[str]]:
         name = f"version={version:08d}-{uuid4().hex[:8]}"
-        columns = [self._partition_by] if self._partition_by else []
+        columns = [self.partition_by] if self.partition_by else []
+        rows = rows.select(*self._schema.names)
         # Rebalancing joins small partitions into few files and spreads a hot one over many tasks.
-        sized = rows.select(*self._schema.names).hint("rebalance", *columns)
+        sized = rows.hint("rebalance", *columns) if columns else rows
         sized.write.partitionBy(*columns).save(
             f"{self.path}/{name}", self._format, **FORMAT_OPTIONS[self._format]
         )
         self._own_writes.add(name)
         if not columns:
             return {"": [name]}
-        subfolders = self._folder.glob(f"{name}/{self._partition_by}=*")
+        subfolders = self._folder.glob(f"{name}/{self.partition_by}=*")
         self._own_writes.update(subfolders)
         return {unquote(subfolder.rpartition("=")[2]): [subfolder] for subfolder in subfolders}
 
     def _publish(self, folders: dict[str, list[str]], version: int) -> None:
         listing = {"version": version, "layout": self._layout, "folders": folders}
-        self._folder.publish_text(f"_current/{version:08d}.json", json.dumps(listing))
+        self._folder.publish_text(_listing_name(version), json.dumps(listing))
         now = time.monotonic()
         for name in self._own_writes - _in_use(listing):
             if now - self._superseded_at.setdefault(name, now) >= self.grace_seconds:
@@ -165,6 +196,10 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path.rstrip('/')}/{name}" for name in superseded]
 
 
+def _listing_name(version: int) -> str:
+    return f"_current/{version:08d}.json"
+
+
 def _latest_listing(table: Folder) -> dict:
     """A table's `version`, its `layout`, and the `folders` that hold each of its partitions."""
     latest = table.last("_current/*.json")

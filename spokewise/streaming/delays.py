@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import day_of, seconds_between
 from spokewise.sources.tables import SCHEMAS
 from spokewise.storage.table import StoredTable
-from spokewise.streaming.job import StreamJob, append_to, for_each_batch
+from spokewise.streaming.job import StreamJob, append_to, for_each_batch, with_small_state
 
 _DELAYS_SCHEMA = "received_date date, status string, messages bigint, max_delay_seconds bigint"
 
@@ -23,10 +23,10 @@ def late_messages(feed: DataFrame, output: str, late_after_seconds: int = 3600)
         F.count("*").alias("messages"), F.max("delay_seconds").alias("max_delay_seconds")
     )
     writers = [
-        for_each_batch(daily, table.path, table.replace, "complete"),
+        for_each_batch(with_small_state(daily), table.path, table.replace, "complete"),
         append_to(judged.where(F.col("status").isin("late", "unusable")), f"{output}/set_aside"),
     ]
-    return StreamJob(spark, writers, table.read, small_state=True)
+    return StreamJob(writers, table.read)
 
 
 def read_set_aside(spark: SparkSession, output: str) -> DataFrame:

@@ -2,29 +2,26 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import cycle
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """Streams that are ready to start, and the way to read what they have produced so far.
 
-    Started again on the same output folder, a job resumes where it stopped. Each partition of the
-    state store costs several checkpoint files per batch, so a job with `small_state` gets few.
+    Started again on the same output folder, a job resumes where it stopped.
     """
 
-    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
-    small_state: bool = False
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the result."""
-        streams = self._start(availableNow=True)
+        streams = [writer.trigger(availableNow=True).start() for writer in self.writers]
         try:
             for stream in streams:
                 stream.awaitTermination()
@@ -35,17 +32,34 @@ class StreamJob:
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Look for new input at every `interval` until the returned streams are stopped."""
-        return self._start(processingTime=interval)
+        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
+
+    def keep_up(self, interval: str = "1 minute") -> DataFrame:
+        """`start`, and wait until one of the streams fails or is stopped."""
+        for stream in cycle(self.start(interval)):
+            if stream.awaitTermination(1):
+                break
+        return self.result()
 
-    def _start(self, **trigger: bool | str) -> list[StreamingQuery]:
-        # A stream copies the session's settings as it starts, so the change need not outlast that.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        few = max(4, self.spark.sparkContext.defaultParallelism // 32)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, few if self.small_state else usual)
-        try:
-            return [writer.trigger(**trigger).start() for writer in self.writers]
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+def with_small_state(rows: DataFrame) -> DataFrame:
+    """The same stream in a session of its own, which has few shuffle partitions.
+
+    Each partition of the state store costs several checkpoint files per batch, however little it
+    holds. The caller's session is left as it is.
+    """
+    spark, view = rows.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    few = max(4, spark.sparkContext.defaultParallelism // 32)
+    own.conf.set("spark.sql.shuffle.partitions", few)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def for_each_batch(
@@ -55,13 +69,20 @@ def for_each_batch(
 
     After a stop, `absorb` may be given the last batch again.
     """
+    return for_each_numbered_batch(rows, path, lambda batch, _: absorb(batch), mode)
+
+
+def for_each_numbered_batch(
+    rows: DataFrame, path: str, absorb: Callable[[DataFrame, int], object], mode: str = "append"
+) -> DataStreamWriter:
+    """`for_each_batch` with each batch's number, which stays the same if it is given again."""
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         # Merging reads a batch twice, which would otherwise update the state store twice.
         if mode == "update":
             batch.persist()
         try:
-            absorb(batch)
+            absorb(batch, number)
         finally:
             batch.unpersist()
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import MICROS_PER_SECOND, epoch_micros
 from spokewise.functions.measures import quotient
+from spokewise.storage.scratch import materialize, temporary_scratch
 from spokewise.storage.table import StoredTable
+from spokewise.streaming.history import related_rows
 from spokewise.streaming.job import StreamJob, for_each_batch
 
 _SECONDS_PER_DAY = 24 * 3600
@@ -13,6 +15,7 @@ _SECONDS_PER_DAY = 24 * 3600
 # Each day has a partition. They wrap around, or junk durations could open any number of them.
 _DAY_BUCKETS = 1024
 
+_PLACE = ["slot", "bucket", "station", "user_day_code"]
 _VISITS_SCHEMA = (
     "record_id bigint, user_day_code string, docks boolean, station bigint, micros bigint, "
     "slot bigint, bucket bigint"
@@ -25,22 +28,27 @@ def onward_trips(feed: DataFrame, output: str, max_wait_seconds: int = 600) -> S
 
     Every version of a record takes part, and the shortest wait counts. Time is cut into slots as
     long as the longest wait, so a docking only ever meets the departures of its own slot and the
-    next. That spreads even a placeholder code at the busiest station over many tasks.
+    next. That spreads even a placeholder code at the busiest station over many tasks. A batch looks
+    only at the riders, stations and slots that it names, and appends only the pairs that it is in.
     """
     spark = feed.sparkSession
     visits = StoredTable(spark, f"{output}/onward_visits", _VISITS_SCHEMA, "bucket")
     pairs = StoredTable(spark, f"{output}/onward_pairs", _PAIRS_SCHEMA, "bucket")
 
     def absorb(batch: DataFrame) -> None:
-        days = visits.append(batch.distinct())
-        pairs.replace(_pairs(visits.read(days), max_wait_seconds), days)
+        earlier = related_rows(visits, batch, _PLACE).withColumn("is_new", F.lit(False))
+        both = earlier.unionByName(batch.withColumn("is_new", F.lit(True)))
+        with temporary_scratch():
+            nearby = materialize(both.distinct())
+            pairs.append(_new_pairs(nearby, max_wait_seconds))
+            visits.append(nearby.where("is_new"))
 
     def shortest_waits() -> DataFrame:
         by_pair = pairs.read().groupBy("first_record", "next_record")
         return by_pair.agg(F.min("gap_seconds").alias("gap_seconds"))
 
     writer = for_each_batch(_visits(feed, max_wait_seconds), pairs.path, absorb)
-    return StreamJob(spark, [writer], shortest_waits)
+    return StreamJob([writer], shortest_waits)
 
 
 def _visits(feed: DataFrame, max_wait_seconds: int) -> DataFrame:
@@ -68,29 +76,27 @@ def _visits(feed: DataFrame, max_wait_seconds: int) -> DataFrame:
     return visits.withColumn("bucket", F.pmod(day, F.lit(_DAY_BUCKETS)))
 
 
-def _pairs(visits: DataFrame, max_wait_seconds: int) -> DataFrame:
+def _new_pairs(visits: DataFrame, max_wait_seconds: int) -> DataFrame:
     """Match distinct instants first, and only then look up the records behind them.
 
     However many records share an instant, no two are compared unless the wait between them fits.
     """
-    place = ["bucket", "slot", "station", "user_day_code"]
     dockings, departures = (
-        visits.where(side).selectExpr(*place, f"micros AS {instant}", f"record_id AS {record}")
-        for side, instant, record in (
-            ("docks", "docked", "first_record"),
-            ("NOT docks", "departed", "next_record"),
+        visits.where(side).select(*_PLACE, "micros", "record_id", "is_new").toDF(*_PLACE, *names)
+        for side, *names in (
+            ("docks", "docked", "first_record", "first_is_new"),
+            ("NOT docks", "departed", "next_record", "next_is_new"),
         )
     )
     wait = F.col("departed") - F.col("docked")
     return (
-        dockings.drop("first_record")
+        dockings.select(*_PLACE, "docked")
         .distinct()
-        .join(departures.drop("next_record").distinct(), place)
+        .join(departures.select(*_PLACE, "departed").distinct(), _PLACE)
         .where(wait.between(0, max_wait_seconds * MICROS_PER_SECOND))
-        .join(dockings, [*place, "docked"])
-        .distinct()
-        .join(departures, [*place, "departed"])
-        .where(F.col("first_record") != F.col("next_record"))
+        .join(dockings, [*_PLACE, "docked"])
+        .join(departures, [*_PLACE, "departed"])
+        .where("first_record <> next_record AND (first_is_new OR next_is_new)")
         .groupBy("bucket", "first_record", "next_record")
         .agg(F.floor(F.min(wait) / MICROS_PER_SECOND).alias("gap_seconds"))
     )

@@ -8,10 +8,11 @@ from spokewise.operators.stations import movements
 from spokewise.sources.feed import current_versions
 from spokewise.sources.tables import SCHEMAS
 from spokewise.storage.table import StoredTable
-from spokewise.streaming.job import StreamJob, for_each_batch
+from spokewise.streaming.history import related_rows
+from spokewise.streaming.job import StreamJob, for_each_batch, for_each_numbered_batch
 
 # Runs of 16 million consecutive ids share a bucket. Senders count upwards, so a batch touches
-# few buckets, where hashing the id would have it rewrite all of them. Other ids only cost more.
+# few buckets, where hashing the id would have it search all of them. Other ids only cost more.
 _RUN_BITS = 24
 _BUCKETS = 4096
 
@@ -20,46 +21,59 @@ _ENDS_SCHEMA = (
     "record_id bigint, message_id bigint, received_at timestamp_ntz, "
     "start_station bigint, end_station bigint, bucket bigint"
 )
-_BALANCES_SCHEMA = "station bigint, departures bigint, arrivals bigint, bucket bigint"
+_BALANCES_SCHEMA = "station bigint, departures bigint, arrivals bigint, last_batch bigint"
+_COUNTS = ("departures", "arrivals")
 
 
 def upsert_trips(feed: DataFrame, output: str) -> StreamJob:
-    """A trip table with one row per `record_id`: its newest message, nulls and all."""
-    spark = feed.sparkSession
-    table = StoredTable(spark, f"{output}/current_trips", _TRIPS_SCHEMA, "bucket")
+    """A trip table with one row per `record_id`: its newest message, nulls and all.
+
+    A batch only appends its own newest messages. Superseded ones are left out when the result is
+    read, and are dropped for good when the table joins its appends.
+    """
+    table = StoredTable(feed.sparkSession, f"{output}/trip_versions", _TRIPS_SCHEMA, "bucket")
 
     def absorb(batch: DataFrame) -> None:
-        table.merge(batch, current_versions)
+        table.append(current_versions(batch), current_versions)
 
     writer = for_each_batch(_in_buckets(feed), table.path, absorb)
-    return StreamJob(spark, [writer], lambda: table.read().drop("bucket"))
+    return StreamJob([writer], lambda: current_versions(table.read()).drop("bucket"))
 
 
 def station_balance(feed: DataFrame, output: str) -> StreamJob:
     """Each station's departures, arrivals and `net` gain of bikes.
 
-    Balances are stored per bucket of records and renewed with it, which takes back whatever a
-    corrected record had contributed.
+    A batch looks up its records' earlier versions, takes back what those had contributed, and adds
+    what the newest do. The balances name the last batch in them, so that none is added twice.
     """
     spark = feed.sparkSession
     records = StoredTable(spark, f"{output}/balance_records", _ENDS_SCHEMA, "bucket")
-    balances = StoredTable(spark, f"{output}/balances", _BALANCES_SCHEMA, "bucket")
-
-    def absorb(batch: DataFrame) -> None:
-        buckets = records.merge(batch, current_versions)
-        balances.replace(movements(records.read(buckets), "bucket"), buckets)
-
-    def over_all_buckets() -> DataFrame:
-        departures, arrivals = F.sum("departures"), F.sum("arrivals")
-        by_station = balances.read().groupBy("station")
-        return by_station.agg(
-            departures.alias("departures"),
-            arrivals.alias("arrivals"),
-            (arrivals - departures).alias("net"),
-        )
+    balances = StoredTable(spark, f"{output}/balances", _BALANCES_SCHEMA)
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        stored = balances.read()
+        if stored.where(F.col("last_batch") == number).isEmpty():
+            earlier = related_rows(records, batch, ["record_id"])
+            both = stored.drop("last_batch").unionByName(_changes(earlier, batch))
+            totals = both.groupBy("station").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            in_use = totals.where(F.greatest(*_COUNTS) > 0)
+            balances.replace(in_use.withColumn("last_batch", F.lit(number).cast("bigint")))
+        # The records come last: until the balances hold a batch, they must not hold it either.
+        records.append(current_versions(batch), current_versions)
+
+    def with_net() -> DataFrame:
+        net = F.col("arrivals") - F.col("departures")
+        return balances.read().select("station", *_COUNTS, net.alias("net"))
 
     ends = _in_buckets(feed.select("record_id", "message_id", "received_at", *ROUTE))
-    return StreamJob(spark, [for_each_batch(ends, balances.path, absorb)], over_all_buckets)
+    return StreamJob([for_each_numbered_batch(ends, balances.path, absorb)], with_net)
+
+
+def _changes(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """The movements of the newest versions with the batch, less those without it."""
+    before = current_versions(earlier)
+    taken_back = movements(before).withColumns({name: -F.col(name) for name in _COUNTS})
+    return movements(current_versions(before.unionByName(batch))).unionByName(taken_back)
 
 
 def _in_buckets(messages: DataFrame) -> DataFrame:

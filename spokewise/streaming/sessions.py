@@ -6,50 +6,56 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import MICROS_PER_SECOND, day_of, epoch_micros, seconds
 from spokewise.operators.counts import add_up, count_trips
 from spokewise.storage.table import StoredTable
+from spokewise.streaming.history import related_rows
 from spokewise.streaming.job import StreamJob, for_each_batch
 
-_DEPARTURES_SCHEMA = "record_id bigint, user_day_code string, departed_at timestamp_ntz, day date"
-_SESSIONS_SCHEMA = (
+_SLOT = ("slot", "day", "user_day_code")
+_DEPARTURES_SCHEMA = (
+    "record_id bigint, user_day_code string, departed_at timestamp_ntz, slot bigint, day date"
+)
+_SPANS_SCHEMA = (
     "user_day_code string, first_departure timestamp_ntz, last_departure timestamp_ntz, "
-    "trips bigint, day date"
+    "trips bigint, slot bigint, day date"
 )
 
 
 def rider_sessions(feed: DataFrame, output: str, gap_seconds: int = 1800) -> StreamJob:
     """One row per session. A departure more than `gap_seconds` after the last opens a new one.
 
-    A late trip can extend a session or join two. Sessions are stored cut at midnight, so that it
-    touches only its own day, and those near midnight are joined up again when they are read.
+    Departures within one slot of the gap's length always share a session, so a batch appends just
+    the new span of each rider's slot that it names. Spans are joined into sessions when the result
+    is read, where a late trip can extend a session or join two. Even a placeholder code has only a
+    few dozen spans a day.
     """
     spark = feed.sparkSession
     departures = StoredTable(spark, f"{output}/session_departures", _DEPARTURES_SCHEMA, "day")
-    sessions = StoredTable(spark, f"{output}/daily_sessions", _SESSIONS_SCHEMA, "day")
-    usable = feed.select("record_id", "user_day_code", "departed_at").dropna()
-    dated = usable.withColumn("day", day_of(F.col("departed_at")))
+    spans = StoredTable(spark, f"{output}/session_spans", _SPANS_SCHEMA, "day")
+    departed_at = F.col("departed_at")
+    slot = F.floor(epoch_micros(departed_at) / (gap_seconds * MICROS_PER_SECOND))
+    usable = feed.select("record_id", "user_day_code", departed_at).dropna()
+    slotted = usable.withColumns({"slot": slot, "day": day_of(departed_at)})
 
     def absorb(batch: DataFrame) -> None:
-        days = departures.append(batch.distinct())
-        sessions.replace(_daily_sessions(departures.read(days).distinct(), gap_seconds), days)
+        trips = related_rows(departures, batch, _SLOT).unionByName(batch).distinct()
+        ends = {"first_departure": F.min(departed_at), "last_departure": F.max(departed_at)}
+        spans.append(count_trips(trips, *_SLOT, **ends), _widest)
+        departures.append(batch.distinct())
 
-    writer = for_each_batch(dated, sessions.path, absorb)
-    return StreamJob(spark, [writer], lambda: _across_midnight(sessions.read(), gap_seconds))
+    def sessions() -> DataFrame:
+        daily = _join_spans(_widest(spans.read()), ["day", "user_day_code"], gap_seconds)
+        whole = _across_midnight(daily, gap_seconds)
+        return whole.select("user_day_code", "first_departure", "last_departure", "trips")
 
+    return StreamJob([for_each_batch(slotted, spans.path, absorb)], sessions)
 
-def _daily_sessions(departures: DataFrame, gap_seconds: int) -> DataFrame:
-    """Departures within one slot of the gap's length always share a session.
 
-    They are combined first, which leaves even a placeholder code only a few dozen rows a day.
-    """
-    slot = F.floor(epoch_micros(F.col("departed_at")) / (gap_seconds * MICROS_PER_SECOND))
-    spans = count_trips(
-        departures,
-        "day",
-        "user_day_code",
-        slot.alias("slot"),
-        first_departure=F.min("departed_at"),
-        last_departure=F.max("departed_at"),
+def _widest(spans: DataFrame) -> DataFrame:
+    """A slot's span only ever grows, so the widest is the current one."""
+    return spans.groupBy(*_SLOT).agg(
+        F.min("first_departure").alias("first_departure"),
+        F.max("last_departure").alias("last_departure"),
+        F.max("trips").alias("trips"),
     )
-    return _join_spans(spans, ["day", "user_day_code"], gap_seconds)
 
 
 def _across_midnight(daily: DataFrame, gap_seconds: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.domains import CODES, DEFAULT_STATIONS, ENDPOINTS
-from spokewise.functions.clock import day_of, hour_start
+from spokewise.functions.clock import day_of, seconds
 from spokewise.functions.codes import code_of
 from spokewise.functions.measures import busiest
 from spokewise.operators.counts import add_up, count_trips, fill_codes
@@ -16,10 +16,11 @@ from spokewise.operators.scope import scope_trips
 from spokewise.operators.stations import both_ends
 from spokewise.sources.records import parse_trips
 from spokewise.storage.table import StoredTable
-from spokewise.streaming.job import StreamJob, for_each_batch
+from spokewise.streaming.history import related_rows
+from spokewise.streaming.job import StreamJob, for_each_batch, with_small_state
 
 _WINNERS_SCHEMA = "endpoint string, weekday int, station bigint, trips bigint"
-_SEEN_SCHEMA = "record_id bigint, start_station bigint, hour_start timestamp_ntz, day date"
+_SEEN_SCHEMA = "record_id bigint, start_station bigint, hour int, day date"
 _HOURLY_SCHEMA = "start_station bigint, hour_start timestamp_ntz, trips bigint, day date"
 _STATION_DAYS_SCHEMA = "start_station bigint, trip_date date, trips bigint, month date"
 _DISTRICT_DAYS_SCHEMA = (
@@ -54,30 +55,35 @@ def top_stations(
         )
         return reduce(DataFrame.union, weeks)
 
-    writer = for_each_batch(counts, table.path, absorb, "complete")
-    return StreamJob(spark, [writer], every_weekday, small_state=True)
+    writer = for_each_batch(with_small_state(counts), table.path, absorb, "complete")
+    return StreamJob([writer], every_weekday)
 
 
 def hourly_departures(feed: DataFrame, output: str) -> StreamJob:
-    """Each station's departures per clock hour. A record counts once, whenever it is resent."""
+    """Each station's departures per clock hour. A record counts once, whenever it is resent.
+
+    A batch counts the station-hours that it names again and appends those counts. They never
+    shrink, so the highest is the current one.
+    """
     spark = feed.sparkSession
     seen = StoredTable(spark, f"{output}/hourly_records", _SEEN_SCHEMA, "day")
     hourly = StoredTable(spark, f"{output}/hourly_departures", _HOURLY_SCHEMA, "day")
-    departed_at = F.col("departed_at")
-    departures = feed.select(
-        "record_id",
-        "start_station",
-        hour_start(departed_at).alias("hour_start"),
-        day_of(departed_at).alias("day"),
-    ).dropna()
+    hour, day = F.hour("departed_at").alias("hour"), day_of(F.col("departed_at")).alias("day")
+    departures = feed.select("record_id", "start_station", hour, day).dropna()
+
+    def fullest(counts: DataFrame) -> DataFrame:
+        station_hours = counts.groupBy("day", "start_station", "hour_start")
+        return station_hours.agg(F.max("trips").alias("trips"))
 
     def absorb(batch: DataFrame) -> None:
-        days = seen.append(batch.distinct())
-        records = seen.read(days).distinct()
-        hourly.replace(count_trips(records, "day", "start_station", "hour_start"), days)
+        earlier = related_rows(seen, batch, ["hour", "day", "start_station"])
+        start = F.col("day").cast("timestamp_ntz") + seconds(F.col("hour") * 3600)
+        keys = "day", "start_station", start.alias("hour_start")
+        hourly.append(count_trips(earlier.unionByName(batch).distinct(), *keys), fullest)
+        seen.append(batch.distinct())
 
     writer = for_each_batch(departures, hourly.path, absorb)
-    return StreamJob(spark, [writer], lambda: hourly.read().drop("day"))
+    return StreamJob([writer], lambda: fullest(hourly.read()).drop("day"))
 
 
 def district_daily(feed: DataFrame, output: str, district_stations: DataFrame) -> StreamJob:
@@ -100,5 +106,6 @@ def district_daily(feed: DataFrame, output: str, district_stations: DataFrame) -
         leader = {"top_station": top["station"], "top_trips": top["trips"]}
         by_district.replace(add_up(listed, "month", "district", "trip_date", **leader), months)
 
-    writer = for_each_batch(count_trips(departures, *keys), by_district.path, absorb, "update")
-    return StreamJob(spark, [writer], lambda: by_district.read().drop("month"), small_state=True)
+    counts = with_small_state(count_trips(departures, *keys))
+    writer = for_each_batch(counts, by_district.path, absorb, "update")
+    return StreamJob([writer], lambda: by_district.read().drop("month"))

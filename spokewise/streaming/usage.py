@@ -8,7 +8,7 @@ from spokewise.functions.clock import day_of
 from spokewise.functions.codes import each_code
 from spokewise.operators.counts import count_trips
 from spokewise.storage.table import StoredTable
-from spokewise.streaming.job import StreamJob, for_each_batch
+from spokewise.streaming.job import StreamJob, for_each_batch, with_small_state
 
 _TOTALS_SCHEMA = (
     "dimension string, code int, trips bigint, mean_seconds double, mean_minutes double"
@@ -26,8 +26,8 @@ def usage_totals(feed: DataFrame, output: str) -> StreamJob:
     coded = usable.select(each_code(RIDER_GROUP), "travel_seconds")
     mean = F.avg("travel_seconds")
     totals = count_trips(coded, "dimension", "code", mean_seconds=mean, mean_minutes=mean / 60)
-    writer = for_each_batch(totals, table.path, table.replace, "complete")
-    return StreamJob(spark, [writer], table.read, small_state=True)
+    writer = for_each_batch(with_small_state(totals), table.path, table.replace, "complete")
+    return StreamJob([writer], table.read)
 
 
 def sliding_duration(
@@ -50,5 +50,5 @@ def sliding_duration(
     def absorb(changed: DataFrame) -> None:
         table.merge(changed, fullest)
 
-    writer = for_each_batch(windows.drop("window"), table.path, absorb, "update")
-    return StreamJob(spark, [writer], lambda: table.read().drop("month"), small_state=True)
+    writer = for_each_batch(with_small_state(windows.drop("window")), table.path, absorb, "update")
+    return StreamJob([writer], lambda: table.read().drop("month"))

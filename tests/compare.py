@@ -1,4 +1,4 @@
-"""Compare Spark results with those of DuckDB."""
+"""Compare Spark results with those of DuckDB, and look at the plans that produced them."""
 
 from pathlib import Path
 
@@ -48,6 +48,24 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def executed_steps(result):
+    """One line for each operator that ran, subqueries included and reused shuffles left out."""
+    result.toArrow()
+    steps, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            steps.append(node.simpleString(1000))
+            for nodes in (node.children(), node.subqueries()):
+                waiting += [nodes.apply(place) for place in range(nodes.size())]
+    return steps
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     with duckdb.connect() as connection:

@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folder sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -71,7 +73,7 @@ def stop_before_publishing(monkeypatch):
 
     def arm(table_name):
         def die_once(folder, name, text):
-            if folder.url_path.endswith(f"/{table_name}/"):
+            if folder.location.endswith(f"/{table_name}"):
                 monkeypatch.undo()
                 raise InterruptedError("stopped by the test")
             publish_text(folder, name, text)

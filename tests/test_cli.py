@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from spokewise.cli import main, station_list
+from spokewise.cli import main, month_list, station_list
 from tests.builders import BROKEN_LINE, EDGE_TRIPS, arrow_table, line, message, write_files
 
 
@@ -96,5 +96,20 @@ def test_bad_input_ends_with_a_short_message(run, capsys, command, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_a_report_on_several_folders_and_on_a_period_of_their_load(run, tmp_path):
+    other = write_files(tmp_path / "other", {"a.json": [line()]})
+    assert f"Takenin:file:{other}/a.json" in run(f"report IN {other} OUT")
+    run(f"load IN {other} OUT")
+    assert "|top_origin_by_weekday|0|64|3|" in run("report-period OUT 2019-01..2019-03 OUT")
+
+
+def test_month_lists():
+    months = month_list("2019-03,2019-12..2020-01")
+    assert list(map(str, months)) == ["2019-03-01", "2019-12-01", "2020-01-01"]
+    for bad in ("2019-13", "2020-01..2019-12", "March"):
+        with pytest.raises(ValueError):
+            month_list(bad)
+
+
 def test_station_lists():
     assert station_list("64-66,120") == [64, 65, 66, 120]

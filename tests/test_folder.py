@@ -1,21 +1,55 @@
 """Reading a real folder of JSON-lines files."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokewise.domains import TRIP_COLUMNS
-from spokewise.sources.folder import list_files, read_lines, read_numbered_lines, read_trips
+from spokewise.plans.loads import load_new_files
+from spokewise.sources.folder import InputFiles, number_lines, read_trips, watch_lines
 from tests.builders import BROKEN_LINE, line, write_files
 from tests.compare import rows_of
 
-TAKEN = ["a b+%20ñ.json", "a.json"]
+TAKEN = [".c.json", "_b.json", "a b+%20ñ.json", "a.json", "a[1]{*}.json"]
 STRAYS = ["B.JSON", "a.json.bak", "n.txt", "old/a.json", "year=2019/a.json", "d.json/a.json"]
 
 
 def test_only_json_files_directly_in_the_folder_are_taken(spark, tmp_path):
-    folder = write_files(tmp_path / "año 2019", dict.fromkeys(TAKEN + STRAYS, [line()]))
-    assert rows_of(read_lines(spark, folder)) == [(name, line()) for name in TAKEN]
-    assert rows_of(list_files(spark, folder)) == [(name, len(line()) + 1) for name in TAKEN]
-    assert read_trips(spark, f"file://{folder}/").count() == 2
+    folder = write_files(tmp_path / "año [2019]", dict.fromkeys(TAKEN + STRAYS, [line()]))
+    files = InputFiles.of(spark, folder)
+    assert rows_of(files.lines()) == [(name, line()) for name in TAKEN]
+    assert rows_of(files.table()) == [(f"file:{folder}", name, len(line()) + 1) for name in TAKEN]
+    assert read_trips(spark, f"file://{folder}/").count() == len(TAKEN)
+    for _ in range(2):
+        streamed = load_new_files(spark, folder, str(tmp_path / "out")).select("file_path")
+        assert rows_of(streamed) == [(name,) for name in TAKEN]
+
+
+def test_a_broken_hidden_file_fails_a_strict_read_by_name(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.json": [line()], "_bad.json": [BROKEN_LINE]})
+    with pytest.raises(Exception, match='"_bad.json"'):
+        read_trips(spark, folder, strict=True).count()
+
+
+def test_hidden_files_that_cannot_be_copied_are_refused_by_name(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {"_b.json": [line()]})
+    with pytest.raises(OSError, match="_b.json"):
+        watch_lines(spark, folder)
+    monkeypatch.setattr("spokewise.sources.folder.MAX_COPIED_BYTES", 10)
+    with pytest.raises(OSError, match="_b.json"):
+        read_trips(spark, folder)
+
+
+def test_equal_files_in_several_folders_all_count_but_each_folder_once(spark, tmp_path):
+    files = dict.fromkeys(["a.json", "_b.json"], [line()])
+    one, other = write_files(tmp_path / "one", files), write_files(tmp_path / "x" / "other", files)
+    folders = [one, other, f"file://{one}/", f"{other}/../other", str(tmp_path)]
+    assert read_trips(spark, folders).count() == 4
+
+
+def test_a_file_that_lands_after_the_listing_is_neither_named_nor_read(spark, tmp_path):
+    files = InputFiles.of(spark, write_files(tmp_path, {"a.json": [line()]}))
+    write_files(tmp_path, {"b.json": [line()]})
+    assert (files.table().count(), files.trips().count()) == (1, 1)
 
 
 def test_a_broken_stray_file_does_not_fail_a_strict_read(spark, tmp_path):
@@ -44,8 +78,10 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
     texts = ["x" * (number % 40) for number in range(500)] + ["long" * 900, "last"]
     folder = write_files(tmp_path, {"a.json": texts, "b.json": texts[:7]})
-    assert read_lines(spark, folder).rdd.getNumPartitions() > 10
-    assert rows_of(read_numbered_lines(spark, folder)) == [
+    placed = InputFiles.of(spark, folder).placed_lines()
+    assert placed.rdd.getNumPartitions() > 10
+    assert rows_of(number_lines(placed, F.col("raw_line") == "last")) == [("a.json", 502)]
+    assert rows_of(number_lines(placed, F.lit(True), "raw_line")) == [
         *(("a.json", number, text) for number, text in enumerate(texts, 1)),
         *(("b.json", number, text) for number, text in enumerate(texts[:7], 1)),
     ]

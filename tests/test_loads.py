@@ -3,11 +3,23 @@
 import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from spokewise.plans.loads import load_folder, load_new_files, load_sound_files, sound_trips_table
+from spokewise.plans import report
+from spokewise.plans.charts import run_charts
+from spokewise.plans.loads import (
+    load_folder,
+    load_new_files,
+    load_sound_files,
+    loaded_trips_table,
+    quarantine_lines,
+    sound_trips_table,
+)
 from spokewise.plans.reissues import IssuedTrips
 from spokewise.plans.totals import MonthlyTotals
+from spokewise.sources.folder import InputFiles, watch_lines
+from spokewise.streaming.stations import top_stations
 from tests.builders import BROKEN_LINE, file_rows, line, table, trip, write_files
 from tests.compare import rows_of
 
@@ -88,3 +100,52 @@ def test_totals_count_each_file_once(spark, tmp_path, stop_before_publishing, st
     totals.merge(overlapping)
     totals.merge(overlapping)
     assert rows_of(totals.read()) == [(3, 64, 1, 4, 2, 700, 350.0), (4, 64, 1, 4, 1, 300, 300.0)]
+
+
+def test_totals_do_not_open_a_file_that_they_have_counted(spark, tmp_path):
+    totals, folder = MonthlyTotals(spark, str(tmp_path)), tmp_path / "in"
+    totals.merge_files(InputFiles.of(spark, write_files(folder, {"a.json": [MARCH]})))
+    both = InputFiles.of(spark, write_files(folder, {"_b.json": [APRIL]}))
+    (folder / "a.json").unlink()
+    for _ in range(2):
+        totals.merge_files(both)
+    assert rows_of(totals.read().select("month", "trips")) == [(3, 1), (4, 1)]
+
+
+def test_checking_a_folder_stores_no_text_of_its_valid_lines(spark, tmp_path, monkeypatch):
+    def scratch_rows():
+        tables = map(pq.read_table, tmp_path.glob("shared/**/*.parquet"))
+        return [row for stored in tables for row in stored.to_pylist()]
+
+    monkeypatch.setattr("spokewise.storage.scratch._shared_root", lambda _: f"{tmp_path}/shared")
+    files = {"a.json": [MARCH] * 500, "b.json": [*[APRIL] * 300, "", BROKEN_LINE, APRIL]}
+    lines = InputFiles.of(spark, write_files(tmp_path / "in", files)).placed_lines()
+    rejected = quarantine_lines(lines, str(tmp_path))
+    assert rows_of(rejected) == [("b.json", 302, BROKEN_LINE, "not_json")]
+    assert len(scratch_rows()) < 10
+    verdicts = load_sound_files(lines, str(tmp_path))
+    assert rows_of(verdicts) == [("a.json", True, None, 500), ("b.json", False, 302, 0)]
+    assert "ageRange" not in str(scratch_rows())
+
+
+def test_a_period_report_reads_only_its_months(spark, tmp_path, monkeypatch):
+    files = {"a.json": [MARCH, APRIL, line(trip(day="2020-03-01"))], "b.json": [MARCH]}
+    load_folder(spark, write_files(tmp_path / "in", files), str(tmp_path))
+    trips, build, read = loaded_trips_table(spark, str(tmp_path)), report.build_report, []
+    monkeypatch.setattr(report, "build_report", lambda *args: read.append(args[0]) or build(*args))
+    months = [date(2019, 3, 9), date(1999, 1, 1)]
+    march = report.run_period_report(trips, months, f"{tmp_path}/march")
+    assert [file.split("/")[-2] for file in read[0].inputFiles()] == ["month=2019-03-01"]
+    alone = write_files(tmp_path / "alone", {"a.json": [MARCH, MARCH]})
+    assert rows_of(march) == rows_of(report.run_report(spark, alone, f"{tmp_path}/other"))
+
+
+def test_an_output_path_is_never_taken_for_a_pattern(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.json": [MARCH], "_b.json": [APRIL]})
+    output = str(tmp_path / "out[1]{a}*")
+    assert report.run_report(spark, folder, output).count() == 40
+    assert run_charts(spark, folder, output).count() == 22
+    assert load_folder(spark, folder, output).count() == 2
+    assert load_new_files(spark, folder, output).count() == 2
+    busiest = top_stations(watch_lines(spark, folder, output=output), output).catch_up()
+    assert busiest.where("trips = 1").count() == 4

@@ -13,6 +13,7 @@ from spokewise.sources.archive import valid_trips
 from spokewise.sources.folder import read_trips
 from spokewise.storage.scratch import materialize
 from tests.builders import line, table, write_files
+from tests.compare import executed_steps
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 
@@ -22,24 +23,6 @@ WITH_A_FIRST_PASS = ("route_duration_outliers", "stratified_trip_sample")
 UNWANTED = ("Python", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-def executed_steps(result):
-    """One line for each operator that ran, subqueries included and reused shuffles left out."""
-    result.toArrow()
-    steps, waiting = [], [result._jdf.queryExecution().executedPlan()]
-    while waiting:
-        node = waiting.pop()
-        name = node.nodeName()
-        if name == "AdaptiveSparkPlan":
-            waiting.append(node.executedPlan())
-        elif name.endswith("QueryStage"):
-            waiting.append(node.plan())
-        else:
-            steps.append(node.simpleString(1000))
-            for nodes in (node.children(), node.subqueries()):
-                waiting += [nodes.apply(place) for place in range(nodes.size())]
-    return steps
-
-
 @pytest.mark.parametrize("name", ANALYSES)
 def test_an_analysis_scans_once_and_stays_in_the_jvm(spark, sample_dir, name):
     spark.sparkContext.setJobGroup(f"building {name}", "")

@@ -56,6 +56,25 @@ def test_appending_keeps_the_stored_files_until_there_are_too_many(spark, stored
     assert rows_of(stored.read(["a", "c"])) == [("a", 1), ("a", 1), ("a", 5), ("c", 3)]
 
 
+def test_a_large_old_append_is_not_rewritten_with_the_small_recent_ones(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, "part")
+    table.max_appends = 2
+    table.append(spark.range(5000).selectExpr("'a' AS part", "int(id) AS value"))
+    (large_file,) = table.read().inputFiles()
+    for _ in range(3):
+        table.append(values(spark, "('a', -1)"), condense=lambda rows: rows.distinct())
+    assert large_file in table.read().inputFiles()
+    assert (len(table.read().inputFiles()), table.read().count()) == (2, 5001)
+
+
+def test_a_reader_notices_what_another_writer_has_published_since(spark, stored):
+    reader = StoredTable.open(spark, stored.path)
+    assert reader.version == 1
+    for value in (7, 8):
+        stored.replace(values(spark, f"('a', {value})"))
+    assert rows_of(reader.read()) == [("a", 8)]
+
+
 def test_rows_cannot_displace_a_partition_that_is_not_being_replaced(spark, stored):
     with pytest.raises(ValueError, match="outside the partitions"):
         stored.replace(values(spark, "('c', 9)"), ["a"])

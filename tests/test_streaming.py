@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped after every delivery and get their messages out of order."""
 
+import random
 from datetime import date, datetime
 from itertools import count
 
@@ -9,9 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from spokewise.sources.feed import watch_feed
 from spokewise.sources.folder import watch_lines
+from spokewise.storage.table import StoredTable
 from spokewise.streaming import delays, onward, records, sessions, stations, usage
+from spokewise.streaming.history import related_rows
 from tests.builders import BROKEN_LINE, arrow_table, line, message, table, trip, write_files
-from tests.compare import rows_of
+from tests.compare import executed_steps, rows_of
 
 at = datetime.fromisoformat
 
@@ -73,6 +76,56 @@ def test_a_batch_rewrites_only_the_days_it_touches(run, tmp_path):
     assert {path.name for path in tmp_path.glob("*/version=00000002-*/day=*")} == {"day=2020-12-15"}
 
 
+@pytest.mark.parametrize(
+    ("build", "id_range"),
+    [
+        (records.upsert_trips, 2000),
+        (records.upsert_trips, 2**27),
+        (records.station_balance, 2000),
+        (records.station_balance, 2**27),
+        (stations.hourly_departures, 2000),
+        (sessions.rider_sessions, 2000),
+        (onward.onward_trips, 2000),
+    ],
+)
+def test_one_message_writes_a_few_rows_however_long_the_history(run, tmp_path, build, id_range):
+    def stored_rows():
+        tables = tmp_path.glob("*/version=*/**/*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in tables)
+
+    def sent(number, record_id):
+        departed = f"2020-12-14 {number // 2 % 24:02d}:{number % 2 * 15:02d}"
+        return message(number, record_id, departed, start=10, rider=f"rider {number // 2}")
+
+    ids = random.Random(0).sample(range(id_range), 2000)
+    before = run(build, [sent(*numbered) for numbered in enumerate(ids)])
+    stored = stored_rows()
+    assert len(run(build, [sent(0, ids[0]) | {"message_id": 9999}])) == len(before)
+    assert stored_rows() - stored <= 4
+
+
+def test_history_is_narrowed_to_a_batchs_keys_without_a_shuffle(spark, tmp_path):
+    history = StoredTable(spark, str(tmp_path), "slot bigint, rider bigint, day bigint", "day")
+    rows = spark.range(5000).selectExpr("id % 10 AS slot", "id % 500 AS rider", "id % 2 AS day")
+    history.append(rows)
+    related = related_rows(history, rows.where("id = 7"), ["slot", "rider"])
+    steps = executed_steps(related)
+    assert rows_of(related) == [(7, 7, 1)] * 10
+    assert not [step for step in steps if step.startswith("Exchange")]
+    assert all("day=1" in file for file in related.inputFiles())
+
+
+def test_a_correction_is_not_added_again_after_a_stop_between_the_two_tables(
+    run, stop_before_publishing
+):
+    run(records.station_balance, [message(1, 1, None, start=1, end=2)])
+    stop_before_publishing("balance_records")
+    with pytest.raises(StreamingQueryException):
+        run(records.station_balance, [message(2, 1, None, start=1, end=3)])
+    assert run(records.station_balance, []) == [(1, 1, 0, -1), (3, 0, 1, 1)]
+    assert run(records.station_balance, [message(3, 1, None, start=None, end=None)]) == []
+
+
 def test_a_district_keeps_the_stations_that_a_batch_does_not_name(spark, run):
     listed = [{"district": "A", "station_id": station} for station in (1, 2, 2)]
     lists, day = table(spark, "district_stations", listed), "2020-12-14"
