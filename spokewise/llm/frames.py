@@ -1,11 +1,12 @@
 """DataFrame helpers that the corpus operators share."""
 
 import gc
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.storage.scratch import materialize
+from spokewise.storage.scratch import materialize, scratch_folder, temporary_scratch
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -19,13 +20,20 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"))
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Store the result of a corpus-sized shuffle in the shared folder, and free its shuffle files.
 
     Spark deletes those only once their plan has been garbage collected. An application that mostly
     waits can go half an hour without a collection, while the files of each step pile up.
     """
-    stored = materialize(rows)
+    stored = materialize(rows, path)
     gc.collect()
     rows.sparkSession._jvm.System.gc()
     return stored
+
+
+def settle_steps(steps: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+    """Settle `steps(rows)`, and then remove the scratch tables that the steps made on the way."""
+    path = scratch_folder(rows.sparkSession, "step")
+    with temporary_scratch():
+        return settle(steps(rows), path)

@@ -7,30 +7,32 @@ length and counted again, until they fill the passage or no candidate survives.
 yet the first level shuffles one window for about twenty words, and the later ones only survivors.
 
 Windows are counted by partial aggregation and matched by a plain join, whose hot keys Spark splits.
-They are compared by 96 bits of hash. Words end at ASCII white space and keep their case.
+Whole passages, which are the most numerous, need no join: each is handed to its first holder, by 96
+bits of hash, and a document loses the candidates that it was not handed.
+
+Words end at ASCII white space and keep their case.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.batches import (
-    list_array,
-    ranges,
-    run_starts,
-    struct_array,
-    text_function,
-)
-from spokewise.llm.frames import ids_and_texts, settle
-from spokewise.llm.words import SPACED, text_bytes, window_hashes, word_bounds, word_hashes
+from spokewise.llm.batches import list_array, ranges, run_starts, struct_array, text_function
+from spokewise.llm.frames import ids_and_texts, settle, settle_steps
+from spokewise.llm.words import SPACED, chain, text_bytes, window_hashes, word_bounds, word_hashes
 
 # Rows are told apart by id and text, so rows that share an id do not get each other's cuts.
 _ROW = ["doc_id", "text_key"]
 # A window stands for the `count` consecutive passages from word `first` on.
-_WINDOWS = "array<struct<key: long, guard: int, first: int, count: int>>"
+_WINDOWS = "array<struct<key: long, first: int, count: int>>"
 _RUNS = "array<struct<first: int, count: int>>"
+_PASSAGES = "array<struct<key: long, guard: int>>"
 _CUT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 
 
@@ -43,64 +45,122 @@ def remove_repeated_passages(
     words) and the remaining `text`, with its own white space. Repeats are judged on the input, and
     those within one id stay. A row without an id neither loses words nor costs another row any.
     """
-    if passage_words < 1 or first_window < 1:
-        raise ValueError("passage_words and first_window must be at least 1")
-    rows = ids_and_texts(docs).withColumn("text_key", F.xxhash64("text"))
-    length = first_window = min(first_window, passage_words)
-    candidates = rows.where(F.col("doc_id").isNotNull()).withColumn("runs", F.lit(None).cast(_RUNS))
-    while True:
-        windows = _windows(F.col("text"), F.col("runs"), first_window, length, passage_words)
-        runs = _repeated(candidates, windows, spare_first=length == passage_words)
-        if length == passage_words or runs.isEmpty():
+    rows = _rows(docs)
+    # Any longer repeat is covered by passages, so the doubling can stop at their length.
+    for level, candidates in _levels(rows, passage_words, first_window):
+        if level.length == passage_words:
             break
-        candidates = settle(candidates.drop("runs").join(runs, _ROW))
-        length = min(2 * length, passage_words)
+    passages = text_function(lambda: level.passages, _PASSAGES)("text", "runs")
+    holders = candidates.select("doc_id", F.inline(passages)).groupBy("key", "guard")
+    firsts = holders.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id")
+    owned = settle(firsts.agg(F.collect_list("key").alias("owned")))
+    verdicts = candidates.drop("text").dropDuplicates(_ROW).join(owned, "doc_id", "left")
+    cut = text_function(lambda: level.cut, _CUT)("text", "runs", "owned").alias("cut")
+    return rows.join(verdicts, _ROW, "left").select("doc_id", cut).select("doc_id", "cut.*")
 
-    cut = text_function(lambda: lambda texts, runs: _cut(texts, runs, passage_words), _CUT)
-    cuts = rows.join(runs, _ROW, "left").select("doc_id", cut("text", "runs").alias("cut"))
-    return cuts.select("doc_id", "cut.*")
 
+def longest_repeats(docs: DataFrame, shortest: int = 50, first_window: int = 13) -> DataFrame:
+    """For each id that shares `shortest` words with another, how long a run it shares, as `words`.
 
-def _repeated(candidates: DataFrame, windows: Column, spare_first: bool) -> DataFrame:
-    """Per row, the `runs` of passages whose window occurs under another id, or a smaller one."""
-    listed = settle(candidates.select(*_ROW, windows.alias("windows")))
-    each = listed.select(*_ROW, F.inline("windows"))
-    holders = each.groupBy("key", "guard").agg(
-        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-    )
-    shared = settle(holders.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
-    repeats = each.join(shared, ["key", "guard"])
-    if spare_first:
-        repeats = repeats.where(F.col("doc_id") > F.col("first_id"))
-    return settle(repeats.groupBy(*_ROW).agg(F.collect_set(F.struct("first", "count")).alias("runs")))
+    That is the highest of `shortest`, twice that, four times that and so on. Doubling goes on until
+    no candidate is left.
+    """
+    survivors = docs.sparkSession.range(0).selectExpr("id AS doc_id", "0 AS words")
+    for level, candidates in _levels(_rows(docs), shortest, first_window):
+        if level.length > shortest:
+            survivors = survivors.union(candidates.select("doc_id", F.lit(level.length // 2)))
+    return survivors.groupBy("doc_id").agg(F.max("words").alias("words"))
 
 
-def _windows(text: Column, runs: Column, first_window: int, length: int, passage: int) -> Column:
-    """The window of `length` words that represents each candidate passage.
+@dataclass(frozen=True)
+class _Level:
+    """The sizes, in words, of a passage, of its first window and of its window at this level."""
 
-    It is the passage's anchor, extended to the right, and to the left where the passage ends.
-    """
+    passage: int
+    anchor: int
+    length: int
 
-    def windows(texts: pa.Array, runs: pa.Array) -> pa.ListArray:
+    def doubled(self) -> "_Level":
+        overshoots = self.length < self.passage < 2 * self.length
+        return replace(self, length=self.passage if overshoots else 2 * self.length)
+
+    def windows(self, texts: pa.Array, runs: pa.Array) -> pa.ListArray:
+        """Each candidate's window: its anchor, extended rightwards, and leftwards at its end.
+
+        Beyond the length of a passage, a window is a candidate if both its halves are.
+        """
         hashes, offsets = word_hashes(texts, SPACED)
-        if length == first_window:
-            starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - passage + 1, 0))
+        starts = self._candidates(runs, offsets)
+        if self.length > self.passage:
+            middles = starts + self.length // 2
+            places = starts = starts[np.isin(middles, starts) & ~np.isin(middles, offsets)]
         else:
-            starts = ranges(*_sorted_runs(runs, offsets))
-        seeds = window_hashes(hashes, first_window)
-        anchors = _sliding_argmin(seeds, passage - first_window + 1)[starts]
-        places = np.minimum(anchors, starts + passage - length)
-        firsts = np.flatnonzero(run_starts(places, anchors, starts - np.arange(len(starts))))
-        keys = seeds if length == first_window else window_hashes(hashes, length)
+            choices = window_hashes(hashes, self.anchor)
+            anchors = _sliding_argmin(choices, self.passage - self.anchor + 1)[starts]
+            places = np.minimum(anchors, starts + self.passage - self.length)
+        row = _row_of(starts, offsets)
+        firsts = np.flatnonzero(run_starts(places, starts - np.arange(len(starts))))
         listed = struct_array(
-            key=keys[places[firsts]].view(np.int64),
-            guard=(seeds if length > first_window else hashes)[anchors[firsts]].astype(np.int32),
-            first=_within_text(starts[firsts], offsets).astype(np.int32),
+            key=window_hashes(hashes, self.length)[places[firsts]].view(np.int64),
+            first=(starts - offsets[row])[firsts].astype(np.int32),
             count=np.diff(firsts, append=len(starts)).astype(np.int32),
         )
         return list_array(np.searchsorted(starts[firsts], offsets), listed)
 
-    return text_function(lambda: windows, _WINDOWS)(text, runs)
+    def passages(self, texts: pa.Array, runs: pa.Array) -> pa.ListArray:
+        """Two independent hashes of each candidate passage."""
+        hashes, offsets = word_hashes(texts, SPACED)
+        starts = self._candidates(runs, offsets)
+        key, guard = (window_hashes(words, self.passage)[starts] for words in (hashes, ~hashes))
+        listed = struct_array(key=key.view(np.int64), guard=guard.astype(np.int32))
+        return list_array(np.searchsorted(starts, offsets), listed)
+
+    def cut(self, texts: pa.Array, runs: pa.Array, owned: pa.Array) -> pa.StructArray:
+        """Remove each text's candidate passages, except those whose keys it owns."""
+        hashes, offsets = word_hashes(texts, SPACED)
+        starts = self._candidates(runs, offsets)
+        keys = window_hashes(hashes, self.passage)[starts]
+        owner = np.repeat(np.arange(len(texts), dtype=np.uint64), _sizes(owned))
+        own = pa.array(chain(owner, owned.flatten().to_numpy().view(np.uint64)))
+        is_own = pc.is_in(pa.array(chain(_row_of(starts, offsets).view(np.uint64), keys)), own)
+        return _without(texts, starts[~is_own.to_numpy(zero_copy_only=False)], self.passage)
+
+    def _candidates(self, runs: pa.Array, offsets: np.ndarray) -> np.ndarray:
+        """The first word of each, counted over the whole slice. At first every passage is one."""
+        if self.length == self.anchor:
+            counts = np.maximum(np.diff(offsets) - self.passage + 1, 0)
+            return ranges(offsets[:-1], counts * runs.is_valid().to_numpy(zero_copy_only=False))
+        first, count = (field.to_numpy() for field in runs.flatten().flatten())
+        first = first + np.repeat(offsets[:-1], _sizes(runs))
+        order = np.argsort(first)
+        return ranges(first[order], count[order])
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return ids_and_texts(docs).withColumn("text_key", F.hash("text"))
+
+
+def _levels(rows: DataFrame, passage: int, anchor: int) -> Iterator[tuple[_Level, DataFrame]]:
+    """Each level with the rows that reach it and their candidate `runs`. The last has none."""
+    if passage < 1 or anchor < 1:
+        raise ValueError("Passages and windows need at least one word")
+    level = _Level(passage, min(anchor, passage), min(anchor, passage))
+    candidates = rows.where(F.col("doc_id").isNotNull()).withColumn("runs", F.array().cast(_RUNS))
+    yield level, candidates
+    while not candidates.isEmpty():
+        candidates = settle_steps(partial(_survivors, level), candidates)
+        level = level.doubled()
+        yield level, candidates
+
+
+def _survivors(level: _Level, candidates: DataFrame) -> DataFrame:
+    """The rows with windows that occur under another id too, and the `runs` these stand for."""
+    windows = text_function(lambda: level.windows, _WINDOWS)("text", "runs").alias("windows")
+    each = settle(candidates.select(*_ROW, windows)).select(*_ROW, F.inline("windows"))
+    holders = each.groupBy("key").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    repeats = each.join(settle(holders.where("is_shared").select("key")), "key").groupBy(*_ROW)
+    runs = repeats.agg(F.collect_set(F.struct("first", "count")).alias("runs"))
+    return candidates.drop("runs").join(runs, _ROW)
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -113,24 +173,19 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & lower_half).view(np.int64)
 
 
-def _sorted_runs(runs: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first word, counted over the whole slice, and the size of every run of passages."""
-    first, count = (field.to_numpy() for field in runs.flatten().flatten())
-    first = first + np.repeat(offsets[:-1], pc.list_value_length(runs).fill_null(0).to_numpy())
-    order = np.argsort(first)
-    return first[order], count[order]
+def _sizes(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-def _within_text(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return words - offsets[np.searchsorted(offsets, words, "right") - 1]
+def _row_of(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.searchsorted(offsets, words, "right") - 1
 
 
-def _cut(texts: pa.Array, runs: pa.Array, passage: int) -> pa.StructArray:
+def _without(texts: pa.Array, start: np.ndarray, passage: int) -> pa.StructArray:
     data, bounds = text_bytes(texts)
     word_starts, _ = word_bounds(data.translate(SPACED))
     offsets = np.searchsorted(word_starts, bounds)
-    start, count = _sorted_runs(runs, offsets)
-    end, row = start + count - 1 + passage, np.searchsorted(offsets, start, "right") - 1
+    end, row = start + passage, _row_of(start, offsets)
     opens = run_starts(row)
     opens[1:] |= start[1:] > end[:-1]
     start, end, row = start[opens], end[np.roll(opens, -1)], row[opens]

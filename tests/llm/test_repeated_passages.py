@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 
 from spokewise.llm import queries
-from spokewise.llm.repeated_passages import remove_repeated_passages
+from spokewise.llm.repeated_passages import longest_repeats, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
@@ -38,7 +38,8 @@ def test_planted_and_odd_rows_match_brute_force(spark, size, first_window):
     draw.shuffle(texts)
     rows = list(enumerate(texts, -20))
     cut = by_id(remove_repeated_passages(documents(spark, rows), size, first_window))
-    assert {n: (row.n_words, words_of(row.text)) for n, row in cut.items()} == brute_force(rows, size)
+    kept = {doc_id: (row.n_words, words_of(row.text)) for doc_id, row in cut.items()}
+    assert kept == brute_force(rows, size)
     for row in cut.values():
         assert row.n_removed == row.n_words - len(words_of(row.text))
         assert row.n_removed == sum(end - start for start, end in row.removed)
@@ -64,3 +65,10 @@ def test_repeated_and_missing_ids_and_white_space(spark):
 def test_nothing_is_cut_when_no_candidate_survives(spark, rows):
     cut = remove_repeated_passages(documents(spark, rows))
     assert sorted(cut.select("doc_id", "text").collect()) == rows
+
+
+def test_doubling_goes_on_until_no_candidate_is_left(spark):
+    source = prose(0, 40, 10**9)
+    shared = {1: source, 2: source[:3], 3: source[5:9], 4: source[9:24], 5: source[20:36]}
+    docs = documents(spark, ((n, " ".join(words)) for n, words in shared.items()), partitions=1)
+    assert sorted(longest_repeats(docs, 4).collect()) == [(1, 16), (3, 4), (4, 8), (5, 16)]
