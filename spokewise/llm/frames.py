@@ -27,6 +27,8 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     waits can go half an hour without a collection, while the files of each step pile up.
     """
     stored = materialize(rows, path)
+    # Spark's listeners hold on to the latest plan until another one has run.
+    stored.isEmpty()
     gc.collect()
     rows.sparkSession._jvm.System.gc()
     return stored

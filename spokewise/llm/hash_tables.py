@@ -26,7 +26,7 @@ from spokewise.llm.ngrams import Grams
 from spokewise.storage.files import Folder
 from spokewise.storage.scratch import materialize, scratch_folder
 
-RUNS = "shard long, keys binary, counts binary"
+RUNS = "shard int, keys binary, counts binary"
 
 _SHARD_TEXT_BYTES = 12 * MEGABYTE
 _SLICE_BYTES = 2 * MEGABYTE
@@ -51,7 +51,7 @@ class Layout:
 
     def split(self, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shards that the keys fall in, and the offset of each one's keys."""
-        shard = ((sorted_keys >> 32) * self.shards >> 32).view(np.int64)
+        shard = ((sorted_keys >> 32) * self.shards >> 32).astype(np.int32)
         firsts = np.flatnonzero(run_starts(shard))
         return shard[firsts], np.append(firsts, len(shard))
 
@@ -125,7 +125,8 @@ def store_counts(
         yield pa.record_batch({"shard": [shard], **row})
 
     schema = "shard long, keys array<long>, counts array<long>, summary array<long>"
-    shards = settle(runs.groupBy("shard").applyInArrow(add_up, schema))
+    one_per_task = runs.repartitionById(layout.shards, "shard").groupBy("shard")
+    shards = settle(one_per_task.applyInArrow(add_up, schema))
     totals = summarise(np.zeros((0, layout.width), np.int64))
     for place, total in shards.select(F.posexplode("summary")).groupBy("pos").sum("col").collect():
         totals.flat[place] = total
