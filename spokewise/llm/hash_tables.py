@@ -3,14 +3,15 @@
 Tasks sum their own counts first and send each range of hashes to its shard, so a frequent key costs
 one entry per slice of text. The tables grow with the corpus and never pass through one process or a
 broadcast. Workers memory-map the shards from the shared folder and page in what they look up. Where
-that folder is not mounted, as with an object store, or the tables are too large for a machine's page
-cache, the same entries are fetched by a join instead, with the same results.
+that folder is not mounted, as with an object store, or the tables are too large for a machine's
+page cache, the same entries are fetched by a join instead, with the same results.
 """
 
+import mmap
 import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cache, partial
 from itertools import pairwise
 from math import ceil
 from uuid import uuid4
@@ -20,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.batches import MEGABYTE, binary_array, list_array, run_starts, slices, text_function
+from spokewise.llm.batches import (
+    MEGABYTE,
+    binary_array,
+    list_array,
+    run_starts,
+    slices,
+    struct_array,
+    text_function,
+)
 from spokewise.llm.frames import settle
 from spokewise.llm.ngrams import Grams
 from spokewise.storage.files import Folder
@@ -28,9 +37,9 @@ from spokewise.storage.scratch import materialize, scratch_folder
 
 RUNS = "shard int, keys binary, counts binary"
 
+_SHARDS = "shard long, entries array<struct<key: long, counts: array<long>>>, summary array<long>"
 _SHARD_TEXT_BYTES = 12 * MEGABYTE
 _SLICE_BYTES = 2 * MEGABYTE
-_OPEN_SHARDS = 128
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
@@ -43,12 +52,6 @@ class Layout:
     shards: int
     folder: str | None
 
-    @classmethod
-    def plan(cls, spark: SparkSession, width: int, text_bytes: int, mapped: bool) -> "Layout":
-        """The layout of a new table that is counted over so many bytes of text."""
-        folder = Folder(spark, scratch_folder(spark, "counts")).mounted_path if mapped else None
-        return cls(width, max(2, ceil(text_bytes / _SHARD_TEXT_BYTES)), folder)
-
     def split(self, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shards that the keys fall in, and the offset of each one's keys."""
         shard = ((sorted_keys >> 32) * self.shards >> 32).astype(np.int32)
@@ -64,9 +67,12 @@ class Layout:
     def mapped(self, filled: frozenset[int]) -> Lookup:
         """Look keys up in the files of the `filled` shards. An absent key counts zero."""
 
-        @lru_cache(_OPEN_SHARDS)
-        def arrays(shard: int) -> list[np.ndarray]:
-            return [np.asarray(np.load(path, mmap_mode="r")) for path in self._files(shard)]
+        @cache
+        def arrays(shard: int) -> tuple[np.ndarray, np.ndarray]:
+            keys, counts = map(_memory_mapped, self._files(shard))
+            keys = np.frombuffer(keys, np.uint64)
+            counts = np.frombuffer(counts, f"u{len(counts) // (len(keys) * self.width)}")
+            return keys, counts.reshape(-1, self.width)
 
         def look_up(keys: np.ndarray) -> np.ndarray:
             distinct, inverse = np.unique(keys, return_inverse=True)
@@ -84,23 +90,29 @@ class Layout:
         os.makedirs(self.folder, exist_ok=True)
         arrays = keys, counts.astype(np.min_scalar_type(counts.max()))
         for path, array in zip(self._files(shard), arrays):
-            draft = f"{path}.{uuid4().hex}.npy"
-            np.save(draft, array)
+            draft = f"{path}.{uuid4().hex}.draft"
+            array.tofile(draft)
             os.replace(draft, path)
 
     def _files(self, shard: int) -> list[str]:
-        return [f"{self.folder}/{shard:06d}-{part}.npy" for part in ("keys", "counts")]
+        return [f"{self.folder}/{shard:06d}.{part}" for part in ("keys", "counts")]
 
 
 @dataclass(frozen=True)
 class CountTable:
-    """A stored table, with a row per shard that holds its arrays unless they are in files."""
+    """A stored table, with a row per shard that holds its entries unless they are in files."""
 
     layout: Layout
     shards: DataFrame
     totals: np.ndarray
 
 
+def plan_layout(spark: SparkSession, width: int, text_bytes: int, mapped: bool) -> Layout:
+    """The layout of a new table that is counted over so many bytes of text."""
+    folder = Folder(spark, scratch_folder(spark, "counts")).mounted_path if mapped else None
+    return Layout(width, max(2, ceil(text_bytes / _SHARD_TEXT_BYTES)), folder)
+
+
 def store_counts(
     runs: DataFrame, layout: Layout, summarise: Callable[[np.ndarray], np.ndarray]
 ) -> CountTable:
@@ -121,12 +133,12 @@ def store_counts(
         if layout.folder:
             layout.save(shard, keys, counts)
             keys, counts = keys[:0], counts[:0]
-        row = {"keys": [keys.view(np.int64)], "counts": [counts.ravel()], "summary": [summary]}
-        yield pa.record_batch({"shard": [shard], **row})
+        per_key = list_array(np.arange(len(keys) + 1) * layout.width, counts.ravel())
+        entries = list_array([0, len(keys)], struct_array(key=keys.view(np.int64), counts=per_key))
+        yield pa.record_batch({"shard": [shard], "entries": entries, "summary": [summary]})
 
-    schema = "shard long, keys array<long>, counts array<long>, summary array<long>"
     one_per_task = runs.repartitionById(layout.shards, "shard").groupBy("shard")
-    shards = settle(one_per_task.applyInArrow(add_up, schema))
+    shards = settle(one_per_task.applyInArrow(add_up, _SHARDS))
     totals = summarise(np.zeros((0, layout.width), np.int64))
     for place, total in shards.select(F.posexplode("summary")).groupBy("pos").sum("col").collect():
         totals.flat[place] = total
@@ -177,9 +189,7 @@ def _with_entries(
 
     numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
     keys = F.array_distinct(text_function(lambda: keys_of, "array<long>")("text"))
-    width = table.layout.width
-    entries = table.shards.select(F.posexplode("keys").alias("place", "key"), "counts")
-    entries = entries.select("key", F.slice("counts", F.col("place") * width + 1, width).alias("counts"))
+    entries = table.shards.select(F.inline("entries"))
     found = numbered.select("number", F.explode(keys).alias("key")).join(entries, "key")
     listed = F.collect_list(F.struct("key", "counts")).alias(f"entries_{length}")
     return numbered.join(found.groupBy("number").agg(listed), "number", "left").drop("number")
@@ -191,6 +201,12 @@ def _among(entries: pa.ListArray, width: int) -> Lookup:
     return partial(_search, keys, counts.flatten().to_numpy().reshape(-1, width)[firsts])
 
 
+def _memory_mapped(path: str) -> mmap.mmap:
+    # A task may map thousands of files, more than it could keep open.
+    with open(path, "rb") as file:
+        return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
+
+
 def _search(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not len(keys):
         return np.zeros((len(wanted), counts.shape[1]))

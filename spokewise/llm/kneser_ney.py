@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.hash_tables import RUNS, CountTable, Layout, map_with_counts, store_counts
+from spokewise.llm.hash_tables import (
+    RUNS,
+    CountTable,
+    Layout,
+    map_with_counts,
+    plan_layout,
+    store_counts,
+)
 from spokewise.llm.ngrams import Grams, ngrams
 from spokewise.llm.words import SPACED_LOWER
 
@@ -63,7 +70,7 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class Scored:
-    """For each token and class, its probability and the `counts` of the n-grams that end with it."""
+    """Per token and class, its probability and the `counts` of the n-grams that end with it."""
 
     grams: Grams
     probabilities: np.ndarray
@@ -115,7 +122,7 @@ def fit_ngram_model(texts: DataFrame, settings: ModelSettings = ModelSettings())
     tables: dict[int, CountTable] = {}
     for length in range(settings.order, 0, -1):
         width = settings.fields(length) * settings.classes
-        layout = Layout.plan(rows.sparkSession, width, text_bytes, mapped)
+        layout = plan_layout(rows.sparkSession, width, text_bytes, mapped)
         longer = {length + 1: tables[length + 1]} if tables else {}
         count = partial(_count_slice, settings, length, layout)
         runs = map_with_counts(rows, settings.grams_of, longer, count, RUNS)
