@@ -8,7 +8,7 @@ equal those of the `tokenizers` library's `Unigram` model behind its `Metaspace`
 import json
 from dataclasses import dataclass
 from functools import lru_cache
-from math import inf
+from math import inf, log
 from pathlib import Path
 
 import ahocorasick
@@ -38,8 +38,9 @@ class UnigramVocabulary:
         """Read the pieces of a `tokenizers` Unigram file (`.json`) or of a SentencePiece model.
 
         Special and byte tokens never match text, and the file's normaliser is not applied. A
-        SentencePiece BPE model is read as a unigram vocabulary too, with its scores as they are;
-        the counts are then those of that unigram tokenizer, not of the merges.
+        SentencePiece BPE model stores ranks in place of log probabilities, so its pieces get those
+        of Zipf's law. The counts are then exact for that unigram tokenizer, and only close to the
+        BPE tokenizer's own.
         """
         if not path.endswith(".json"):
             model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -47,6 +48,9 @@ class UnigramVocabulary:
             special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
             plain = [i for i in ids if not any(test(i) for test in special)]
             scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
+            if all(score.is_integer() for score in scores.values()):
+                total = sum(1 / (i + 1) for i in plain)
+                scores = {model.id_to_piece(i): -log((i + 1) * total) for i in plain}
             return cls(scores, any(map(model.is_byte, ids)))
         stored = json.loads(Path(path).read_text(encoding="utf-8"))
         model = stored["model"]

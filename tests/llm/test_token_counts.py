@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from spokewise.llm import queries
@@ -37,9 +38,12 @@ def test_ties_and_unknown_characters_are_settled_as_the_tokenizer_does(spark, by
 
 
 def test_the_query_matches_the_tokenizer(spark, sample_dir, sample_texts):
-    vocabulary = UnigramVocabulary.load(tokenizer_file("piece_bpe_32k.model"))
+    path = tokenizer_file("piece_bpe_32k.model")
+    vocabulary = UnigramVocabulary.load(path)
     counted = queries.token_counts(spark, sample_dir).collect()
     assert sorted(counted) == sorted(expected_counts(vocabulary, sample_texts))
+    by_merges = SentencePieceProcessor(model_file=path).encode([text for _, text in sample_texts])
+    assert sum(row.n_tokens for row in counted) == pytest.approx(sum(map(len, by_merges)), rel=0.03)
 
 
 def test_a_saved_unigram_tokenizer_loads_and_a_scoreless_one_is_refused(tmp_path):
