@@ -54,8 +54,8 @@ class Likeness:
         error = sqrt(agreement * (1 - agreement) / PERMUTATIONS) / (1 - _CHANCE_AGREEMENT)
         return self.percent / 100 - 6 * error
 
-    def holds(self, common: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-        """Whether sets of these sizes, with so many shingles in common, are alike."""
+    def holds(self, common, sizes, other_sizes):
+        """Whether sets of these sizes, with so many shingles in common, are alike, elementwise."""
         return 100 * common >= self.percent * (sizes + other_sizes - common)
 
 

@@ -6,10 +6,11 @@
 3. Each member is compared with its pivot: first by bit counts over the packed signatures, then, if
    the estimate allows a link, on the full sets. That is linear and joins nearly every group.
 4. Members of a circle that are still in different groups are compared in the same two steps, in
-   tiles of bounded size that are spread over the cluster and emit only a spanning forest.
+   tiles of bounded size that are spread over the cluster and emit only a spanning forest. A large
+   circle, such as the pages of one template, first sheds the members that provably match no other.
 
 No bucket is capped. Every link is exact, and a pair right at the threshold fails to share a band
-less than once in 100,000. Step 4 alone is quadratic, in the members that step 3 could not join.
+less than once in 100,000. Only the tiles are quadratic, in the members neither joined nor shed.
 """
 
 from functools import partial
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.batches import MEGABYTE, text_function
+from spokewise.llm.batches import MEGABYTE, list_array, text_function
 from spokewise.llm.components import smallest_reachable
 from spokewise.llm.frames import boxed, settle
 from spokewise.llm.minhash import (
@@ -29,6 +30,7 @@ from spokewise.llm.minhash import (
     alike_matrix,
     estimated_similarities,
     estimated_similarity,
+    shingle_sets,
     sketch,
 )
 from spokewise.storage.scratch import materialize
@@ -38,6 +40,9 @@ BLOCK_BYTES = 2 * MEGABYTE
 # A text weighs at least this much in a block, which bounds the block's number of texts as well.
 _LEAST_BYTES = 16 * 1024
 
+# Beyond this many blocks, counting a circle's shingles costs less than tiling all of it.
+_CROWDED_BLOCKS = 4
+
 
 def group_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), block_bytes: int = BLOCK_BYTES
@@ -69,11 +74,12 @@ def _groups(docs: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
     sets = sketches.where("n_shingles > 0").groupBy("digest")
     sets = sets.agg(
         F.min("key.doc_id").alias("first_id"),
-        F.min(F.struct("key", "signature", "bands")).alias("one"),
+        F.min(F.struct("key", "n_shingles", "signature", "bands")).alias("one"),
     )
-    nodes = settle(sets.select(F.monotonically_increasing_id().alias("node"), "*", "one.*").drop("one"))
+    node = F.monotonically_increasing_id().alias("node")
+    nodes = settle(sets.select(node, "digest", "first_id", "one.*"))
 
-    wanted = _circles(nodes).join(nodes.select("node", "key", "signature"), "node")
+    wanted = _circles(nodes).join(nodes.select("node", "key", "n_shingles", "signature"), "node")
     circles = settle(wanted.join(texts, "key").dropDuplicates(["pivot", "node"]).drop("key"))
     members = circles.where(F.col("node") != F.col("pivot"))
     by_pivots = smallest_reachable(_pivot_links(circles, members, likeness))
@@ -110,8 +116,8 @@ def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _pivot_links(circles: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
-    pivots = circles.where(F.col("node") == F.col("pivot"))
-    pairs = members.join(pivots.select("pivot", F.struct("signature", "text").alias("its")), "pivot")
+    its = F.struct("signature", "text").alias("its")
+    pairs = members.join(circles.where("node = pivot").select("pivot", its), "pivot")
     estimate = estimated_similarity(F.col("signature"), F.col("its.signature"))
     compare = partial(alike_in_pairs, likeness=likeness)
     alike = text_function(lambda: compare, "boolean")("text", F.col("its.text").alias("other"))
@@ -119,8 +125,32 @@ def _pivot_links(circles: DataFrame, members: DataFrame, likeness: Likeness) ->
     return links.select("node", F.col("pivot").alias("other"))
 
 
-def _tile_links(members: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
-    """Links between the labels of each circle. Its largest label is never tiled against itself."""
+def without_loners(members: DataFrame, pivots: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out of the circles of `pivots` the members with too many shingles of their own.
+
+    A shingle that no other member has is in the union of any two but not in their intersection, so
+    counting those bounds a member's similarity to all the others at once.
+    """
+
+    def shingles_of(texts: pa.Array) -> pa.ListArray:
+        shingles, offsets = shingle_sets(texts, likeness)
+        return list_array(offsets, shingles.view(np.int64))
+
+    member, crowd = ["pivot", "node"], members.join(pivots, "pivot", "left_semi")
+    shingle = F.explode(text_function(lambda: shingles_of, "array<long>")("text")).alias("shingle")
+    holders = crowd.select(*member, shingle).groupBy("pivot", "shingle")
+    unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    counts = crowd.join(unshared.groupBy(*member).count(), member, "left").fillna(0, "count")
+    counts = settle(counts.select(*member, "n_shingles", F.col("count").alias("own")))
+    fewest = materialize(counts.groupBy("pivot").agg(F.min("own").alias("fewest")))
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("own")
+    could_match = likeness.holds(shared, size, shared + F.col("fewest"))
+    loners = counts.join(fewest, "pivot").where(~could_match)
+    return members.join(materialize(loners.select(*member)), member, "left_anti")
+
+
+def _divided_circles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The circles with several labels: the `largest`, and the blocks inside and outside of it."""
     weight = F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))).alias("weight")
     circles = members.groupBy("pivot", "label").agg(weight).groupBy("pivot")
     circles = circles.agg(
@@ -128,7 +158,17 @@ def _tile_links(members: DataFrame, likeness: Likeness, block_bytes: int) -> Dat
         F.ceil(F.max("weight") / block_bytes).alias("inner_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("outer_blocks"),
     )
-    divided = members.join(materialize(circles.where("outer_blocks > 0")), "pivot")
+    return materialize(circles.where("outer_blocks > 0"))
+
+
+def _tile_links(members: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+    """Links between the labels of each circle. Its largest label is never tiled against itself."""
+    circles = _divided_circles(members, block_bytes)
+    crowded = circles.where(F.col("outer_blocks") > _CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        members = without_loners(members, crowded, likeness)
+        circles = _divided_circles(members, block_bytes)
+    divided = members.join(circles, "pivot")
     inner, outer, draw = F.col("inner_blocks"), F.col("outer_blocks"), F.xxhash64("node")
     is_inner = F.col("label") == F.col("largest")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
@@ -140,7 +180,8 @@ def _tile_links(members: DataFrame, likeness: Likeness, block_bytes: int) -> Dat
     def spanning_links(rows: pa.Table) -> pa.Table:
         return _spanning_links(rows, likeness)
 
-    return tiles.groupBy("pivot", "low", "high").applyInArrow(spanning_links, "node long, other long")
+    by_tile = tiles.groupBy("pivot", "low", "high")
+    return by_tile.applyInArrow(spanning_links, "node long, other long")
 
 
 def _spanning_links(tile: pa.Table, likeness: Likeness) -> pa.Table:

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from spokewise.llm import queries
 from spokewise.llm.components import smallest_reachable
 from spokewise.llm.minhash import Likeness, estimated_similarities, estimated_similarity, sketch
-from spokewise.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from spokewise.llm.near_duplicates import (
+    drop_near_duplicates,
+    group_near_duplicates,
+    without_loners,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
@@ -56,6 +60,7 @@ def test_a_crowd_around_the_threshold_a_chain_and_odd_rows_match_brute_force(spa
     texts += [" ".join(link := edited(link, 1, draw)) for _ in range(20)]
     texts += [" ".join(prose(3, words)) for words in (102, 87)]
     texts += [" ".join(prose(4, words)) for words in (102, 86)]
+    texts += [" ".join(prose(5, 100) + prose(100 + n % 240, 12 + n // 240)) for n in range(250)]
     draw.shuffle(texts)
     rows = list(enumerate(texts, -50))
     groups = group_near_duplicates(documents(spark, rows), Likeness(3, 85), block_bytes=500_000)
@@ -67,6 +72,19 @@ def test_the_query_matches_brute_force(spark, sample_dir, sample_texts):
     assert by_id(queries.near_duplicate_groups(spark, sample_dir)) == expected
 
 
+def test_pages_of_one_template_are_shed_unless_they_could_match(spark):
+    endings = [prose(seed, 12, 10**9) for seed in range(1, 6)]
+    circles = {1: endings, 2: [*endings, [*endings[0], "more"]]}
+    rows = [
+        (pivot, node, len(set(ending)) + 40, " ".join(prose(0, 40, 10**9) + ending))
+        for pivot, own in circles.items()
+        for node, ending in enumerate(own)
+    ]
+    members = spark.createDataFrame(rows, "pivot long, node long, n_shingles long, text string")
+    left = without_loners(members, spark.range(3).toDF("pivot"), Likeness(1, 80))
+    assert sorted(left.select("pivot", "node").collect()) == [(2, 0), (2, 5)]
+
+
 def test_bit_counts_estimate_similarity_without_bias(spark):
     pairs = [prose(seed, 300, 10**9) for seed in range(100)]
     texts = [" ".join(part) for words in pairs for part in (words[:225], words[75:])]
