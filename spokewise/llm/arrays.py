@@ -20,5 +20,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
         return F.transform(partial, with_earlier)
 
-    steps = F.expr(f"array({', '.join(str(1 << power) for power in range(31))})")
-    return let(values, lambda own: F.aggregate(F.filter(steps, lambda s: s < F.size(own)), own, widen))
+    def scan(own: Column) -> Column:
+        steps = F.expr(f"array({', '.join(str(1 << power) for power in range(31))})")
+        return F.aggregate(F.filter(steps, lambda step: step < F.size(own)), own, widen)
+
+    return let(values, scan)

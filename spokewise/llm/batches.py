@@ -40,8 +40,7 @@ def text_function(
 
 def struct_array(**fields) -> pa.StructArray:
     """An array of structs from one array per field."""
-    arrays = [field if isinstance(field, pa.Array) else pa.array(field) for field in fields.values()]
-    return pa.StructArray.from_arrays(arrays, list(fields))
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def list_array(offsets: np.ndarray, values) -> pa.ListArray:

@@ -28,13 +28,14 @@ def read_tokenizer(path: str) -> tuple[str, dict[bytes, int]]:
     content = Path(path).read_text(encoding="utf-8")
     stored = json.loads(content)
     model, splitter = stored["model"], stored["pre_tokenizer"] or {}
+    added_tokens = stored["added_tokens"]
     plain = (
         model["type"] == "BPE"
         and not stored["normalizer"]
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in stored["added_tokens"])
+        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added_tokens)
     )
     if not plain:
         return content, {}
@@ -45,7 +46,7 @@ def read_tokenizer(path: str) -> tuple[str, dict[bytes, int]]:
     printable = [b for b in range(256) if chr(b).isprintable() and b != SPACE]
     hidden = [b for b in range(256) if b not in printable]
     spelling = {256 + number: byte for number, byte in enumerate(hidden)}
-    added = {token["content"] for token in stored["added_tokens"]}
+    added = {token["content"] for token in added_tokens}
     return content, {
         piece.translate(spelling).encode("latin-1"): number
         for piece, number in model["vocab"].items()

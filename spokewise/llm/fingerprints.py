@@ -109,7 +109,8 @@ def _summed(changes: Column) -> Column:
         def between(bounds: Column) -> Column:
             def cell(end: Column, number: Column) -> Column:
                 first = bounds[number]
-                return F.aggregate(F.slice(ordered, first + 2, end - first - 1), ordered[first], add)
+                further = F.slice(ordered, first + 2, end - first - 1)
+                return F.aggregate(further, ordered[first], add)
 
             return F.transform(F.slice(bounds, 2, F.size(bounds)), cell)
 
@@ -132,16 +133,18 @@ def _peeled(cells: Column, size: Column) -> Column:
             state.cells, lambda c: (F.abs(c.total) == 1) & (c.checks == F.xxhash64(c.digests))
         )
         signed = F.transform(pure, lambda cell: _struct(digest=cell.digests, sign=cell.total))
-        distinct = let(
-            F.sort_array(signed),
-            lambda ordered: F.filter(ordered, lambda each, at: ~each.eqNullSafe(F.get(ordered, at - 1))),
-        )
+        distinct = let(F.sort_array(signed), _without_neighbouring_repeats)
         return F.when(state.done, state).otherwise(let(distinct, take_out))
 
     start = _struct(cells=cells, found=_nothing_found(), done=F.lit(False))
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_PASSES)), start, peel)
 
 
+def _without_neighbouring_repeats(ordered: Column) -> Column:
+    # On structs, `array_distinct` would compare every pair.
+    return F.filter(ordered, lambda each, at: ~each.eqNullSafe(F.get(ordered, at - 1)))
+
+
 def _nothing_found() -> Column:
     return F.array().cast("array<struct<digest: long, sign: int>>")
 
@@ -153,8 +156,11 @@ def _difference(own: Column, other: Column, part_cells: int) -> Column:
     def attempt(outcome: Column, size: Column) -> Column:
         negated = F.transform(at_size(other, size), lambda c: c.withField("total", -c.total))
         peeled = _peeled(_summed(F.concat(at_size(own, size), negated)), size)
-        tried = let(peeled, lambda p: _struct(size=F.when(F.size(p.cells) == 0, size), found=p.found))
-        return F.when(outcome.size.isNull(), tried).otherwise(outcome)
+
+        def verdict(state: Column) -> Column:
+            return _struct(size=F.when(F.size(state.cells) == 0, size), found=state.found)
+
+        return F.when(outcome.size.isNull(), let(peeled, verdict)).otherwise(outcome)
 
     def report(outcome: Column) -> Column:
         removed = F.filter(outcome.found, lambda each: each.sign > 0).digest

@@ -51,7 +51,8 @@ def fit_languages(
 
     # Thinning first keeps the ranking small, however many rows a language has.
     shares = chain.from_iterable((lang, 2 * sample_rows / size) for lang, size in sizes)
-    thinned = rows.where(F.col("draw") / 2.0**64 + 0.5 <= F.create_map(*map(F.lit, shares))[rows.lang])
+    share = F.create_map(*map(F.lit, shares))[rows.lang]
+    thinned = rows.where(F.col("draw") / 2.0**64 + 0.5 <= share)
     longest = max(1, sample_chars // 32)
     start = F.greatest(F.floor((F.length("text") - longest) / 2), F.lit(0)).cast("int") + 1
     excerpts = thinned.select("lang", "draw", F.substring("text", start, longest).alias("text"))

@@ -14,7 +14,7 @@ _END = 0x13198A2E03707344
 
 
 class Grams(NamedTuple):
-    """`keys[n][i]` hashes the n-gram that ends at place i, and `offsets` divides the places by text.
+    """`keys[n][i]` hashes the n-gram that ends at place i, and `offsets` says where texts begin.
 
     A text's tokens are its words and an end mark. `tokens` lists their places, which leaves out the
     begin marks, and `texts` says whose each token is.

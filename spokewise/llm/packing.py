@@ -77,7 +77,8 @@ def pack_documents(
         for batch in batches:
             for rows in slices(batch["text"], 4 * MEGABYTE):
                 ids, offsets = encoder.encode(batch["text"][rows])
-                for doc_id, (first, end) in zip(batch["doc_id"][rows].to_pylist(), pairwise(offsets)):
+                doc_ids = batch["doc_id"][rows].to_pylist()
+                for doc_id, (first, end) in zip(doc_ids, pairwise(offsets)):
                     own = ids[first:end].astype(ID_TYPE, copy=False).tobytes() + ending
                     yield _Piece(doc_id, 0, int(end - first) + 1, own)
 
@@ -95,8 +96,10 @@ def pack_documents(
         pieces = pieces.unionByName(level)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
-    """`sequence_id`, `n_tokens` and `ids`, padded to full size unless their number is a power of two."""
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0
+) -> DataFrame:
+    """`sequence_id`, `n_tokens` and the `ids`, padded unless their number is a power of two."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).ids
     joined = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
@@ -104,7 +107,8 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: i
     )
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
     padded = F.rpad("ids", sequence_tokens * ID_TYPE.itemsize, padding)
-    return joined.withColumn("ids", F.when(F.bit_count("n_tokens") > 1, padded).otherwise(joined.ids))
+    is_power_of_two = F.bit_count("n_tokens") == 1
+    return joined.withColumn("ids", F.when(is_power_of_two, joined.ids).otherwise(padded))
 
 
 class _Piece(NamedTuple):
@@ -168,7 +172,9 @@ class _OpenSequences:
             yield sequence
 
 
-def _merged(leftovers: DataFrame, settings: PackingSettings, depth: int, is_final: bool) -> DataFrame:
+def _merged(
+    leftovers: DataFrame, settings: PackingSettings, depth: int, is_final: bool
+) -> DataFrame:
     """Pack the leftovers of `merge_width` tasks at a time, longest first."""
 
     def merge(group: pa.Table) -> pa.Table:

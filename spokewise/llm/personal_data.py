@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.arrays import let, running
-from spokewise.llm.logistic import fit_logistic, sigmoid
 from spokewise.llm.span_labelers import FINDERS, LABELERS, SHAPES, candidate_spans
+from spokewise.models.logistic import fit_logistic, sigmoid
 
 # Before any evidence, a labeler counts as having been right in 16 of 20 votes, and a candidate on
 # which none has an opinion is personal once in fifty times.
@@ -129,8 +129,8 @@ def _reach(spans: Column) -> Column:
 def _masked(wide: Column, spans: Column, reach: Column) -> Column:
     def stretch(start: Column, end: Column) -> Column:
         # The decoder swallows one byte order mark, which must not be one from the text.
-        marked = F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * (end - start)))
-        return F.decode(marked, "UTF-32")
+        points = F.substring(wide, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), points), "UTF-32")
 
     def up_to(span: Column, at: Column) -> Column:
         mark = F.concat(F.lit("<"), F.upper(span.kind), F.lit(">"))

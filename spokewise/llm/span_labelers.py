@@ -23,11 +23,15 @@ GIVEN_NAMES = (
     "Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William Wolfgang Yuki"
 )
 STREET_WORDS = "Ave Avenue Boulevard Court Drive Lane Place Rd Road Square St Street Terrace Way"
-PUBLIC_WORDS = "Airport Bank Company Foundation Hospital Inc Ltd Museum Park School Street University"
+PUBLIC_WORDS = (
+    "Airport Bank Company Foundation Hospital Inc Ltd Museum Park School Street University"
+)
 
 # Words that announce a person, and words that announce a number that is no one's own.
 TITLES = "Dear Dr Frau Herr Mme Monsieur Mr Mrs Ms Prof Señor Señora Sra"
-IMPERSONAL_BEFORE = "build checksum commit doi hash invoice isbn md5 order sha sha1 sha256 sku version"
+IMPERSONAL_BEFORE = (
+    "build checksum commit doi hash invoice isbn md5 order sha sha1 sha256 sku version"
+)
 IMPERSONAL_AFTER = "bytes dollars euros gmbh inc km ltd metres miles seconds"
 
 _NEVER = "(?!)"

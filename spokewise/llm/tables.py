@@ -4,10 +4,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.storage.files import literal
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`documents` (doc_id, text, lang, ...), `benchmark` (item_id, text) or `labels` (doc_id, toxic)."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read `documents`, `benchmark` or `labels`, with whatever further columns it has."""
+    return spark.read.parquet(literal(f"{data_dir}/{name}.parquet"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.frames import ids_and_texts, settle
 from spokewise.llm.kneser_ney import ModelSettings, NgramModel, Scored, fit_ngram_model
-from spokewise.llm.logistic import fit_logistic, sigmoid
 from spokewise.llm.words import ALPHANUMERIC_LOWER
+from spokewise.models.logistic import fit_logistic
 from spokewise.storage.scratch import materialize
 
 # Up to this many labels are broadcast to the texts; more are joined by a shuffle.
@@ -34,7 +34,7 @@ _EXTRA_TOKENS = 20
 # One in so many labelled texts calibrates. With few of them the score stays near these log odds:
 # a constant, and a slope per hundredth of log-likelihood ratio.
 _CALIBRATION_FOLDS = 5
-_DEFAULT_CALIBRATION = (-4.0, 1.0)
+_DEFAULT_CALIBRATION = np.array([-4.0, 1.0])
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, order: int = 2) -> Toxicity
     bins = ratios.groupBy(hundredths).agg(F.sum("label"), F.count("*")).collect()
     ratio, toxic, total = np.array(sorted(bins), float).reshape(-1, 3).T
     features = np.column_stack([np.ones(len(ratio)), ratio])
-    intercept, slope = fit_logistic(features, toxic, total, np.array(_DEFAULT_CALIBRATION), ridge=4.0)
+    intercept, slope = fit_logistic(features, toxic, total, _DEFAULT_CALIBRATION, ridge=4.0)
     return ToxicityModel(ngrams, float(intercept), 100 * float(slope))
 
 
@@ -94,9 +94,10 @@ def _log_ratios(rows: DataFrame, ngrams: NgramModel, carried: str) -> DataFrame:
             counts @ evidence_per_count - _DOUBT_PER_WORD * words
             for words, counts in scored.counts.items()
         ]
-        own = sigmoid(np.max(evidence, axis=0))
+        own = (1 + np.tanh(np.max(evidence, axis=0) / 2)) / 2
         ordinary, toxic = own * scored.probabilities.T + (1 - own) * (scored.probabilities @ shares)
         total = scored.grams.sum_per_text
-        return {name: part[name], "log_ratio": total(np.log(toxic / ordinary)) / (total() + _EXTRA_TOKENS)}
+        log_ratio = total(np.log(toxic / ordinary)) / (total() + _EXTRA_TOKENS)
+        return {name: part[name], "log_ratio": log_ratio}
 
     return ngrams.score(rows, finish, f"{carried}, log_ratio double")

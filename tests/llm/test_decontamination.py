@@ -40,7 +40,9 @@ def brute_force(rows, items, window):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 2), max_size=80), st.lists(st.integers(1, 2), min_size=1, max_size=9))
+@given(
+    st.lists(st.integers(0, 2), max_size=80), st.lists(st.integers(1, 2), min_size=1, max_size=9)
+)
 def test_binary_search_finds_every_occurrence_and_the_longest_match(text, needle):
     index = SuffixArray(np.array([*text, STOP]), depth=len(needle))
     search = (np.array([*needle, STOP]), np.array([0]), np.array([len(needle)]))

@@ -82,7 +82,8 @@ def test_the_query_matches_the_textbook_and_beats_unigrams(spark, sample_dir, sa
     assert sum(not row.held_out for row in scored.values()) == len(training)
     for doc_id, text in sample_texts:
         row, seen = scored[doc_id], [counts[token] for token in tokens_of(text)]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(seen), sum(map(bool, seen)), total)
+        assert (row.n_tokens, row.n_known) == (len(seen), sum(map(bool, seen)))
+        assert row.train_tokens == total
         base = sum(log10((count + 1) / (total + len(counts) + 1)) for count in seen)
         assert (row.base_score, row.score) == pytest.approx((base, textbook.score(text)))
     assert sum(row.score - row.base_score for row in scored.values() if row.held_out) > 0

@@ -92,7 +92,8 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
 
 def test_masking_hides_what_was_planted_and_nothing_else(spark, model):
     unchanged = [*HARMLESS, *ODD_TEXTS, "1 " * 100_000, "a" * 200_000 + "@"]
-    cases = [*MASKED.items(), *zip(unchanged, unchanged), ("é a@b.cd" * 20_000, "é <EMAIL>" * 20_000)]
+    cases = [*MASKED.items(), *zip(unchanged, unchanged)]
+    cases.append(("é a@b.cd" * 20_000, "é <EMAIL>" * 20_000))
     docs = with_clashing_columns(documents(spark, ((None, text) for text, _ in cases)), "spans")
     masked = mask_personal_data(docs, model)
     assert masked.collect() == [(None, expected, "mine") for _, expected in cases]
@@ -115,7 +116,8 @@ def test_the_query_matches_the_plain_patterns_and_adds_the_keys(spark, sample_di
 def test_reliabilities_are_recovered_from_agreement_alone():
     draw, true = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.6])
     truth = draw.choice([-1, 1], (20_000, 1))
-    votes = np.where(draw.random((20_000, 4)) < true, truth, -truth) * (draw.random((20_000, 4)) < 0.7)
+    votes = np.where(draw.random((20_000, 4)) < true, truth, -truth)
+    votes *= draw.random(votes.shape) < 0.7
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert estimate_reliabilities(patterns, counts)[0] == pytest.approx(true, abs=0.02)
 

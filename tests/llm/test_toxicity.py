@@ -32,7 +32,8 @@ def test_a_phrase_of_harmless_words_is_learnt_despite_odd_rows(spark, monkeypatc
     labels = [(n, int(n % 8 == 0 and n < 400)) for n, _ in rows]
     labels += [(0, 0), (1, None), (2, 7), (None, 1), (999, 1)]
     model = fit_toxicity(documents(spark, rows * 2), spark.createDataFrame(labels, LABELS))
-    unseen = [(1, text(1000, True).upper()), (1, text(1001, False)), *((None, t) for t in ODD_TEXTS)]
+    unseen = [(1, text(1000, True).upper()), (1, text(1001, False))]
+    unseen += [(None, odd) for odd in ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, unseen), "score", "label", "toxic")
     toxic, *clean = (row.score for row in score_toxicity(docs, model).collect())
     assert 0.5 < toxic <= 1
