@@ -2,10 +2,10 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
-`DATA_DIR` holds `documents.parquet` and `benchmark.parquet`, and `TOKENIZER_DIR` names the folder of
-`byte_bpe_50k.json`. Each stage's result is written to the shared folder and read again by the next,
-so a lost executor repeats work within one stage only. All stages but the last return the columns of
-their input, whatever further ones it has, and an empty table stays empty throughout.
+`DATA_DIR` holds `documents.parquet` and `benchmark.parquet`, and `TOKENIZER_DIR` names the folder
+of `byte_bpe_50k.json`. Each stage's result is written to the shared folder and read again by the
+next, so a lost executor repeats work within one stage only. All stages but the last return the
+columns of their input, whatever further ones it has, and an empty table stays empty throughout.
 """
 
 import argparse
@@ -24,7 +24,7 @@ from spokewise.storage.scratch import materialize, temporary_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages in `lang`, and drop texts that are null, letterless or in none clearly."""
+    """Learn the languages in `lang`; drop the texts that are null, letterless or unclear."""
     return keep_identified(docs, fit_languages(docs))
 
 
