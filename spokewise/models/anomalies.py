@@ -1,10 +1,12 @@
 """Score every trip for signs of a dock fault, misuse or a broken record."""
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.domains import CODES, RIDER_DAY, RIDER_GROUP
-from spokewise.functions.codes import is_among
+from spokewise.functions.codes import is_among, is_round_trip
 from spokewise.functions.dates import hour_as_written
 from spokewise.models.duration import DurationModel, is_plausible
 from spokewise.operators.counts import overall
@@ -14,6 +16,9 @@ from spokewise.storage.scratch import materialize
 _PRIOR_SPREAD = 0.5
 _PRIOR_TRIPS = 5
 
+# A stop on the way can make a sound ride take this many times as long.
+_STOP_FACTOR = 2.5
+
 # What a ride is expected to take if there is no plausible one to learn from.
 _FALLBACK_SECONDS = 600
 
@@ -28,7 +33,8 @@ def score_anomalies(trips: DataFrame, stations: DataFrame, threshold: float = 7.
     The score adds three surprises, each learnt from `trips` and measured as minus the natural log
     of a chance, so 7 is about one in a thousand:
 
-    - 'too_short' or 'too_long': the duration, against that expected for such a trip;
+    - 'too_short' or 'too_long': the duration, against that expected for such a trip. A bike put
+      straight back is not too short, and some time is allowed for a stop on the way;
     - 'heavy_use': the rider's number of trips that day, against riders of the same type;
     - 'odd_record': undocumented codes, a missing hour or a station without a position.
     """
@@ -41,8 +47,11 @@ def score_anomalies(trips: DataFrame, stations: DataFrame, threshold: float = 7.
     compared = _with_heavy_use(described.join(_norms(tallies), _SORT), tallies)
 
     off_time = F.when(F.col("excess") < 0, "too_short").otherwise("too_long")
+    is_put_back = is_round_trip() & (F.col("travel_seconds") > 0)
+    haste = F.when(~is_put_back, -F.col("excess"))
+    unexplained = F.greatest(haste, F.col("excess") - log(_STOP_FACTOR), F.lit(0.0))
     signs = [
-        (F.col("excess") ** 2 / (2 * F.col("variance")), off_time),
+        (unexplained**2 / (2 * F.col("variance")), off_time),
         (F.col("heavy_use"), F.lit("heavy_use")),
         (F.col("odd_record"), F.lit("odd_record")),
     ]

@@ -14,7 +14,7 @@ from spokewise.models.clusters import station_usage_clusters
 from spokewise.models.destinations import predict_destination
 from spokewise.models.forecast import forecast_departures
 from spokewise.models.riders import classify_user_type
-from spokewise.sources.archive import ARCHIVE_COLUMNS, read_archive
+from spokewise.sources.archive import ARCHIVE_COLUMNS, read_archive, valid_trips
 from tests.builders import table, trip, trips, write_tables
 from tests.compare import rows_of, sql_frame
 from tests.odd_tables import odd_tables
@@ -243,3 +243,15 @@ def test_clustering_that_has_not_converged_is_an_error(spark, sample_dir, monkey
     monkeypatch.setattr("spokewise.models.clusters._MAX_ITERATIONS", 1)
     with pytest.raises(RuntimeError, match="did not converge"):
         queries.station_usage_clusters(spark, sample_dir)
+
+
+def test_the_highest_anomaly_scores_are_mostly_what_inspectors_find(spark, sample_dir):
+    archived, inspected, stations = (
+        spark.read.parquet(f"{sample_dir}/{name}.parquet")
+        for name in ("trips", "inspected_trips", "stations")
+    )
+    both = valid_trips(inspected.unionByName(archived, allowMissingColumns=True))
+    scored = score_anomalies(both, stations).where("finding IS NOT NULL")
+    ranked = rows_of(scored.select(-F.col("anomaly_score"), F.col("finding") != "sound"))
+    faults = sum(is_fault for _, is_fault in ranked)
+    assert sum(is_fault for _, is_fault in ranked[:faults]) > 0.65 * faults
