@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,9 @@ def spark(tmp_path_factory):
         # Hundreds of tiny jobs gain nothing from large memory pages.
         "spark.buffer.pageSize": "1m",
     }
-    session = build_session("local[*]", settings)
+    # Python workers start in this folder, so like real executors they cannot import the package.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
