@@ -27,7 +27,6 @@ from spokewise.llm.batches import (
     list_array,
     run_starts,
     slices,
-    struct_array,
     text_function,
 )
 from spokewise.llm.frames import settle
@@ -37,7 +36,8 @@ from spokewise.storage.scratch import materialize, scratch_folder
 
 RUNS = "shard int, keys binary, counts binary"
 
-_SHARDS = "shard long, entries array<struct<key: long, counts: array<long>>>, summary array<long>"
+_STORED = "shard long, key long, counts array<long>"
+_MOST_TASKS = 20_000
 _SHARD_TEXT_BYTES = 12 * MEGABYTE
 _SLICE_BYTES = 2 * MEGABYTE
 
@@ -100,10 +100,11 @@ class Layout:
 
 @dataclass(frozen=True)
 class CountTable:
-    """A stored table, with a row per shard that holds its entries unless they are in files."""
+    """A stored table. Its `entries`, `key` and `counts`, are rows unless they are mapped."""
 
     layout: Layout
     shards: DataFrame
+    entries: DataFrame
     totals: np.ndarray
 
 
@@ -129,20 +130,19 @@ def store_counts(
             counts = counts.reshape(-1, layout.width).take(order, axis=0)
             keys, counts = keys[firsts], np.add.reduceat(counts, firsts)
         counts = np.rint(counts).astype(np.int64)
-        summary = summarise(counts).ravel()
+        yield _stored_rows(pa.array([shard]), pa.nulls(1, pa.int64()), summarise(counts))
         if layout.folder:
             layout.save(shard, keys, counts)
-            keys, counts = keys[:0], counts[:0]
-        per_key = list_array(np.arange(len(keys) + 1) * layout.width, counts.ravel())
-        entries = list_array([0, len(keys)], struct_array(key=keys.view(np.int64), counts=per_key))
-        yield pa.record_batch({"shard": [shard], "entries": entries, "summary": [summary]})
+        else:
+            yield _stored_rows(pa.nulls(len(keys), pa.int64()), keys.view(np.int64), counts)
 
-    one_per_task = runs.repartitionById(layout.shards, "shard").groupBy("shard")
-    shards = settle(one_per_task.applyInArrow(add_up, _SHARDS))
+    dealt = runs.repartitionById(min(layout.shards, _MOST_TASKS), "shard")
+    stored = settle(dealt.groupBy("shard").applyInArrow(add_up, _STORED))
+    shards = stored.where("shard IS NOT NULL")
     totals = summarise(np.zeros((0, layout.width), np.int64))
-    for place, total in shards.select(F.posexplode("summary")).groupBy("pos").sum("col").collect():
+    for place, total in shards.select(F.posexplode("counts")).groupBy("pos").sum("col").collect():
         totals.flat[place] = total
-    return CountTable(layout, shards, totals)
+    return CountTable(layout, shards, stored.where("key IS NOT NULL").drop("shard"), totals)
 
 
 def map_with_counts(
@@ -178,6 +178,13 @@ def map_with_counts(
     return rows.mapInArrow(over_slices, schema)
 
 
+def _stored_rows(shards, keys, counts: np.ndarray) -> pa.RecordBatch:
+    """A stored row has either a shard and its summary, or a key and its counts."""
+    offsets = np.arange(len(keys) + 1) * (counts.size // len(keys))
+    columns = [shards, keys, list_array(offsets, counts.ravel())]
+    return pa.record_batch(columns, names=["shard", "key", "counts"])
+
+
 def _with_entries(
     rows: DataFrame, grams_of: Callable[[pa.Array], Grams], length: int, table: CountTable
 ) -> DataFrame:
@@ -189,8 +196,7 @@ def _with_entries(
 
     numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
     keys = F.array_distinct(text_function(lambda: keys_of, "array<long>")("text"))
-    entries = table.shards.select(F.inline("entries"))
-    found = numbered.select("number", F.explode(keys).alias("key")).join(entries, "key")
+    found = numbered.select("number", F.explode(keys).alias("key")).join(table.entries, "key")
     listed = F.collect_list(F.struct("key", "counts")).alias(f"entries_{length}")
     return numbered.join(found.groupBy("number").agg(listed), "number", "left").drop("number")
 
