@@ -77,4 +77,5 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_held_out() -> Column:
-    return F.col("trip_date") >= HELD_OUT_FROM
+    # A valid time starts with its date, and unlike that date the text can be tested in the scan.
+    return F.col("unplug_time") >= HELD_OUT_FROM.isoformat()

@@ -80,3 +80,9 @@ def test_a_placeholder_rider_is_spread_over_the_tasks_of_a_shuffled_join(spark,
     per_task = scored.groupBy(F.spark_partition_id()).agg(F.count("anomaly_score"))
     assert any("SortMergeJoin [trip_date" in step for step in executed_steps(per_task))
     assert max(count for _, count in per_task.collect()) < 20_000
+
+
+def test_the_split_into_training_and_held_out_trips_reaches_the_scan(spark, odd_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = "".join(executed_steps(QUERIES["predict_duration"](spark, odd_dir)))
+    assert "GreaterThanOrEqual(unplug_time,2020-07-01)" in plan
