@@ -31,6 +31,11 @@ class InputFile(NamedTuple):
     file_path: str
     bytes: int
 
+    @property
+    def location(self) -> str:
+        """The file's full location."""
+        return f"{self.folder}/{self.file_path}"
+
     @property
     def is_hidden(self) -> bool:
         """Whether Spark's readers would pass over it."""
@@ -77,28 +82,24 @@ class InputFiles:
 
     def placed_lines(self) -> DataFrame:
         """`lines` with what `number_lines` needs: their file's `split` and a `place` in it."""
-        copies = scratch_folder(self.spark, "hidden-files")
-        paths = [f"{file.folder}/{file.file_path}" for file in self.files if not file.is_hidden]
-        if self.copy_hidden(copies) or not paths:
-            Folder(self.spark, copies).create()
-            paths.append(copies)
+        paths = [file.location for file in self.files if not file.is_hidden]
+        if len(paths) < len(self.files) or not paths:
+            paths.append(copies := scratch_folder(self.spark, "hidden-files"))
+            self.copy_hidden(copies)
         split = F.col("_metadata.file_block_start").alias("split")
         place = F.monotonically_increasing_id().alias("place")
         return _lines_of(self.spark.read.text(list(map(literal, paths))), split, place)
 
-    def copy_hidden(self, folder: str | None) -> bool:
-        """Copy the hidden files that `folder` does not hold yet; returns whether there are any."""
-        hidden = [file for file in self.files if file.is_hidden]
-        if not hidden:
-            return False
-        copies = folder and Folder(self.spark, folder)
-        missing = [file for file in hidden if not (copies and copies.has(_copy_name(file)))]
-        if not copies or sum(file.bytes for file in missing) > MAX_COPIED_BYTES:
-            names = ", ".join(f"{file.folder}/{file.file_path}" for file in missing)
-            raise OSError(f"Spark cannot read names that start with _ or a dot; rename {names}")
+    def copy_hidden(self, folder: str) -> None:
+        """Make `folder`, and copy the hidden files there that it does not hold yet."""
+        copies = Folder(self.spark, folder)
+        copies.create()
+        hidden = (file for file in self.files if file.is_hidden)
+        missing = [file for file in hidden if not copies.has(_copy_name(file))]
+        if sum(file.bytes for file in missing) > MAX_COPIED_BYTES:
+            _refuse(missing)
         for file in missing:
-            copies.publish_copy(_copy_name(file), f"{file.folder}/{file.file_path}")
-        return True
+            copies.publish_copy(_copy_name(file), file.location)
 
 
 def is_taken(file_path: Column) -> Column:
@@ -126,8 +127,7 @@ def watch_lines(
     Hidden files are picked up whenever this is called, from lasting copies in the job's `output`
     folder. Without that folder they are refused.
     """
-    copies = output and f"{output}/hidden_files"
-    InputFiles.of(spark, folder).copy_hidden(copies)
+    files = InputFiles.of(spark, folder)
     options = stream_options(files_per_batch)
     # Without the recursive lookup, a subfolder like `year=2019` would be taken for a partition and
     # hide the files beside it. Files in subfolders are left out by path, before they are opened.
@@ -135,9 +135,10 @@ def watch_lines(
     text = spark.readStream.options(**options, **listing).text(literal(folder))
     own = F.concat(F.lit(f"{Folder(spark, folder).location}/"), _decoded("name"))
     lines = _lines_of(text.where(_without_host(_decoded("path")) == _without_host(own)))
-    if not copies:
+    if output is None:
+        _refuse([file for file in files.files if file.is_hidden])
         return lines
-    Folder(spark, copies).create()
+    files.copy_hidden(copies := f"{output}/hidden_files")
     return lines.union(_lines_of(spark.readStream.options(**options).text(literal(copies))))
 
 
@@ -161,6 +162,12 @@ def number_lines(placed: DataFrame, wanted: Column, *carried: str) -> DataFrame:
     return shifted.select("file_path", line_no, *(f"line.{name}" for name in carried))
 
 
+def _refuse(hidden: list[InputFile]) -> None:
+    if hidden:
+        names = ", ".join(file.location for file in hidden)
+        raise OSError(f"Spark cannot read names that start with _ or a dot; rename {names}")
+
+
 def _copy_name(file: InputFile) -> str:
     """A visible name that tells folders apart, and that no file taken in can have."""
     return f"{sha256(file.folder.encode()).hexdigest()[:16]}{file.file_path}.copy"
