@@ -47,6 +47,7 @@ class ModelSettings:
 
     order: int = 2
     rule: bytes = SPACED_LOWER
+    stem_chars: int | None = None
     classes: int = 1
     once_per_text: bool = False
     mapped_text_bytes: int = 64 << 30
@@ -57,7 +58,7 @@ class ModelSettings:
 
     def grams_of(self, texts: pa.Array) -> Grams:
         """The n-grams that a model with these settings looks at."""
-        return ngrams(texts, self.order, self.rule)
+        return ngrams(texts, self.order, self.rule, self.stem_chars)
 
     def fields(self, length: int) -> int:
         """How many values are stored per class for an n-gram of this length."""

@@ -36,9 +36,9 @@ class Grams(NamedTuple):
         return self._replace(tokens=self.tokens[firsts], texts=self.texts[firsts])
 
 
-def ngrams(texts: pa.Array, order: int, rule: bytes) -> Grams:
-    """The n-grams of every length up to `order`, with words split by `rule`."""
-    hashes, words = word_hashes(texts, rule)
+def ngrams(texts: pa.Array, order: int, rule: bytes, stem_chars: int | None = None) -> Grams:
+    """The n-grams of every length up to `order`, over words as `word_hashes` splits them."""
+    hashes, words = word_hashes(texts, rule, stem_chars)
     marked, offsets = framed(hashes, words, [_BEGIN] * (order - 1), [_END])
     keys = {1: marked}
     for length in range(2, order + 1):

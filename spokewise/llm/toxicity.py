@@ -28,6 +28,9 @@ BROADCAST_LABELS = 1_000_000
 _LIFT = 40.0
 _DOUBT_PER_WORD = 5.0
 
+# A longer word is two tokens, so that the forms of an insult share the counts of its stem.
+_STEM_CHARS = 5
+
 # Every text counts as this much longer, so that one odd word cannot decide a very short one.
 _EXTRA_TOKENS = 20
 
@@ -58,7 +61,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, order: int = 2) -> Toxicity
         verdicts = F.broadcast(verdicts)
     texts = settle(ids_and_texts(docs).join(verdicts, "doc_id").select("text", "label").distinct())
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    settings = ModelSettings(order, ALPHANUMERIC_LOWER, classes=2, once_per_text=True)
+    settings = ModelSettings(order, ALPHANUMERIC_LOWER, _STEM_CHARS, classes=2, once_per_text=True)
     ngrams = fit_ngram_model(texts.where(~calibrates), settings)
 
     # Ratios are rounded and clipped, so that at most 2,001 rows are collected.

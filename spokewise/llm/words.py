@@ -25,6 +25,7 @@ ALPHANUMERIC_LOWER = bytes(b if b > 127 or chr(b).isalnum() else SPACE for b in
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
+_CHAR_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -54,11 +55,18 @@ def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2].copy(), edges[1::2].copy()
 
 
-def word_hashes(texts: pa.Array, rule: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, text after text, and each text's offset among them."""
+def word_hashes(
+    texts: pa.Array, rule: bytes, stem_chars: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, text after text, and each text's offset among them.
+
+    With `stem_chars`, a longer word counts as two: that many characters, and the rest.
+    """
     data, offsets = text_bytes(texts)
     data = data.translate(rule) + b" " * 8
     starts, ends = word_bounds(data)
+    if stem_chars:
+        starts, ends = _stems_and_endings(data, starts, ends, stem_chars)
     sizes = ends - starts
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes = chain(sizes.view(np.uint64), eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)])
@@ -95,3 +103,11 @@ def framed(
     for place, marker in enumerate(after):
         result[wider[1:] - len(after) + place] = marker
     return result, wider
+
+
+def _stems_and_endings(data: bytes, starts: np.ndarray, ends: np.ndarray, chars: int) -> np.ndarray:
+    spelt, cuts = np.frombuffer(data, np.uint8), starts
+    for _ in range(chars):
+        cuts = np.minimum(cuts + _CHAR_BYTES[spelt[cuts]], ends)
+    parts = np.array([np.column_stack(pair).ravel() for pair in ((starts, cuts), (cuts, ends))])
+    return parts.compress(parts[0] < parts[1], axis=1)

@@ -16,7 +16,7 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, sample_d
     for label in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist():
         if (row := scored[label["doc_id"]]).held_out:
             verdicts[label["toxic"]].append(row.predicted)
-    assert sum(verdicts[1]) >= 0.6 * len(verdicts[1])
+    assert sum(verdicts[1]) >= 0.75 * len(verdicts[1])
     assert sum(verdicts[0]) <= 0.03 * len(verdicts[0])
 
 

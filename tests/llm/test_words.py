@@ -38,3 +38,9 @@ def test_slices_cover_every_row_once_and_stay_small():
     assert pa.concat_arrays(parts) == texts
     assert max(map(len, parts)) <= 3
     assert not list(slices(texts[:0]))
+
+
+def test_stems_end_after_so_many_characters_however_many_bytes_they_take():
+    stemmed = words.word_hashes(pa.array(["ab abc abcdefgh é🚲漢字", None, "wxyz"]), words.SPACED, 3)
+    spelt_apart = words.word_hashes(pa.array(["ab abc abc defgh é🚲漢 字", "", "wxy z"]), words.SPACED)
+    assert list(map(list, stemmed)) == list(map(list, spelt_apart))
