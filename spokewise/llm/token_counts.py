@@ -6,8 +6,8 @@ equal those of the `tokenizers` library's `Unigram` model behind its `Metaspace`
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from math import inf, log
 from pathlib import Path
 
@@ -23,7 +23,8 @@ from spokewise.llm.frames import ids_and_texts
 WORD_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 1 << 19
+_CACHED_WORD_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,21 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     return ids_and_texts(docs).select("doc_id", count("text").alias("n_tokens"))
 
 
+class _WordCache(dict):
+    """Remembers the counts of short words, and starts afresh when it is full."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def __missing__(self, word: str) -> int:
+        pieces = self._count(word)
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        if len(word) <= _CACHED_WORD_CHARS:
+            self[word] = pieces
+        return pieces
+
+
 class _Counter:
     def __init__(self, scores: dict[str, float], byte_fallback: bool):
         self._automaton = ahocorasick.Automaton()
@@ -85,7 +101,7 @@ class _Counter:
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
-        self._in_word = lru_cache(CACHED_WORDS)(self._in_new_word)
+        self._in_word = _WordCache(self._in_new_word).__getitem__
 
     def in_texts(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._in_text(text) for text in texts.to_pylist()], pa.int64())
