@@ -13,6 +13,7 @@ No bucket is capped. Every link is exact, and a pair right at the threshold fail
 less than once in 100,000. Only the tiles are quadratic, in the members neither joined nor shed.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.batches import MEGABYTE, list_array, text_function
+from spokewise.llm.batches import MEGABYTE, owners, slices, text_function
 from spokewise.llm.components import smallest_reachable
 from spokewise.llm.frames import boxed, settle
 from spokewise.llm.minhash import (
@@ -132,14 +133,22 @@ def without_loners(members: DataFrame, pivots: DataFrame, likeness: Likeness) ->
     counting those bounds a member's similarity to all the others at once.
     """
 
-    def shingles_of(texts: pa.Array) -> pa.ListArray:
-        shingles, offsets = shingle_sets(texts, likeness)
-        return list_array(offsets, shingles.view(np.int64))
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                shingles, offsets = shingle_sets(batch["text"][rows], likeness)
+                holders = pa.table(batch[rows].select(["pivot", "node"]).take(owners(offsets)))
+                listed = holders.append_column("shingle", [shingles.view(np.int64)])
+                groups = listed.group_by(["pivot", "shingle"], use_threads=False)
+                yield from groups.aggregate([("node", "min"), ("node", "count")]).to_batches()
 
     member, crowd = ["pivot", "node"], members.join(pivots, "pivot", "left_semi")
-    shingle = F.explode(text_function(lambda: shingles_of, "array<long>")("text")).alias("shingle")
-    holders = crowd.select(*member, shingle).groupBy("pivot", "shingle")
-    unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    schema = "pivot long, shingle long, node_min long, node_count long"
+    holders = crowd.select(*member, "text").mapInArrow(count_holders, schema)
+    holders = holders.groupBy("pivot", "shingle").agg(
+        F.min("node_min").alias("node"), F.sum("node_count").alias("holders")
+    )
+    unshared = holders.where("holders = 1")
     counts = crowd.join(unshared.groupBy(*member).count(), member, "left").fillna(0, "count")
     counts = settle(counts.select(*member, "n_shingles", F.col("count").alias("own")))
     fewest = materialize(counts.groupBy("pivot").agg(F.min("own").alias("fewest")))
