@@ -221,11 +221,20 @@ def test_planted_faults_stand_out_with_their_reasons(spark):
     assert flagged == sorted((row["user_day_code"],) * 2 for row in planted)
 
 
-def test_anomaly_scoring_stores_no_day_with_a_single_trip(spark, monkeypatch):
+def test_anomaly_scoring_takes_four_scans_and_stores_no_day_with_one_trip(spark, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
     stored, store = [], anomalies.materialize
     monkeypatch.setattr(anomalies, "materialize", lambda rows: stored.append(rows) or store(rows))
     rows = [trip(rider=f"rider {n}") for n in range(500)] + [trip(rider="busy")] * 3
-    assert score_anomalies(trips(spark, rows), table(spark, "stations", [])).count() == len(rows)
+    source, stations = trips(spark, rows).coalesce(1), table(spark, "stations", [])
+    scored = score_anomalies(source.mapInArrow(counted, source.schema), stations)
+    assert (len(scored.collect()), rows_read.value) == (len(rows), 4 * len(rows))
     assert max(step.count() for step in stored) <= 3
 
 
