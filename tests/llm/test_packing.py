@@ -5,7 +5,6 @@ from collections import defaultdict
 from zlib import crc32
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
