@@ -1,6 +1,6 @@
 """The network that trips weave between stations.
 
-Each job scans the trips once, down to one row per route, and then iterates with joins on that
-table. Every few steps the state is written to the shared scratch folder, which keeps plans short
-and means that a lost executor costs only those steps.
+Each job scans the trips once, down to one row per route or station-day, and most then iterate with
+joins on that table. Every few steps the state is written to the shared scratch folder, which keeps
+plans short and means that a lost executor costs only those steps.
 """

@@ -2,7 +2,7 @@
 
 Their results do not depend on how the input is batched or ordered, and a message counts however
 late it is, so none uses a watermark. Counts per code, station or time window live in Spark's state
-store. Whatever grows with the number of trips lives in partitioned tables instead: a batch picks out
+store. Whatever grows with the number of trips lives in partitioned tables instead: a batch picks
 the stored rows that share its keys, and appends its own rows and the results that it changes. So it
 shuffles and writes in proportion to its own size. A batch replayed after a stop changes nothing.
 """
