@@ -2,7 +2,7 @@
 
 Each task keeps a fixed number of sequences open. A document goes into the one that it fills best;
 when it fits none, the fullest is emitted to make room. What is still open when the tasks end is
-packed again, some dozens of tasks' leftovers at a time. Only those leftovers are ever shuffled.
+packed again, several tasks' leftovers at a time. Only those leftovers are ever shuffled.
 """
 
 from bisect import bisect_left, insort
@@ -46,7 +46,7 @@ class PackingSettings:
     sequence_tokens: int = 1024
     open_sequences: int = 128
     max_padding: int = 8
-    merge_width: int = 64
+    merge_width: int = 16
 
     def __post_init__(self):
         if min(self.sequence_tokens, self.open_sequences, self.max_padding + 1) < 1:
@@ -91,8 +91,8 @@ def pack_documents(
         last_task = level.where(unplaced).agg(F.max("task")).first()[0]
         if last_task is None:
             return pieces.where(~unplaced).drop("task")
-        is_final = last_task < settings.merge_width
-        level = materialize(_merged(level.where(unplaced), settings, depth, is_final))
+        groups = last_task // settings.merge_width + 1
+        level = materialize(_merged(level.where(unplaced), settings, depth, groups))
         pieces = pieces.unionByName(level)
 
 
@@ -172,18 +172,16 @@ class _OpenSequences:
             yield sequence
 
 
-def _merged(
-    leftovers: DataFrame, settings: PackingSettings, depth: int, is_final: bool
-) -> DataFrame:
-    """Pack the leftovers of `merge_width` tasks at a time, longest first."""
+def _merged(leftovers: DataFrame, settings: PackingSettings, depth: int, groups: int) -> DataFrame:
+    """Deal the tasks' leftovers evenly into `groups`, and pack each group longest first."""
 
     def merge(group: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
         rows = group.sort_by(order).select(_Piece._fields).to_pylist()
         pieces, task = (_Piece(**row) for row in rows), group["task"][0].as_py()
-        return pa.Table.from_batches(_packed(pieces, settings, depth, task, is_final), _PIECES)
+        return pa.Table.from_batches(_packed(pieces, settings, depth, task, groups == 1), _PIECES)
 
-    grouped = leftovers.withColumn("task", F.floor(F.col("task") / settings.merge_width))
+    grouped = leftovers.withColumn("task", F.col("task") % groups)
     return grouped.groupBy("task").applyInArrow(merge, from_arrow_schema(_PIECES))
 
 
