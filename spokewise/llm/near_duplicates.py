@@ -84,8 +84,8 @@ def _groups(docs: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
     circles = settle(wanted.join(texts, "key").dropDuplicates(["pivot", "node"]).drop("key"))
     members = circles.where(F.col("node") != F.col("pivot"))
     by_pivots = smallest_reachable(_pivot_links(circles, members, likeness))
-    labelled = _relabelled(members.withColumn("label", F.col("node")), by_pivots)
-    by_tiles = smallest_reachable(_tile_links(labelled, likeness, block_bytes))
+    labelled = materialize(_relabelled(members.withColumn("label", F.col("node")), by_pivots))
+    by_tiles = smallest_reachable(tile_links(labelled, likeness, block_bytes))
 
     labels = nodes.select("digest", "first_id", F.col("node").alias("label"))
     labels = materialize(_relabelled(_relabelled(labels, by_pivots), by_tiles))
@@ -170,7 +170,7 @@ def _divided_circles(members: DataFrame, block_bytes: int) -> DataFrame:
     return materialize(circles.where("outer_blocks > 0"))
 
 
-def _tile_links(members: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+def tile_links(members: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
     """Links between the labels of each circle. Its largest label is never tiled against itself."""
     circles = _divided_circles(members, block_bytes)
     crowded = circles.where(F.col("outer_blocks") > _CROWDED_BLOCKS)
@@ -189,7 +189,8 @@ def _tile_links(members: DataFrame, likeness: Likeness, block_bytes: int) -> Dat
     def spanning_links(rows: pa.Table) -> pa.Table:
         return _spanning_links(rows, likeness)
 
-    by_tile = tiles.groupBy("pivot", "low", "high")
+    # Rows that the join has dealt by pivot would otherwise stay so, with all of a circle's tiles.
+    by_tile = tiles.repartition("pivot", "low", "high").groupBy("pivot", "low", "high")
     return by_tile.applyInArrow(spanning_links, "node long, other long")
 
 

@@ -15,6 +15,7 @@ from spokewise.llm.minhash import Likeness, estimated_similarities, estimated_si
 from spokewise.llm.near_duplicates import (
     drop_near_duplicates,
     group_near_duplicates,
+    tile_links,
     without_loners,
 )
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -85,6 +86,20 @@ def test_pages_of_one_template_are_shed_unless_they_could_match(spark):
     assert sorted(left.select("pivot", "node").collect()) == [(2, 0), (2, 5)]
 
 
+def test_the_tiles_of_one_circle_are_spread_over_tasks_after_a_shuffled_join(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    members = spark.range(64).selectExpr(
+        "id % 1 AS pivot", "id AS node", "id AS label", "array_repeat(0L, 8) AS signature"
+    )
+    links = tile_links(members.withColumn("text", F.lit("same")), Likeness(), block_bytes=300_000)
+    assert len({task for (task,) in links.select(F.spark_partition_id()).collect()}) > 3
+
+
 def test_bit_counts_estimate_similarity_without_bias(spark):
     pairs = [prose(seed, 300, 10**9) for seed in range(100)]
     texts = [" ".join(part) for words in pairs for part in (words[:225], words[75:])]
