@@ -5,6 +5,9 @@ two versions' sketches cancels what they share, however long they are. A cell th
 digest reveals it, and taking that digest out of its other cells reveals more. If this peeling gets
 stuck, both versions are sketched again at four times the size.
 
+The value stored under a digest is a hash of each of the paragraph's two ends. Peeling recovers it
+too, which tells a paragraph that was edited from one that was replaced by something else.
+
 A sketch lists only its occupied cells, so the work follows the number of paragraphs and not the
 size of the sketch. All of it is SQL expressions within a row: no Python worker and no shuffle.
 
@@ -12,7 +15,7 @@ A paragraph is a line that is not blank, without the white space around it. Thei
 repeats do not matter, and a null text has none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,10 @@ from spokewise.llm.arrays import let
 
 PARTS = 3
 PART_CELLS = 16
+END_CHARS = 24
+
+# A changed paragraph counts as this much of a shared one for each end that it has kept.
+_SHARE_PER_END = 1 / 3
 
 _GROWTH = 4
 _MOST_PART_CELLS = 1 << 29
@@ -40,39 +47,47 @@ def compare_versions(
     Adds, or replaces, `n_paragraphs`, `fingerprint`, and for each version a struct `<name>_diff`:
     that version's `fingerprint`, the digests that it `removed` and `added`, the number of `cells`
     that it took to recover them, and `likeness`, the share of all paragraphs that both texts have.
-    Two texts without paragraphs have likeness 1.
+    A changed paragraph is a third shared for each end that it has kept, so only equal sets of
+    paragraphs, also empty ones, have likeness 1.
     """
     if not 1 <= part_cells <= _MOST_PART_CELLS:
         raise ValueError(f"part_cells must be from 1 to {_MOST_PART_CELLS}")
     sides = [_sketched(F.col(name), part_cells) for name in ("text", *versions)]
     sketched = rows.select(F.struct("*").alias("row"), F.array(*sides).alias("sides"))
     own = F.col("sides")[0]
-    added = {"n_paragraphs": F.size(own.digests), "fingerprint": _as_text(own)}
+    added = {"n_paragraphs": F.size(own.entries), "fingerprint": _as_text(own)}
     for number, name in enumerate(versions, 1):
         added[f"{name}_diff"] = _difference(own, F.col("sides")[number], part_cells)
     kept = {name: F.col("row")[name] for name in rows.columns}
     return sketched.select(*(value.alias(name) for name, value in (kept | added).items()))
 
 
-def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs."""
+def paragraph_entries(text: Column) -> Column:
+    """For each distinct paragraph, its 64-bit `digest`, and 32 bits of hash for both its `ends`."""
+
+    def entry(paragraph: Column) -> Column:
+        opening, closing = (F.crc32(end(paragraph, F.lit(END_CHARS))) for end in (F.left, F.right))
+        return _struct(digest=F.xxhash64(paragraph), ends=F.shiftleft(opening, 32) + closing)
+
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.array_distinct(F.transform(F.array_remove(trimmed, ""), lambda line: F.xxhash64(line)))
+    return F.transform(F.array_distinct(F.array_remove(trimmed, "")), entry)
 
 
 def _sketched(text: Column, part_cells: int) -> Column:
     size = F.lit(part_cells)
     return let(
-        paragraph_digests(text),
-        lambda digests: _struct(digests=digests, size=size, cells=_sketch(digests, size)),
+        paragraph_entries(text),
+        lambda entries: _struct(entries=entries, size=size, cells=_sketch(entries, size)),
     )
 
 
 def _as_text(side: Column) -> Column:
-    cells = F.transform(
-        side.cells, lambda c: F.concat_ws(":", c.place, c.total, F.hex(c.digests), F.hex(c.checks))
-    )
+    def spelt(cell: Column) -> Column:
+        sums = (F.lpad(F.hex(cell[field]), 16, "0") for field in ("digests", "ends", "checks"))
+        return F.concat_ws(":", cell.place, cell.total, F.base64(F.unhex(F.concat(*sums))))
+
+    cells = F.transform(side.cells, spelt)
     return F.concat(F.lit(f"{PARTS}x"), side.size, F.lit("/"), F.array_join(cells, ","))
 
 
@@ -80,15 +95,16 @@ def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _cells_of(digest: Column, sign: Column, size: Column) -> Column:
-    """What adding a digest, or taking it out, does to its three cells."""
+def _cells_of(entry: Column, sign: Column, size: Column) -> Column:
+    """What adding an entry, or taking it out, does to its three cells."""
+    digest = entry.digest
     places = (part * size + F.pmod(F.hash(F.lit(part), digest), size) for part in range(PARTS))
-    check = F.xxhash64(digest)
-    return F.array(*(_struct(place=at, total=sign, digests=digest, checks=check) for at in places))
+    change = {"total": sign, "digests": digest, "ends": entry.ends, "checks": F.xxhash64(digest)}
+    return F.array(*(_struct(place=at, **change) for at in places))
 
 
-def _sketch(digests: Column, size: Column) -> Column:
-    return _summed(F.flatten(F.transform(digests, lambda each: _cells_of(each, F.lit(1), size))))
+def _sketch(entries: Column, size: Column) -> Column:
+    return _summed(F.flatten(F.transform(entries, lambda each: _cells_of(each, F.lit(1), size))))
 
 
 def _summed(changes: Column) -> Column:
@@ -99,6 +115,7 @@ def _summed(changes: Column) -> Column:
             place=cell.place,
             total=cell.total + change.total,
             digests=cell.digests.bitwiseXOR(change.digests),
+            ends=cell.ends.bitwiseXOR(change.ends),
             checks=cell.checks.bitwiseXOR(change.checks),
         )
 
@@ -120,11 +137,11 @@ def _summed(changes: Column) -> Column:
 
 
 def _peeled(cells: Column, size: Column) -> Column:
-    """The signed digests that can be `found` in a sketch, and the `cells` that are then left."""
+    """The signed entries that can be `found` in a sketch, and the `cells` that are then left."""
 
     def peel(state: Column, _: Column) -> Column:
         def take_out(pure: Column) -> Column:
-            undone = F.transform(pure, lambda each: _cells_of(each.digest, -each.sign, size))
+            undone = F.transform(pure, lambda each: _cells_of(each, -each.sign, size))
             left = _summed(F.concat(state.cells, F.flatten(undone)))
             peeled = _struct(cells=left, found=F.concat(state.found, pure), done=F.lit(False))
             return F.when(F.size(pure) > 0, peeled).otherwise(state.withField("done", F.lit(True)))
@@ -132,7 +149,7 @@ def _peeled(cells: Column, size: Column) -> Column:
         pure = F.filter(
             state.cells, lambda c: (F.abs(c.total) == 1) & (c.checks == F.xxhash64(c.digests))
         )
-        signed = F.transform(pure, lambda cell: _struct(digest=cell.digests, sign=cell.total))
+        signed = F.transform(pure, lambda c: _struct(digest=c.digests, ends=c.ends, sign=c.total))
         distinct = let(F.sort_array(signed), _without_neighbouring_repeats)
         return F.when(state.done, state).otherwise(let(distinct, take_out))
 
@@ -146,12 +163,22 @@ def _without_neighbouring_repeats(ordered: Column) -> Column:
 
 
 def _nothing_found() -> Column:
-    return F.array().cast("array<struct<digest: long, sign: int>>")
+    return F.array().cast("array<struct<digest: long, ends: long, sign: int>>")
+
+
+def _kept_ends(removed: Column, added: Column) -> Column:
+    """How many openings and closings occur among both the removed and the added entries."""
+
+    def in_both(half: Callable[[Column, int], Column]) -> Column:
+        sides = (F.transform(side.ends, lambda ends: half(ends, 32)) for side in (removed, added))
+        return F.size(F.array_intersect(*sides))
+
+    return in_both(F.shiftright) + in_both(F.shiftleft)
 
 
 def _difference(own: Column, other: Column, part_cells: int) -> Column:
     def at_size(side: Column, size: Column) -> Column:
-        return F.when(size == side.size, side.cells).otherwise(_sketch(side.digests, size))
+        return F.when(size == side.size, side.cells).otherwise(_sketch(side.entries, size))
 
     def attempt(outcome: Column, size: Column) -> Column:
         negated = F.transform(at_size(other, size), lambda c: c.withField("total", -c.total))
@@ -163,14 +190,17 @@ def _difference(own: Column, other: Column, part_cells: int) -> Column:
         return F.when(outcome.size.isNull(), let(peeled, verdict)).otherwise(outcome)
 
     def report(outcome: Column) -> Column:
-        removed = F.filter(outcome.found, lambda each: each.sign > 0).digest
-        added = F.filter(outcome.found, lambda each: each.sign < 0).digest
-        paragraphs = F.size(own.digests)
-        share = F.try_divide(paragraphs - F.size(removed), paragraphs + F.size(added))
+        removed = F.filter(outcome.found, lambda each: each.sign > 0)
+        added = F.filter(outcome.found, lambda each: each.sign < 0)
+        both, either = F.size(own.entries) - F.size(removed), F.size(own.entries) + F.size(added)
+        share = let(
+            _SHARE_PER_END * _kept_ends(removed, added),
+            lambda partly: F.try_divide(both + partly, either - partly),
+        )
         recovered = _struct(
             fingerprint=_as_text(other),
-            removed=F.sort_array(removed),
-            added=F.sort_array(added),
+            removed=F.sort_array(removed.digest),
+            added=F.sort_array(added.digest),
             cells=PARTS * outcome.size,
             likeness=F.coalesce(share, F.lit(1.0)),
         )

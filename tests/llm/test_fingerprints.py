@@ -11,8 +11,21 @@ from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 VERSIONS = "text string, later string"
 
 
+def lines_of(text):
+    return {line.strip(" \t\r") for line in (text or "").split("\n")} - {""}
+
+
+def likeness(*texts):
+    one, other = map(lines_of, texts)
+    partly = sum(
+        len({line[end] for line in one - other} & {line[end] for line in other - one})
+        for end in (slice(24), slice(-24, None))
+    ) * (1 / 3)
+    return (len(one & other) + partly) / (len(one | other) - partly) if one | other else 1.0
+
+
 def digests_of(text):
-    lines = {line.strip(" \t\r") for line in (text or "").split("\n")} - {""}
+    lines = lines_of(text)
     return {int.from_bytes(xxhash.xxh64_digest(line.encode(), 42), signed=True) for line in lines}
 
 
@@ -35,7 +48,8 @@ def test_exactly_the_differing_paragraphs_are_recovered(compared):
     for row in compared:
         own, later, diff = digests_of(row.text), digests_of(row.later), row.later_diff
         assert (diff.removed, diff.added) == (sorted(own - later), sorted(later - own))
-        assert diff.likeness == (len(own & later) / len(own | later) if own | later else 1)
+        assert diff.likeness == likeness(row.text, row.later)
+        assert (diff.likeness == 1) == (own == later) and 0 <= diff.likeness <= 1
         assert (row.fingerprint == diff.fingerprint) == (own == later)
         assert row.n_paragraphs == len(own)
 
@@ -47,6 +61,21 @@ def test_a_sketch_grows_with_the_difference_and_not_with_the_texts(compared):
     assert len(large_change.fingerprint) < 2500
 
 
+def test_an_edited_paragraph_is_told_from_a_replaced_one(spark):
+    start, end = "Él 🚲 rode out early on that Monday, ", " and came home again long after dark."
+    later = {
+        f"{start}ate{end}": 1,
+        f"{start}slept{end}": 1 / 2,
+        f"{start}and never came back": 1 / 5,
+        f"Somebody else left{end}": 1 / 5,
+        f"{start}\n{end}": 2 / 7,
+        "Something else altogether, and of much the same length as the first.": 0,
+    }
+    rows = spark.createDataFrame([(f"{start}ate{end}", text) for text in later], VERSIONS)
+    found = compare_versions(rows, ["later"]).select("later", "later_diff.likeness")
+    assert dict(found.collect()) == pytest.approx(later)
+
+
 def test_repeated_rows_missing_ids_clashing_columns_and_no_python(spark):
     rows = [(1, "a\nb"), (1, "a\nb"), (None, " b \r\n\na\na")]
     docs = with_clashing_columns(documents(spark, rows), "row", "sides", "fingerprint")
