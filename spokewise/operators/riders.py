@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spokewise.domains import RIDER_DAY, RIDER_GROUP, ROUTE
 from spokewise.functions.codes import each_code, is_round_trip
 from spokewise.operators.counts import add_up, count_trips
+from spokewise.operators.partitions import spread_by
 from spokewise.operators.usage import with_hour
 
 
@@ -20,7 +21,7 @@ def riders_by_segment(
 ) -> DataFrame:
     """Trips, distinct rider-days and their ratio per dimension and observed code."""
     # Once a rider's day is in one task, it can be told apart in every dimension without a shuffle.
-    days = count_trips(trips, *RIDER_DAY, *RIDER_GROUP).repartition(*RIDER_DAY)
+    days = count_trips(spread_by(trips, *RIDER_DAY), *RIDER_DAY, *RIDER_GROUP)
     coded = days.select(each_code(dimensions), *RIDER_DAY, "trips")
     per_rider = add_up(coded, "dimension", "code", *RIDER_DAY)
     counts = add_up(per_rider, "dimension", "code", rider_days=F.count("*"))

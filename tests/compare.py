@@ -50,8 +50,21 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def executed_steps(result):
     """One line for each operator that ran, subqueries included and reused shuffles left out."""
+    return [node.simpleString(1000) for node in _executed_nodes(result)]
+
+
+def groups_per_task(result):
+    """The mean number of groups that a task held, in the aggregate for which that is highest."""
+    return max(
+        node.metrics().apply("numOutputRows").value() / node.inputRDDs().head().getNumPartitions()
+        for node in _executed_nodes(result)
+        if node.nodeName() == "HashAggregate"
+    )
+
+
+def _executed_nodes(result):
     result.toArrow()
-    steps, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    executed, waiting = [], [result._jdf.queryExecution().executedPlan()]
     while waiting:
         node = waiting.pop()
         name = node.nodeName()
@@ -60,10 +73,10 @@ def executed_steps(result):
         elif name.endswith("QueryStage"):
             waiting.append(node.plan())
         else:
-            steps.append(node.simpleString(1000))
+            executed.append(node)
             for nodes in (node.children(), node.subqueries()):
                 waiting += [nodes.apply(place) for place in range(nodes.size())]
-    return steps
+    return executed
 
 
 def _sorted(table: pa.Table) -> pa.Table:
