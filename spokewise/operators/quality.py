@@ -8,6 +8,7 @@ from spokewise.functions.codes import is_among, is_round_trip
 from spokewise.functions.dates import date_as_written
 from spokewise.functions.measures import riding_seconds
 from spokewise.operators.counts import count_trips, fill_codes
+from spokewise.operators.partitions import spread_by
 from spokewise.sources.archive import ARCHIVE_COLUMNS
 
 _TEXT_COLUMNS = ("user_day_code", "unplug_time")
@@ -69,7 +70,9 @@ def cleaning_impact(trips: DataFrame) -> DataFrame:
 
 
 def _distinct_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ARCHIVE_COLUMNS).agg(F.count("*").alias("copies"))
+    # Few rows repeat, so counting before the shuffle would hold a whole file split for no gain.
+    spread = spread_by(rows, *ARCHIVE_COLUMNS)
+    return spread.groupBy(*ARCHIVE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def _cell(name: str) -> Column:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators.partitions import spread_by
+from spokewise.operators.quality import repeated_trips
 from spokewise.operators.riders import riders_by_segment
 from spokewise.sources.archive import valid_trips
 from spokewise.storage.scratch import materialize
@@ -64,3 +65,9 @@ def test_no_task_holds_all_rider_days(archive):
         ("month", 3, *counts),
         ("user_type", 1, *counts),
     ]
+
+
+def test_no_task_holds_a_whole_file_to_find_its_repeats(archive):
+    result = repeated_trips(archive)
+    assert groups_per_task(result) < RIDERS / 4
+    assert [row.copies for row in result.collect()] == [2] * REPEATS
