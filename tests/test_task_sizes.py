@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators.partitions import spread_by
-from spokewise.operators.quality import repeated_trips
+from spokewise.operators.quality import cleaning_impact, repeated_trips
 from spokewise.operators.riders import riders_by_segment
 from spokewise.sources.archive import valid_trips
 from spokewise.storage.scratch import materialize
@@ -52,7 +52,8 @@ def test_the_number_of_tasks_follows_the_size_of_the_input(spark, configure, meb
 
 def test_an_input_of_unknown_size_gets_the_partitions_of_the_session(spark, configure):
     configure({"spark.sql.shuffle.partitions": "3"})
-    rows = spark.sparkContext.parallelize([(number,) for number in range(100)], 1).toDF("id long")
+    numbers = spark.sparkContext.parallelize([(number,) for number in range(100)], 1)
+    rows = spark.createDataFrame(numbers, "id long")
     assert tasks_of(spread_by(rows, "id")) == 3
 
 
@@ -71,3 +72,10 @@ def test_no_task_holds_a_whole_file_to_find_its_repeats(archive):
     result = repeated_trips(archive)
     assert groups_per_task(result) < RIDERS / 4
     assert [row.copies for row in result.collect()] == [2] * REPEATS
+
+
+def test_no_task_holds_a_whole_file_to_clean_it(archive):
+    result = cleaning_impact(valid_trips(archive))
+    cleaned = [(stage, 4, RIDERS, 600.0) for stage in range(1, 5)]
+    assert groups_per_task(result) < RIDERS / 4
+    assert rows_of(result) == [(0, 4, RIDERS + REPEATS, 600.0), *cleaned]
