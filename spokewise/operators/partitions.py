@@ -2,12 +2,16 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # The stored input per task. As groups in memory, trips take some 40 times their size in Parquet.
 _LEAST_TASK_BYTES = 2**20
 _MOST_TASK_BYTES = 16 * 2**20
 
+# In a shuffle's buffer trips take some 15 times their size, so the groups of this part of a file
+# split still need less memory than buffering all of it.
+_PART_OF_SPLIT = 1 / 4
+
 # Spark gives a source that it cannot measure the largest 64-bit size.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -23,9 +27,22 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if size := _source_bytes(rows):
         tasks = min(max(tasks, ceil(size / _MOST_TASK_BYTES)), ceil(size / _LEAST_TASK_BYTES))
+        tasks = _prefer_unbuffered(rows.sparkSession, tasks, size)
     return rows.repartition(tasks, *keys)
 
 
+def _prefer_unbuffered(spark: SparkSession, tasks: int, size: int) -> int:
+    """Lower `tasks` to as many as a scan can write to directly, where that takes less memory.
+
+    For more partitions than the bypass threshold, each scan task collects its whole file split in
+    memory to sort it. That pays only for an input so large that fewer tasks would hold about as
+    much in groups, so in both cases the size of a split bounds the memory of a task.
+    """
+    direct = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    share = spark._jconf.filesMaxPartitionBytes() * _PART_OF_SPLIT
+    return min(tasks, direct) if size <= direct * share else tasks
+
+
 def _source_bytes(rows: DataFrame) -> int | None:
     """The size of the tables behind `rows`, without a scan; None for an RDD or in Spark Connect."""
     if not hasattr(rows, "_jdf"):

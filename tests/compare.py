@@ -62,6 +62,17 @@ def groups_per_task(result):
     )
 
 
+def buffered_columns(result):
+    """The columns of those shuffles whose tasks collected their rows in memory before writing."""
+    return {
+        name
+        for node in _executed_nodes(result)
+        if node.nodeName() == "Exchange"
+        and "BypassMergeSort" not in node.shuffleDependency().shuffleHandle().toString()
+        for name in node.schema().fieldNames()
+    }
+
+
 def _executed_nodes(result):
     result.toArrow()
     executed, waiting = [], [result._jdf.queryExecution().executedPlan()]

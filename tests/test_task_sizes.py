@@ -8,7 +8,7 @@ from spokewise.operators.quality import cleaning_impact, repeated_trips
 from spokewise.operators.riders import riders_by_segment
 from spokewise.sources.archive import valid_trips
 from spokewise.storage.scratch import materialize
-from tests.compare import groups_per_task, rows_of
+from tests.compare import buffered_columns, groups_per_task, rows_of
 
 RIDERS = 150_000
 REPEATS = 10
@@ -50,6 +50,16 @@ def test_the_number_of_tasks_follows_the_size_of_the_input(spark, configure, meb
     assert tasks_of(spread_by(spark.range(mebibytes * 2**20 // 8), "id")) == tasks
 
 
+@pytest.mark.parametrize(
+    ("mebibytes", "split", "tasks"), [(4000, "128m", 200), (8000, "128m", 500), (4000, "16m", 250)]
+)
+def test_splits_are_buffered_only_once_the_groups_would_cost_as_much(
+    spark, configure, mebibytes, split, tasks
+):
+    configure({"spark.sql.files.maxPartitionBytes": split, "spark.sql.adaptive.enabled": "false"})
+    assert spread_by(spark.range(mebibytes * 2**20 // 8), "id").rdd.getNumPartitions() == tasks
+
+
 def test_an_input_of_unknown_size_gets_the_partitions_of_the_session(spark, configure):
     configure({"spark.sql.shuffle.partitions": "3"})
     numbers = spark.sparkContext.parallelize([(number,) for number in range(100)], 1)
@@ -79,3 +89,24 @@ def test_no_task_holds_a_whole_file_to_clean_it(archive):
     cleaned = [(stage, 4, RIDERS, 600.0) for stage in range(1, 5)]
     assert groups_per_task(result) < RIDERS / 4
     assert rows_of(result) == [(0, 4, RIDERS + REPEATS, 600.0), *cleaned]
+
+
+def test_no_task_buffers_its_split_to_clean_it_in_a_session_of_many_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    # Made-up trips, each twice, picked from a source that Spark measures as 320 MB. No column is a
+    # constant, which Spark would drop from the grouping.
+    picked = spark.range(40_000_000, numPartitions=2).where("id % 40000 = 0")
+    rows = picked.selectExpr("int(id / 40000) % 500 AS trip").selectExpr(
+        "string(trip) AS user_day_code",
+        "trip + 1L AS start_station",
+        "trip + 2L AS end_station",
+        "concat('2019-03-04T0', trip % 10) AS unplug_time",
+        "trip + 600L AS travel_seconds",
+        "trip % 3 AS user_type",
+        "trip % 2 AS age_range",
+    )
+    result = cleaning_impact(valid_trips(rows))
+    assert "user_day_code" not in buffered_columns(result)
+    assert rows_of(result) == [
+        (stage, age, 250 if stage else 500, 849.0 + age) for stage in range(5) for age in (0, 1)
+    ]
