Stop rereading every visit in stream_onward_trips

Symptom: stream_onward_trips read 15,918,380 rows for a feed of 800,000 messages.
Evidence: each batch stored all its visits, three per message, and scanned them five times: four times for three joins and once for the history. Only 121,721 of 2.3 million visits have a counterpart within the wait.
Fix: match instants in one sorted pass per rider, station and slot, store only the visits in reach and join those once. The history is appended straight from the batch; its layout and the results are unchanged.
Effect: at 1 GB of input CPU 827 -> 728 s, shuffle 4.78 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 1.37 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3007 -> 2878 s, shuffle 29.47 -> 26.23 GB, spill 0.14 -> 0.00 GB, read 26.98 -> 8.73 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 728 -> 796 s, shuffle 4.76 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 1.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,6 @@
 """Journeys split in two: a rider docks and soon takes another bike from the same station."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import MICROS_PER_SECOND, epoch_micros
@@ -39,9 +39,8 @@ def onward_trips(feed: DataFrame, output: str, max_wait_seconds: int = 600) -> S
         earlier = related_rows(visits, batch, _PLACE).withColumn("is_new", F.lit(False))
         both = earlier.unionByName(batch.withColumn("is_new", F.lit(True)))
         with temporary_scratch():
-            nearby = materialize(both.distinct())
-            pairs.append(_new_pairs(nearby, max_wait_seconds))
-            visits.append(nearby.where("is_new"))
+            pairs.append(_new_pairs(both.distinct(), max_wait_seconds))
+        visits.append(batch.distinct())
 
     def shortest_waits() -> DataFrame:
         by_pair = pairs.read().groupBy("first_record", "next_record")
@@ -77,26 +76,64 @@ def _visits(feed: DataFrame, max_wait_seconds: int) -> DataFrame:
 
 
 def _new_pairs(visits: DataFrame, max_wait_seconds: int) -> DataFrame:
-    """Match distinct instants first, and only then look up the records behind them.
+    """Match instants in one pass over `visits`, and only then join the records behind them.
 
     However many records share an instant, no two are compared unless the wait between them fits.
     """
-    dockings, departures = (
-        visits.where(side).select(*_PLACE, "micros", "record_id", "is_new").toDF(*_PLACE, *names)
-        for side, *names in (
-            ("docks", "docked", "first_record", "first_is_new"),
-            ("NOT docks", "departed", "next_record", "next_is_new"),
-        )
+    matched = materialize(_match_instants(visits, max_wait_seconds * MICROS_PER_SECOND))
+    dockings = matched.where("docks").select(
+        *_PLACE,
+        F.col("last_instant").alias("instant"),
+        F.col("micros").alias("docked"),
+        F.col("record_id").alias("first_record"),
+        F.col("is_new").alias("first_is_new"),
+    )
+    departures = matched.where("NOT docks AND first_instant <= last_instant").select(
+        *_PLACE,
+        F.explode(F.sequence("first_instant", "last_instant")).alias("instant"),
+        F.col("micros").alias("departed"),
+        F.col("record_id").alias("next_record"),
+        F.col("is_new").alias("next_is_new"),
     )
     wait = F.col("departed") - F.col("docked")
+    # Spark's size estimate leaves out the rows that `explode` adds, so it is no basis to broadcast.
     return (
-        dockings.select(*_PLACE, "docked")
-        .distinct()
-        .join(departures.select(*_PLACE, "departed").distinct(), _PLACE)
-        .where(wait.between(0, max_wait_seconds * MICROS_PER_SECOND))
-        .join(dockings, [*_PLACE, "docked"])
-        .join(departures, [*_PLACE, "departed"])
+        dockings.join(departures.hint("merge"), [*_PLACE, "instant"])
         .where("first_record <> next_record AND (first_is_new OR next_is_new)")
         .groupBy("bucket", "first_record", "next_record")
         .agg(F.floor(F.min(wait) / MICROS_PER_SECOND).alias("gap_seconds"))
     )
+
+
+def _match_instants(visits: DataFrame, max_wait_micros: int) -> DataFrame:
+    """The visits that are not too early or too late for all of the other kind at their place.
+
+    The distinct instants of a place's dockings are numbered in order. A departure can continue
+    those from its `first_instant` to its `last_instant`; a docking's `last_instant` is its own.
+    """
+    in_order = Window.partitionBy(*_PLACE).orderBy("micros")
+    place = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    docks, micros = F.col("docks"), F.col("micros")
+    docked, departed = F.when(docks, micros), F.when(~docks, micros)
+    first_docked, last_docked = F.min(docked).over(place), F.max(docked).over(place)
+    first_departed, last_departed = F.min(departed).over(place), F.max(departed).over(place)
+
+    # The wait is only ever subtracted: added to the end of a junk duration, it could overflow.
+    followed = micros.between(first_departed - max_wait_micros, last_departed)
+    follows = (first_docked <= micros) & (micros - max_wait_micros <= last_docked)
+    in_reach = visits.select(
+        "*",
+        F.when(docks, followed).otherwise(follows).alias("in_reach"),
+        (docks & ~docked.eqNullSafe(F.max(docked).over(before))).alias("opens_instant"),
+    ).where("in_reach")
+
+    def instants_until(offset: int) -> Column:
+        so_far = in_order.rangeBetween(Window.unboundedPreceding, offset)
+        return F.count_if("opens_instant").over(so_far)
+
+    return in_reach.select(
+        *visits.columns,
+        (instants_until(-max_wait_micros - 1) + 1).alias("first_instant"),
+        instants_until(0).alias("last_instant"),
+    )

@@ -1,8 +1,8 @@
 """Streaming jobs that are stopped after every delivery and get their messages out of order."""
 
 import random
-from datetime import date, datetime
-from itertools import count
+from datetime import date, datetime, timedelta
+from itertools import count, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -194,6 +194,70 @@ def test_a_flood_of_equal_round_trips_is_not_compared_pair_by_pair(run):
     assert run(onward.onward_trips, [*flood, follower]) == [(n, -1, 60) for n in copies]
 
 
+def test_only_the_visits_that_can_pair_up_are_read_back_and_joined(run, monkeypatch):
+    append, rows_read_back, steps = StoredTable.append, [], []
+
+    def watched_append(stored, rows):
+        if stored.path.endswith("onward_pairs"):
+            rows_read_back.extend(pq.read_metadata(file).num_rows for file in rows.inputFiles())
+            steps.extend(step.split()[0] for step in executed_steps(rows))
+        return append(stored, rows)
+
+    monkeypatch.setattr(StoredTable, "append", watched_append)
+    single = [message(n, n, "2020-12-14 08:00", rider=f"rider {n}") for n in range(500)]
+    follower = message(500, 500, "2020-12-14 08:12", start=10, rider="rider 7")
+    assert run(onward.onward_trips, [*single, follower]) == [(7, 500, 120)]
+    assert sum(rows_read_back) == 2
+    assert steps.count("FileScan") == 2
+    assert [step for step in steps if "Join" in step] == ["SortMergeJoin"]
+
+
+@pytest.mark.parametrize("since", ["2020-12-14 23:40", "1969-12-31 23:40"])
+def test_odd_messages_pair_up_as_if_each_were_compared_with_all_others(run, since):
+    draw, tick = random.Random(since), timedelta(microseconds=1)
+
+    def odd_message(number):
+        departed = at(since) + timedelta(minutes=draw.randrange(40)) + draw.choice([0, 0, 1]) * tick
+        sent = message(
+            number,
+            draw.randrange(200),
+            departed.isoformat(),
+            start=draw.choice([1, 2]),
+            end=draw.choice([1, 2]),
+            seconds=draw.choice([-60, 0, 60, 60, 600]),
+            rider=draw.choice(["a", "A", ""]),
+        )
+        compared = "record_id user_day_code start_station end_station departed_at travel_seconds"
+        return sent | {name: None for name in compared.split() if draw.random() < 0.05}
+
+    messages = [odd_message(number) for number in range(300)]
+    # This trip ends within the last second that 64 bits of microseconds can hold.
+    messages.append(message(300, 300, "1970-01-01", end=1, seconds=2**63 // 10**6))
+    gaps = {}
+    for first, then in product(messages, repeat=2):
+        pair = first["record_id"], then["record_id"]
+        place = first["user_day_code"], first["end_station"]
+        times = first["departed_at"], first["travel_seconds"], then["departed_at"]
+        if None in (*pair, *place, *times) or pair[0] == pair[1] or first["travel_seconds"] <= 0:
+            continue
+        wait = (times[2] - times[0]) // tick - times[1] * 10**6
+        if place == (then["user_day_code"], then["start_station"]) and 0 <= wait <= 600 * 10**6:
+            gaps[pair] = min(gaps.get(pair, 600), wait // 10**6)
+    run(onward.onward_trips, messages[:200] * 2)
+    expected = sorted((*pair, gap) for pair, gap in gaps.items())
+    assert run(onward.onward_trips, messages[150:]) == expected
+    assert run(onward.onward_trips, [message(301, None, None)]) == expected
+
+
+def test_onward_trips_survive_a_stop_between_their_two_tables(run, stop_before_publishing):
+    run(onward.onward_trips, [message(1, 1, "2020-12-14 08:00")])
+    stop_before_publishing("onward_visits")
+    with pytest.raises(StreamingQueryException):
+        run(onward.onward_trips, [message(2, 2, "2020-12-14 08:11", start=10)])
+    last = message(3, 3, "2020-12-14 08:23", start=10)
+    assert run(onward.onward_trips, [last]) == [(1, 2, 60), (2, 3, 120)]
+
+
 def test_late_and_unusable_messages_are_set_aside_once(spark, run, tmp_path):
     departures = ["11:50:00.5", "11:50", "10:50", "10:49:59.5"]
     timed = [message(n, n, f"2020-12-20 {time}") for n, time in enumerate(departures)]
