Shuffle the trips once in return_trips

Symptom: return_trips wrote and read 328 MB of shuffle for 0.05 GB of input.
Evidence: the hourly counts and the window each had their own exchange, 132 MB and 189 MB. Counting first saved almost nothing: 4,631,413 trips made 4,561,650 groups.
Fix: spread the trips once by rider-day and pair of stations, so that the counts and the window share that exchange. spread_by takes a weight, which gives this heavier stage three times the tasks. Nothing is broadcast.
Effect: at 1 GB of input CPU 413 -> 404 s, shuffle 3.48 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 160 MB; at 6 GB of input CPU 1993 -> 1443 s, shuffle 20.83 -> 8.43 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 409 -> 386 s, shuffle 3.55 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 160 MB.

@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # The stored input per task. As groups in memory, trips take some 40 times their size in Parquet.
 _LEAST_TASK_BYTES = 2**20
@@ -16,18 +16,21 @@ _PART_OF_SPLIT = 1 / 4
 _UNKNOWN_BYTES = 2**63 - 1
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_by(rows: DataFrame, *keys: Column | str, weight: int = 1) -> DataFrame:
     """Shuffle `rows` by `keys` into tasks small enough to group in memory, without another shuffle.
 
     A plain grouping first holds all groups of a file split in one task, and adaptive execution then
     merges its partitions by their compressed size. Here nothing is grouped before the shuffle or
     merged after it. The session's number of partitions is raised for a large input and lowered for
     a small one. All rows of one key pass through one task, which holds only their groups.
+
+    A plan that holds those groups several times over gets `weight` times as many tasks.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = weight * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if size := _source_bytes(rows):
-        tasks = min(max(tasks, ceil(size / _MOST_TASK_BYTES)), ceil(size / _LEAST_TASK_BYTES))
-        tasks = _prefer_unbuffered(rows.sparkSession, tasks, size)
+        load = weight * size
+        tasks = min(max(tasks, ceil(load / _MOST_TASK_BYTES)), ceil(size / _LEAST_TASK_BYTES))
+        tasks = _prefer_unbuffered(rows.sparkSession, tasks, load)
     return rows.repartition(tasks, *keys)
 
 

@@ -46,8 +46,13 @@ def return_trips(trips: DataFrame) -> DataFrame:
     Trips are not paired with each other. A rider's day between two stations comes down to at most
     48 counts, one per direction and hour, and one pass over those finds each earliest return.
     """
-    rides = count_trips(with_hour(trips).where(~is_round_trip()), *RIDER_DAY, *ROUTE, "hour")
-    same_stations = Window.partitionBy(*RIDER_DAY, F.least(*ROUTE), F.greatest(*ROUTE))
+    one_way = with_hour(trips).where(~is_round_trip())
+    stations = {"low_station": F.least(*ROUTE), "high_station": F.greatest(*ROUTE)}
+    # One shuffle serves the counts and the window. Its tasks hold their groups three times: as
+    # partial counts, as final counts and sorted.
+    spread = spread_by(one_way, *RIDER_DAY, *stations.values(), weight=3).withColumns(stations)
+    rides = count_trips(spread, *RIDER_DAY, *stations, *ROUTE, "hour")
+    same_stations = Window.partitionBy(*RIDER_DAY, *stations)
     later = same_stations.orderBy(F.desc("hour")).rangeBetween(Window.unboundedPreceding, -1)
     upward = F.col("start_station") < F.col("end_station")
 

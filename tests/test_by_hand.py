@@ -79,6 +79,18 @@ def test_a_return_is_later_on_the_same_day_by_the_same_rider(answer):
     ]
 
 
+def test_returns_count_repeats_and_empty_codes_but_no_incomplete_trip(answer):
+    there, back = trip(-1, 2**62, rider=""), trip(2**62, -1, rider="", hour=12)
+    sooner = trip(2**62, -1, rider="", hour=9)
+    rows = [there, there, trip(-1, 2**62, rider="", hour=11), back, back]
+    rows += [row | {name: None} for row in (there, sooner) for name in row]
+    rows += [sooner | {"unplug_time": time} for time in ("", "2019-03-04", "2019-02-30T09")]
+    assert answer("return_trips", trips=rows) == [
+        (-1, 2**62, 3, 3, (4 + 4 + 1) / 3),
+        (2**62, -1, 2, 0, None),
+    ]
+
+
 def test_a_bike_is_in_use_until_just_before_its_return(answer):
     rides = [("08:10", 600), ("08:20", 1), ("08:50", 601), ("08:59:59", 1), ("11:59", 60)]
     rides += [("08:10", seconds) for seconds in (0, None, 604_801)]

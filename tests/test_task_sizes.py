@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.partitions import spread_by
 from spokewise.operators.quality import cleaning_impact, repeated_trips
-from spokewise.operators.riders import riders_by_segment
+from spokewise.operators.riders import return_trips, riders_by_segment
 from spokewise.sources.archive import valid_trips
 from spokewise.storage.scratch import materialize
-from tests.compare import buffered_columns, groups_per_task, rows_of
+from tests.compare import buffered_columns, executed_steps, groups_per_task, rows_of
 
 RIDERS = 150_000
 REPEATS = 10
@@ -50,6 +50,13 @@ def test_the_number_of_tasks_follows_the_size_of_the_input(spark, configure, meb
     assert tasks_of(spread_by(spark.range(mebibytes * 2**20 // 8), "id")) == tasks
 
 
+@pytest.mark.parametrize(("mebibytes", "tasks"), [(1, 1), (8, 6), (48, 9), (4000, 750)])
+def test_a_heavier_plan_gets_more_tasks(spark, configure, mebibytes, tasks):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"})
+    spread = spread_by(spark.range(mebibytes * 2**20 // 8), "id", weight=3)
+    assert spread.rdd.getNumPartitions() == tasks
+
+
 @pytest.mark.parametrize(
     ("mebibytes", "split", "tasks"), [(4000, "128m", 200), (8000, "128m", 500), (4000, "16m", 250)]
 )
@@ -78,6 +85,14 @@ def test_no_task_holds_all_rider_days(archive):
     ]
 
 
+def test_trips_are_shuffled_once_to_find_their_returns(archive):
+    result = return_trips(valid_trips(archive))
+    shuffles = [step for step in executed_steps(result) if step.startswith("Exchange")]
+    assert sum("user_day_code" in shuffle for shuffle in shuffles) == 1
+    assert groups_per_task(result) < RIDERS / 4
+    assert rows_of(result) == [(1, 2, RIDERS + REPEATS, 0, None)]
+
+
 def test_no_task_holds_a_whole_file_to_find_its_repeats(archive):
     result = repeated_trips(archive)
     assert groups_per_task(result) < RIDERS / 4
