@@ -1,7 +1,7 @@
 """Tables of counts under 64-bit hashes, summed by Spark and stored as sorted arrays.
 
 Tasks sum their own counts first and send each range of hashes to its shard, so a frequent key costs
-one entry per slice of text. The tables grow with the corpus and never pass through one process or a
+at most one entry per slice. The tables grow with the corpus and never pass through one process or a
 broadcast. Workers memory-map the shards from the shared folder and page in what they look up. Where
 that folder is not mounted, as with an object store, or the tables are too large for a machine's
 page cache, the same entries are fetched by a join instead, with the same results.
@@ -35,14 +35,18 @@ from spokewise.storage.files import Folder
 from spokewise.storage.scratch import materialize, scratch_folder
 
 RUNS = "shard int, keys binary, counts binary"
+SLICE_BYTES = 2 * MEGABYTE
 
 _STORED = "shard long, key long, counts array<long>"
 _MOST_TASKS = 20_000
 _SHARD_TEXT_BYTES = 12 * MEGABYTE
-_SLICE_BYTES = 2 * MEGABYTE
+_BATCH_KEYS = 30_000
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
+# At least one key, all distinct and sorted, and a row of counts for each.
+Sums = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -64,6 +68,16 @@ class Layout:
         columns = [binary_array(offsets, sorted_keys), binary_array(offsets, counts.astype(float))]
         return pa.record_batch([shards, *columns], names=["shard", "keys", "counts"])
 
+    def summed_runs(self, parts: Iterator[Sums], summed_bytes: int) -> Iterator[pa.RecordBatch]:
+        """Add up consecutive parts until they take `summed_bytes`, and send that sum as `runs`."""
+        for keys, counts in parts:
+            while keys.nbytes + counts.nbytes < summed_bytes and (more := next(parts, None)):
+                keys, counts = _added(keys, counts, *more)
+            # Spark holds on to the last batch, so that must not be a view of all the keys.
+            for first in range(0, len(keys), _BATCH_KEYS):
+                piece = slice(first, first + _BATCH_KEYS)
+                yield self.runs(keys[piece].copy(), counts[piece])
+
     def mapped(self, filled: frozenset[int]) -> Lookup:
         """Look keys up in the files of the `filled` shards. An absent key counts zero."""
 
@@ -145,16 +159,19 @@ def store_counts(
     return CountTable(layout, shards, stored.where("key IS NOT NULL").drop("shard"), totals)
 
 
-def map_with_counts(
+def map_with_counts[Result](
     rows: DataFrame,
     grams_of: Callable[[pa.Array], Grams],
     tables: dict[int, CountTable],
-    compute: Callable[[pa.RecordBatch, Grams, dict[int, np.ndarray]], pa.RecordBatch],
+    compute: Callable[[pa.RecordBatch, Grams, dict[int, np.ndarray]], Result],
     schema: str,
+    combine: Callable[[Iterator[Result]], Iterator[pa.RecordBatch]] = iter,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply `compute` to slices of `rows`, their texts' n-grams, and those n-grams' counts.
 
-    `tables` and the counts are both keyed by the length of the n-grams.
+    `tables` and the counts are both keyed by the length of the n-grams. `combine` turns a task's
+    results into batches of `schema`; without it they must be such batches already.
     """
     mapped, joined = {}, {}
     for length, table in tables.items():
@@ -168,14 +185,29 @@ def map_with_counts(
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookups = {length: open_files() for length, open_files in mapped.items()}
         for batch in batches:
-            for part in map(batch.__getitem__, slices(batch["text"], _SLICE_BYTES)):
+            for part in map(batch.__getitem__, slices(batch["text"], slice_bytes)):
                 for length, width in joined.items():
                     lookups[length] = _among(part[f"entries_{length}"], width)
                 grams = grams_of(part["text"])
                 counts = {length: find(grams.keys[length]) for length, find in lookups.items()}
                 yield compute(part, grams, counts)
 
-    return rows.mapInArrow(over_slices, schema)
+    return rows.mapInArrow(lambda batches: combine(over_slices(batches)), schema)
+
+
+def _added(
+    keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more_counts: np.ndarray
+) -> Sums:
+    """Merge two `Sums`. Sorting them together would take several copies of both."""
+    places = keys.searchsorted(more_keys)
+    new = keys.take(places, mode="clip") != more_keys
+    # Each new key gets a placeholder row, which moves the places after it on by one.
+    rows = np.insert(np.arange(len(keys)), places[new], 0)
+    places += np.cumsum(new) - new
+    keys, counts = keys[rows], counts.take(rows, axis=0)
+    keys[places] = more_keys
+    counts[places] = np.where(new[:, None], 0, counts.take(places, axis=0)) + more_counts
+    return keys, counts
 
 
 def _stored_rows(shards, keys, counts: np.ndarray) -> pa.RecordBatch:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.hash_tables import (
     RUNS,
+    SLICE_BYTES,
     CountTable,
-    Layout,
+    Sums,
     map_with_counts,
     plan_layout,
     store_counts,
@@ -43,6 +44,9 @@ class ModelSettings:
 
     With `once_per_text`, an n-gram that a text repeats counts once there. The tables of up to
     `mapped_text_bytes` of training text are memory-mapped; at order 2 they are about that large.
+
+    A task counts `slice_bytes` of text at a time, and adds up those counts until they take
+    `summed_bytes` before it shuffles them. Neither setting changes the model.
     """
 
     order: int = 2
@@ -51,6 +55,8 @@ class ModelSettings:
     classes: int = 1
     once_per_text: bool = False
     mapped_text_bytes: int = 64 << 30
+    slice_bytes: int = SLICE_BYTES
+    summed_bytes: int = 0
 
     def __post_init__(self):
         if min(self.order, self.classes) < 1:
@@ -125,8 +131,11 @@ def fit_ngram_model(texts: DataFrame, settings: ModelSettings = ModelSettings())
         width = settings.fields(length) * settings.classes
         layout = plan_layout(rows.sparkSession, width, text_bytes, mapped)
         longer = {length + 1: tables[length + 1]} if tables else {}
-        count = partial(_count_slice, settings, length, layout)
-        runs = map_with_counts(rows, settings.grams_of, longer, count, RUNS)
+        count = partial(_count_slice, settings, length)
+        combine = partial(layout.summed_runs, summed_bytes=settings.summed_bytes)
+        runs = map_with_counts(
+            rows, settings.grams_of, longer, count, RUNS, combine, settings.slice_bytes
+        )
         tables[length] = store_counts(runs, layout, partial(_totals, settings, length))
     return NgramModel(settings, tables)
 
@@ -134,11 +143,10 @@ def fit_ngram_model(texts: DataFrame, settings: ModelSettings = ModelSettings())
 def _count_slice(
     settings: ModelSettings,
     length: int,
-    layout: Layout,
     part: pa.RecordBatch,
     grams: Grams,
     counts: dict[int, np.ndarray],
-) -> pa.RecordBatch:
+) -> Sums:
     grams = grams.without_repeats() if settings.once_per_text else grams
     label = part["label"].to_numpy()[grams.texts]
     keys, row = np.unique(grams.keys[length], return_inverse=True)
@@ -153,7 +161,7 @@ def _count_slice(
     cells = len(keys) * settings.classes
     fields = np.hstack([np.bincount(*each, cells).reshape(len(keys), -1) for each in sums])
     seen = fields.any(axis=1)
-    return layout.runs(keys[seen], fields[seen])
+    return keys[seen], fields[seen]
 
 
 def _adjusted(fields: np.ndarray) -> np.ndarray:

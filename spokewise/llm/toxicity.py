@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.llm.batches import MEGABYTE
 from spokewise.llm.frames import ids_and_texts, settle
 from spokewise.llm.kneser_ney import ModelSettings, NgramModel, Scored, fit_ngram_model
 from spokewise.llm.words import ALPHANUMERIC_LOWER
@@ -31,6 +32,11 @@ _DOUBT_PER_WORD = 5.0
 # A longer word is two tokens, so that the forms of an insult share the counts of its stem.
 _STEM_CHARS = 5
 
+# Stems recur from one slice of text to the next, so a task adds up their counts before the shuffle.
+# Counting a slice takes some 25 times its size in memory; small slices make room for those sums.
+_SLICE_BYTES = MEGABYTE // 2
+_SUMMED_BYTES = 16 * MEGABYTE
+
 # Every text counts as this much longer, so that one odd word cannot decide a very short one.
 _EXTRA_TOKENS = 20
 
@@ -61,7 +67,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, order: int = 2) -> Toxicity
         verdicts = F.broadcast(verdicts)
     texts = settle(ids_and_texts(docs).join(verdicts, "doc_id").select("text", "label").distinct())
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    settings = ModelSettings(order, ALPHANUMERIC_LOWER, _STEM_CHARS, classes=2, once_per_text=True)
+    settings = ModelSettings(
+        order,
+        ALPHANUMERIC_LOWER,
+        _STEM_CHARS,
+        classes=2,
+        once_per_text=True,
+        slice_bytes=_SLICE_BYTES,
+        summed_bytes=_SUMMED_BYTES,
+    )
     ngrams = fit_ngram_model(texts.where(~calibrates), settings)
 
     # Ratios are rounded and clipped, so that at most 2,001 rows are collected.
